@@ -17,3 +17,11 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the library's Python helpers (the few Arrow UDFs) by value with each
+# job, so executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -100,3 +100,33 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
         ])
 
     return reduce(lambda a, b: a.unionAll(b), [aligned(df) for df in frames])
+
+
+def dense_ordinal(values: DataFrame, col: str, name: str = "ordinal",
+                  partitions: int | None = None) -> DataFrame:
+    """1-based rank of each distinct value of ``col`` in ascending (binary) order.
+
+    A global ``row_number()`` would pull every row into one task. Instead the
+    distinct values are range-partitioned and sorted; each task numbers its
+    own rows, and a table of per-partition counts -- one row per partition, so
+    its size is bounded by the partition count, not by the data -- gives every
+    partition its offset through a broadcast join.
+    """
+    distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
+    n = partitions or int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = (
+        distinct.repartitionByRange(n, col)
+        .sortWithinPartitions(col)
+        .select(col, F.monotonically_increasing_id().alias("_id"))
+        .select(col, F.shiftright("_id", 33).alias("_part"),
+                F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"))
+    )
+    counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_offset"),
+    )
+    return ranked.join(F.broadcast(offsets), "_part").select(
+        col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1).alias(name)
+    )

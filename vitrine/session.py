@@ -11,7 +11,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "vitrine") -> SparkSession:
+                  app_name: str = "vitrine", checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     Adaptive execution is on so that Spark coalesces small shuffle partitions,
@@ -30,6 +30,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -54,8 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder on this cluster")
         root = tempfile.mkdtemp(prefix="vitrine-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
