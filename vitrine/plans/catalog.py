@@ -298,3 +298,13 @@ def catalog_refresh_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late listing files merged into a published catalog, with each product's action."""
     store_dir = run_folder(spark, "upsert")
     return refresh_upsert(spark, raw_listings(spark, tables_dir), store_dir)
+
+
+def raw_listing_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw listing rows landed into an empty store, one payload per file name."""
+    from vitrine.sources.landing import land, landing_report
+
+    attempts = raw_listings(spark, tables_dir)
+    path = f"{run_folder(spark, 'landing')}/raw_listings"
+    land(spark, attempts, path)
+    return landing_report(spark, attempts, path)

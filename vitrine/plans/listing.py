@@ -132,3 +132,196 @@ def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
             if f.dataType.typeName() not in ("struct", "array", "map")]
     return _union_by_name([hits.select(*flat), training_rows(spark, tables_dir)])
 
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, used as tests of
+# them. Tables are views under their own names.
+_WS = r"[\t\n\x0B\f\r\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _nan_sql(expr: str) -> str:
+    """True for any NaN (DuckDB's isnan misses some NaN bit patterns)."""
+    return f"(isnan({expr}) OR lower(CAST({expr} AS VARCHAR)) LIKE '%nan%')"
+
+
+def _num_sql(expr: str) -> str:
+    return f"(CASE WHEN {_nan_sql(expr)} THEN NULL ELSE {expr} END)"
+
+
+_DISTINCT_HITS = ("distinct_hits AS (SELECT * FROM listing_hits "
+                  "QUALIFY row_number() OVER (PARTITION BY file_name, hit_pos) = 1)")
+_CATALOG = (
+    "firsts AS (SELECT * FROM listing_hits WHERE objectID IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY objectID ORDER BY file_name, hit_pos) = 1), "
+    f"catalog AS (SELECT objectID, {_strip_sql('categories.l0[1]')} AS categories_l0, "
+    f"{_strip_sql('categories.l1[1]')} AS categories_l1, "
+    f"{_strip_sql('categories.\"last\"[1]')} AS categories_last, "
+    f"seller_name, brand_name, {_num_sql('price')} AS price FROM firsts)"
+)
+
+SELLER_HIT_STATS_SQL = f"""
+WITH {_DISTINCT_HITS}
+SELECT {_strip_sql('seller_name')} AS seller, count(*) AS n_hits,
+       count(DISTINCT objectID) AS n_products,
+       avg({_num_sql('price')}) AS avg_price, max({_num_sql('price')}) AS max_price
+FROM distinct_hits GROUP BY 1
+"""
+
+DUPLICATE_LISTINGS_SQL = f"""
+WITH {_DISTINCT_HITS}
+SELECT objectID, count(DISTINCT file_name) AS n_files, count(*) AS n_hits,
+       min(file_name) AS first_file, max(file_name) AS last_file,
+       min({_num_sql('price')}) AS min_price, max({_num_sql('price')}) AS max_price,
+       count(DISTINCT {_strip_sql('seller_name')}) AS n_sellers
+FROM distinct_hits WHERE objectID IS NOT NULL
+GROUP BY objectID HAVING count(DISTINCT file_name) >= 2
+"""
+
+FIRST_HIT_PER_PRODUCT_SQL = """
+SELECT objectID, file_name, hit_pos, title, price, seller_name, captured_at FROM listing_hits
+QUALIFY row_number() OVER (PARTITION BY objectID ORDER BY file_name, hit_pos) = 1
+"""
+
+DAILY_CAPTURE_STATS_SQL = f"""
+WITH {_DISTINCT_HITS},
+days AS (SELECT CAST(timezone('UTC', captured_at) AS DATE) AS day, objectID,
+                {_strip_sql('seller_name')} AS seller FROM distinct_hits),
+per_seller AS (SELECT day, seller, count(*) AS n FROM days GROUP BY day, seller),
+by_seller AS (SELECT day, sum(n) AS n_hits, count(seller) AS n_sellers,
+                     max(CASE WHEN seller IS NOT NULL THEN n END) AS top_n
+              FROM per_seller GROUP BY day),
+products AS (SELECT day, count(DISTINCT objectID) AS n_products FROM days GROUP BY day)
+SELECT day, CAST(n_hits AS BIGINT) AS n_hits, n_products, n_sellers,
+       top_n / n_hits AS top_seller_share
+FROM by_seller JOIN products USING (day)
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH r AS (SELECT objectID, captured_at < TIMESTAMPTZ '2026-03-16 00:00:00+00' AS in_a,
+                  captured_at, file_name, hit_pos, {_num_sql('price')} AS price
+           FROM listing_hits WHERE objectID IS NOT NULL),
+latest AS (SELECT * FROM r QUALIFY row_number() OVER (
+             PARTITION BY objectID, in_a ORDER BY captured_at DESC, file_name DESC, hit_pos DESC) = 1),
+a AS (SELECT * FROM latest WHERE in_a), b AS (SELECT * FROM latest WHERE NOT in_a)
+SELECT coalesce(a.objectID, b.objectID) AS objectID,
+       CASE WHEN a.objectID IS NULL THEN 'new' WHEN b.objectID IS NULL THEN 'gone'
+            WHEN a.price IS DISTINCT FROM b.price THEN 'changed' ELSE 'same' END AS status,
+       a.price AS price_a, b.price AS price_b
+FROM a FULL OUTER JOIN b ON a.objectID = b.objectID
+"""
+
+PRICE_HISTORY_SQL = """
+WITH p AS (SELECT DISTINCT objectID, captured_at, file_name, hit_pos, price FROM listing_hits
+           WHERE objectID IS NOT NULL AND price IS NOT NULL AND NOT (isnan(price) OR lower(CAST(price AS VARCHAR)) LIKE '%nan%')),
+l AS (SELECT *, lag(price) OVER (PARTITION BY objectID ORDER BY captured_at, file_name, hit_pos)
+                AS prev_price FROM p),
+c AS (SELECT * FROM l WHERE prev_price IS NULL OR prev_price <> price)
+SELECT objectID, captured_at AS valid_from,
+       lead(captured_at) OVER (PARTITION BY objectID ORDER BY captured_at, file_name, hit_pos)
+         AS valid_to, price, prev_price
+FROM c
+"""
+
+CATEGORY_ROLLUP_SQL = f"""
+WITH {_CATALOG}
+SELECT CASE grouping(categories_l0, categories_l1) WHEN 0 THEN 'l0_l1' WHEN 1 THEN 'l0'
+            ELSE 'all' END AS grouping,
+       categories_l0, categories_l1, count(*) AS n_products, avg(price) AS avg_price
+FROM catalog GROUP BY ROLLUP (categories_l0, categories_l1)
+"""
+
+SELLER_CATEGORY_SQL = f"""
+WITH {_CATALOG},
+pairs AS (SELECT {_strip_sql('seller_name')} AS seller, categories_l0, count(*) AS n_products
+          FROM catalog GROUP BY 1, 2)
+SELECT seller, categories_l0, n_products,
+       n_products / sum(n_products) OVER (PARTITION BY seller) AS share
+FROM pairs
+"""
+
+BRAND_SHARE_SQL = f"""
+WITH {_CATALOG},
+rows AS (SELECT categories_l0, lower({_strip_sql('brand_name')}) AS brand FROM catalog
+         WHERE categories_l0 IS NOT NULL),
+totals AS (SELECT categories_l0, count(*) AS total FROM rows GROUP BY 1),
+per_brand AS (SELECT categories_l0, brand, count(*) AS n_products FROM rows
+              WHERE brand IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY categories_l0
+                                       ORDER BY n_products DESC, brand) AS rank FROM per_brand)
+SELECT categories_l0, CAST(rank AS INTEGER) AS rank, brand, n_products,
+       n_products / total AS share
+FROM ranked JOIN totals USING (categories_l0) WHERE rank <= 5
+"""
+
+PRICE_OUTLIERS_SQL = f"""
+WITH {_CATALOG},
+priced AS (SELECT * FROM catalog WHERE categories_last IS NOT NULL AND price IS NOT NULL),
+medians AS (SELECT categories_last, median(price) AS median FROM priced GROUP BY 1)
+SELECT objectID, categories_last, price, median, price / median AS ratio
+FROM priced JOIN medians USING (categories_last) WHERE price > 10 * median
+"""
+
+STRIPPED_TITLES_SQL = f"""
+WITH {_DISTINCT_HITS}
+SELECT file_name, hit_pos, {_strip_sql('title')} AS title FROM distinct_hits
+"""
+
+BRAND_IMAGE_FLAGS_SQL = f"""
+WITH {_DISTINCT_HITS}
+SELECT file_name, hit_pos, coalesce(length(brand_image_path) > 0, false) AS has_brand_image
+FROM distinct_hits
+"""
+
+
+def _distinct_len_sql(expr: str) -> str:
+    return (f"coalesce(len(list_distinct({expr})) + "
+            f"CASE WHEN list_count({expr}) < len({expr}) THEN 1 ELSE 0 END, 0)")
+
+
+CATEGORY_COUNTS_SQL = f"""
+WITH {_DISTINCT_HITS}
+SELECT file_name, hit_pos,
+       CAST({_distinct_len_sql('categories.l0')} AS INTEGER) AS n_categories_l0,
+       CAST({_distinct_len_sql('categories.l1')} AS INTEGER) AS n_categories_l1,
+       CAST({_distinct_len_sql('categories.l2')} AS INTEGER) AS n_categories_l2
+FROM distinct_hits
+"""
+
+TOP_SALES_COUNTS_SQL = f"""
+WITH {_DISTINCT_HITS}
+SELECT file_name, hit_pos,
+       CAST(CASE WHEN banner.categories IS NULL
+                   OR list_count(banner.categories) < len(banner.categories) THEN 0
+                 ELSE len(list_filter(banner.categories, lambda x: contains(x, 'topSales'))) END
+            AS INTEGER) AS n_topsales
+FROM distinct_hits
+"""
+
+PRIMARY_CATEGORIES_SQL = f"""
+WITH {_DISTINCT_HITS}
+SELECT file_name, hit_pos, {_strip_sql('categories.l0[1]')} AS categories_l0,
+       {_strip_sql('categories.l1[1]')} AS categories_l1,
+       {_strip_sql('categories.l2[1]')} AS categories_l2,
+       {_strip_sql('categories."last"[1]')} AS categories_last
+FROM distinct_hits
+"""
+
+PROMOTED_PATHS_SQL = f"""
+WITH {_DISTINCT_HITS}
+SELECT file_name, hit_pos,
+       {_num_sql('delivery_offers.min_fee.as_float')} AS delivery_offers_min_fee,
+       prices.per_item.unit AS prices_per_item_unit
+FROM distinct_hits
+"""
+
+SAFE_LENGTHS_SQL = f"""
+WITH {_DISTINCT_HITS}
+SELECT file_name, hit_pos, CAST(coalesce(len(thumbnails), 0) AS INTEGER) AS n_thumbnails,
+       CAST(coalesce(len(list_distinct(json_keys(catalog_attribute_facet))), 0) AS INTEGER)
+         AS n_attributes
+FROM distinct_hits
+"""

@@ -13,20 +13,25 @@ CRAWL_PAGES = (
 )
 CRAWL_LEDGER = "level string, name string, recorded_at timestamp"
 RAW_LISTINGS = "file_name string, raw string, legacy boolean, landed_at timestamp"
-LISTING_HITS = (
-    "objectID string, file_name string, hit_pos int, model_id bigint, article_id bigint, "
-    "title string, price double, vat_rate double, ecopart double, discount double, "
-    "ranking_score_v1 double, seller_name string, seller_country_id bigint, brand_name string, "
-    "rating double, rating_count bigint, unit_type string, unit_price double, "
-    "min_quantity double, models_count bigint, has_free_delivery boolean, "
-    "has_relay_delivery boolean, has_1day_delivery boolean, on_sale boolean, indexable boolean, "
-    "categories struct<l0: array<string>, l1: array<string>, l2: array<string>, "
-    "last: array<string>>, "
-    "banner struct<categories: array<string>, default: string>, "
-    "thumbnails array<string>, brand_image_path string, catalog_attribute_facet string, "
-    "delivery_offers struct<min_fee: struct<as_float: double>>, "
-    "prices struct<per_item: struct<unit: string>>, captured_at timestamp"
-)
+# Columns of captured search hits, in table order.
+LISTING_HITS_COLUMNS = [
+    ("objectID", "string"), ("file_name", "string"), ("hit_pos", "int"), ("model_id", "bigint"),
+    ("article_id", "bigint"), ("title", "string"), ("price", "double"), ("vat_rate", "double"),
+    ("ecopart", "double"), ("discount", "double"), ("ranking_score_v1", "double"),
+    ("seller_name", "string"), ("seller_country_id", "bigint"), ("brand_name", "string"),
+    ("rating", "double"), ("rating_count", "bigint"), ("unit_type", "string"),
+    ("unit_price", "double"), ("min_quantity", "double"), ("models_count", "bigint"),
+    ("has_free_delivery", "boolean"), ("has_relay_delivery", "boolean"),
+    ("has_1day_delivery", "boolean"), ("on_sale", "boolean"), ("indexable", "boolean"),
+    ("categories", "struct<l0: array<string>, l1: array<string>, l2: array<string>, "
+                   "last: array<string>>"),
+    ("banner", "struct<categories: array<string>, default: string>"),
+    ("thumbnails", "array<string>"), ("brand_image_path", "string"),
+    ("catalog_attribute_facet", "string"),
+    ("delivery_offers", "struct<min_fee: struct<as_float: double>>"),
+    ("prices", "struct<per_item: struct<unit: string>>"), ("captured_at", "timestamp"),
+]
+LISTING_HITS = ", ".join(f"{name} {dtype}" for name, dtype in LISTING_HITS_COLUMNS)
 TRAINING_ROWS = (
     "row_id bigint, objectID string, seller_name string, brand_name string, "
     "categories_l0 string, categories_l1 string, unit_type string, price double, "
