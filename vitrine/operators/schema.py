@@ -102,23 +102,27 @@ def string_columns(df: DataFrame) -> list[str]:
 def categorical_stats(df: DataFrame, threshold: float = 0.5) -> list[dict]:
     """Per text column: rows, exact distinct non-NULL values and the categorical rule.
 
-    Distinct counts come from one (column, value) frequency table: the values
-    of all text columns are unpivoted and de-duplicated map-side, so the job
-    count does not grow with the column count.
+    One job: the values of all text columns are unpivoted into a (column,
+    value) frequency table, combined map-side. Per column, the frequencies
+    sum to the row count (NULL values included) and the non-NULL values give
+    the distinct count, so the job count does not grow with the column count.
     """
     cols = string_columns(df)
-    n_rows = df.count()
     if not cols:
         return []
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(f"`{c}`").alias("v")) for c in cols
-    ])).alias("p")).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
-    counts = {r["c"]: r["n"] for r in pairs.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [
-        {"column_name": c, "n_rows": n_rows, "n_distinct": int(counts.get(c, 0)),
-         "categorical": counts.get(c, 0) < threshold * n_rows}
-        for c in cols
-    ]
+    ])).alias("p")).select("p.c", "p.v")
+    freq = pairs.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+    stats = {r["c"]: r for r in freq.groupBy("c").agg(
+        F.sum("n").alias("n_rows"), F.count("v").alias("n_distinct")).collect()}
+    out = []
+    for c in cols:
+        n_rows = int(stats[c]["n_rows"]) if c in stats else 0
+        n_distinct = int(stats[c]["n_distinct"]) if c in stats else 0
+        out.append({"column_name": c, "n_rows": n_rows, "n_distinct": n_distinct,
+                    "categorical": n_distinct < threshold * n_rows})
+    return out
 
 
 CATEGORICAL_SCHEMA = ("table_name string, column_name string, n_rows bigint, n_distinct bigint, "

@@ -77,9 +77,15 @@ def build_catalog(spark: SparkSession, raw: DataFrame, store_dir: str,
         published = store.read_latest(spark, products_base)
         if published is not None:
             return published
-    staged = stage_parsed(spark, raw, f"{base}/staged/{store.new_version_name()}")
+    run = store.new_version_name()
+    staged = stage_parsed(spark, raw, f"{base}/staged/{run}")
     store.append(P.payload_rejects(staged), f"{base}/rejects")
-    catalog = first_per_product(product_hits(staged))
+    # The deduplicated catalog is written once untagged; the categorical
+    # statistics and the tagged publish then both read that copy instead of
+    # recomputing the dedup.
+    untagged_path = f"{base}/untagged/{run}"
+    first_per_product(product_hits(staged)).write.mode("errorifexists").parquet(untagged_path)
+    catalog = spark.read.parquet(untagged_path)
     path = store.publish(tag_categoricals(catalog), products_base)
     return spark.read.parquet(path)
 
