@@ -130,7 +130,7 @@ def ingest_run(spark: SparkSession, raw: DataFrame, store_dir: str, cut: datetim
     (numbered.withColumn("batch", ((F.col("ordinal") - 1) / batch_size).cast("bigint"))
      .select(*RAW_COLUMNS, "batch")
      .write.partitionBy("batch").mode("errorifexists").parquet(run_path))
-    staged_run = spark.read.parquet(run_path)
+    staged_run = spark.read.schema(RAW_LISTINGS + ", batch bigint").parquet(run_path)
     batch_ids = sorted(int(n.split("=", 1)[1]) for n in store.list_children(spark, run_path)
                        if n.startswith("batch="))
     done = 0
