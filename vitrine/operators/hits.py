@@ -93,13 +93,18 @@ COUNTED_LEVELS = ["l0", "l1", "l2"]
 TOP_SALES_TAG = "topSales"
 
 
-def distinct_hits(hits: DataFrame) -> DataFrame:
+def distinct_hits(hits: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (file_name, hit_pos): repeated captures of a hit are copies.
 
-    A hash aggregate with map-side combining, so even a hit repeated across a
-    large share of the table is reduced inside each input task first.
+    With ``columns``, only those fields are kept and whole rows are
+    de-duplicated, which Spark runs as a hash aggregate; since rows sharing
+    (file_name, hit_pos) are copies, that is one row per hit. Either way the
+    aggregate combines map-side, so a hit repeated across a large share of the
+    table is reduced inside each input task first.
     """
-    return hits.dropDuplicates(HIT_KEY)
+    if columns is None:
+        return hits.dropDuplicates(HIT_KEY)
+    return hits.select(*dict.fromkeys(HIT_KEY + list(columns))).distinct()
 
 
 def primary_categories(categories: Column) -> dict[str, Column]:
@@ -129,13 +134,28 @@ def product_row_columns(hits: DataFrame) -> dict[str, Column]:
     return cols
 
 
-def product_rows(hits: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Hit rows projected onto the product table, after ``keep`` columns."""
+def source_fields(product_column: str) -> list[str]:
+    """The ``listing_hits`` columns a product column is derived from."""
+    if product_column.startswith(("categories_", "n_categories_")):
+        return ["categories"]
+    return {
+        "delivery_offers_min_fee": ["delivery_offers"],
+        "n_thumbnails": ["thumbnails"],
+        "n_attributes": ["catalog_attribute_facet"],
+        "n_topsales": ["banner"],
+        "has_brand_image": ["brand_image_path"],
+    }.get(product_column, [product_column])
+
+
+def product_rows(hits: DataFrame, keep: list[str] | None = None,
+                 only: list[str] | None = None) -> DataFrame:
+    """Hit rows projected onto the product table (or its ``only`` columns), after ``keep``."""
     keep = list(keep or [])
     cols = product_row_columns(hits)
+    wanted = [(n, t) for n, t in PRODUCT_COLUMNS if only is None or n in only]
     return hits.select(
         *[F.col(k) for k in keep],
-        *[cols[name].cast(dtype).alias(name) for name, dtype in PRODUCT_COLUMNS],
+        *[cols[name].cast(dtype).alias(name) for name, dtype in wanted],
     )
 
 
@@ -145,15 +165,16 @@ def hits_product_rows(hits: DataFrame) -> DataFrame:
 
 
 def strip_text(hits: DataFrame) -> DataFrame:
-    return distinct_hits(hits).select(*HIT_KEY, strip_ws("title").alias("title"))
+    return distinct_hits(hits, ["title"]).select(*HIT_KEY, strip_ws("title").alias("title"))
 
 
 def presence_flag(hits: DataFrame) -> DataFrame:
-    return distinct_hits(hits).select(*HIT_KEY, non_empty("brand_image_path").alias("has_brand_image"))
+    return distinct_hits(hits, ["brand_image_path"]).select(
+        *HIT_KEY, non_empty("brand_image_path").alias("has_brand_image"))
 
 
 def safe_length(hits: DataFrame) -> DataFrame:
-    return distinct_hits(hits).select(
+    return distinct_hits(hits, ["thumbnails", "catalog_attribute_facet"]).select(
         *HIT_KEY,
         safe_size("thumbnails").alias("n_thumbnails"),
         json_object_size("catalog_attribute_facet").alias("n_attributes"),
@@ -162,23 +183,23 @@ def safe_length(hits: DataFrame) -> DataFrame:
 
 def distinct_length(hits: DataFrame) -> DataFrame:
     counts = category_counts(F.col("categories"))
-    return distinct_hits(hits).select(*HIT_KEY, *[c.alias(n) for n, c in counts.items()])
+    return distinct_hits(hits, ["categories"]).select(*HIT_KEY, *[c.alias(n) for n, c in counts.items()])
 
 
 def matching_length(hits: DataFrame) -> DataFrame:
-    return distinct_hits(hits).select(
+    return distinct_hits(hits, ["banner"]).select(
         *HIT_KEY, matching_size(F.col("banner.categories"), TOP_SALES_TAG).alias("n_topsales")
     )
 
 
 def primary_category(hits: DataFrame) -> DataFrame:
     cats = primary_categories(F.col("categories"))
-    return distinct_hits(hits).select(*HIT_KEY, *[c.alias(n) for n, c in cats.items()])
+    return distinct_hits(hits, ["categories"]).select(*HIT_KEY, *[c.alias(n) for n, c in cats.items()])
 
 
 def promote_path(hits: DataFrame) -> DataFrame:
     """Lift the nested delivery fee and per-item unit to top-level columns."""
-    return distinct_hits(hits).select(
+    return distinct_hits(hits, ["delivery_offers", "prices"]).select(
         *HIT_KEY,
         nan_to_null(F.col("delivery_offers.min_fee.as_float")).alias("delivery_offers_min_fee"),
         F.col("prices.per_item.unit").alias("prices_per_item_unit"),

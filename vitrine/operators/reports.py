@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import nan_to_null, strip_ws, utc_day
-from vitrine.operators.hits import distinct_hits, product_rows
-from vitrine.operators.relational import dedup_first
+from vitrine.operators.hits import distinct_hits, product_rows, source_fields
+from vitrine.operators.relational import dedup_first, exact_medians
 
 DEFAULT_CUT = datetime(2026, 3, 16, tzinfo=timezone.utc)
 
@@ -24,16 +24,26 @@ def seller_of(c: str = "seller_name") -> Column:
     return strip_ws(c)
 
 
-def catalog_from_hits(hits: DataFrame) -> DataFrame:
-    """One product row per non-NULL objectID: the first hit by file then position."""
+def catalog_from_hits(hits: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One product row per non-NULL objectID: the first hit by file then position.
+
+    With ``columns``, only those product columns are derived, and only the
+    hit fields they need are carried through the dedup, so the scan reads
+    just those fields.
+    """
+    if columns is not None:
+        fields = {"objectID", "file_name", "hit_pos"}
+        for c in columns:
+            fields.update(source_fields(c))
+        hits = hits.select(*[c for c in hits.columns if c in fields])
     first = dedup_first(hits.where(F.col("objectID").isNotNull()))
-    return product_rows(first)
+    return product_rows(first, only=columns)
 
 
 def seller_hit_stats(hits: DataFrame) -> DataFrame:
     price = nan_to_null("price")
     return (
-        distinct_hits(hits)
+        distinct_hits(hits, ["objectID", "price", "seller_name"])
         .groupBy(seller_of().alias("seller"))
         .agg(
             F.count(F.lit(1)).alias("n_hits"),
@@ -47,7 +57,7 @@ def seller_hit_stats(hits: DataFrame) -> DataFrame:
 def duplicate_listings_report(hits: DataFrame) -> DataFrame:
     price = nan_to_null("price")
     return (
-        distinct_hits(hits.where(F.col("objectID").isNotNull()))
+        distinct_hits(hits.where(F.col("objectID").isNotNull()), ["objectID", "price", "seller_name"])
         .groupBy("objectID")
         .agg(
             F.count_distinct("file_name").alias("n_files"),
@@ -105,7 +115,7 @@ def brand_share_by_category(catalog: DataFrame, k: int = 5) -> DataFrame:
 def price_outliers_by_category(catalog: DataFrame, factor: float = 10.0) -> DataFrame:
     """Products priced above ``factor`` times the exact median of their leaf category."""
     priced = catalog.where(F.col("categories_last").isNotNull() & F.col("price").isNotNull())
-    medians = priced.groupBy("categories_last").agg(F.median("price").alias("median"))
+    medians = exact_medians(priced, "categories_last", "price")
     return (
         priced.select("objectID", "categories_last", "price")
         .join(medians, "categories_last")
@@ -150,8 +160,9 @@ def catalog_snapshot_diff(hits: DataFrame, cut: datetime = DEFAULT_CUT) -> DataF
 def price_change_history(hits: DataFrame) -> DataFrame:
     """Price validity intervals per product, placed by capture time."""
     priced = distinct_hits(
-        hits.where(F.col("objectID").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
-    ).select("objectID", "captured_at", "file_name", "hit_pos", "price")
+        hits.where(F.col("objectID").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price")),
+        ["objectID", "captured_at", "price"],
+    )
     order = Window.partitionBy("objectID").orderBy("captured_at", "file_name", "hit_pos")
     changes = (
         priced.withColumn("prev_price", F.lag("price").over(order))
@@ -177,7 +188,7 @@ def facet_label_stats(entries: DataFrame) -> DataFrame:
 
 def daily_capture_stats(hits: DataFrame) -> DataFrame:
     """Per UTC day: hits, distinct products and sellers, and the top seller's share."""
-    rows = distinct_hits(hits).select(
+    rows = distinct_hits(hits, ["captured_at", "objectID", "seller_name"]).select(
         utc_day("captured_at").alias("day"), "objectID", seller_of().alias("seller")
     )
     per_seller = rows.groupBy("day", "seller").agg(F.count(F.lit(1)).alias("n"))

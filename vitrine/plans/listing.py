@@ -85,23 +85,29 @@ def duplicate_listings_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def category_hierarchy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog products per top and second category level, with subtotals and total."""
-    return R.category_hierarchy_counts(R.catalog_from_hits(listing_hits(spark, tables_dir)))
+    catalog = R.catalog_from_hits(listing_hits(spark, tables_dir),
+                                  ["categories_l0", "categories_l1", "price"])
+    return R.category_hierarchy_counts(catalog)
 
 
 def brand_share_by_category(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Leading brands of each top-level category by share of catalog products."""
-    return R.brand_share_by_category(R.catalog_from_hits(listing_hits(spark, tables_dir)), k)
+    catalog = R.catalog_from_hits(listing_hits(spark, tables_dir), ["categories_l0", "brand_name"])
+    return R.brand_share_by_category(catalog, k)
 
 
 def price_outliers_by_category(spark: SparkSession, tables_dir: str,
                                factor: float = 10.0) -> DataFrame:
     """Catalog products priced far above the median of their leaf category."""
-    return R.price_outliers_by_category(R.catalog_from_hits(listing_hits(spark, tables_dir)), factor)
+    catalog = R.catalog_from_hits(listing_hits(spark, tables_dir),
+                                  ["objectID", "categories_last", "price"])
+    return R.price_outliers_by_category(catalog, factor)
 
 
 def seller_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread of each seller's catalog products over top-level categories."""
-    return R.seller_category_matrix(R.catalog_from_hits(listing_hits(spark, tables_dir)))
+    catalog = R.catalog_from_hits(listing_hits(spark, tables_dir), ["seller_name", "categories_l0"])
+    return R.seller_category_matrix(catalog)
 
 
 def catalog_snapshot_diff(spark: SparkSession, tables_dir: str,
