@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import nan_to_null, strip_ws, utc_day
+from vitrine.operators.history import change_intervals
 from vitrine.operators.hits import distinct_hits, product_rows, source_fields
 from vitrine.operators.relational import dedup_first, exact_medians
 
@@ -158,19 +159,19 @@ def catalog_snapshot_diff(hits: DataFrame, cut: datetime = DEFAULT_CUT) -> DataF
 
 
 def price_change_history(hits: DataFrame) -> DataFrame:
-    """Price validity intervals per product, placed by capture time."""
+    """Price validity intervals per product, placed by capture time.
+
+    Runs as a distributed ordered scan (``change_intervals``), so a product
+    captured on a large share of all pages is spread over many tasks.
+    """
     priced = distinct_hits(
         hits.where(F.col("objectID").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price")),
         ["objectID", "captured_at", "price"],
     )
-    order = Window.partitionBy("objectID").orderBy("captured_at", "file_name", "hit_pos")
-    changes = (
-        priced.withColumn("prev_price", F.lag("price").over(order))
-        .where(F.col("prev_price").isNull() | (F.col("prev_price") != F.col("price")))
-        .withColumn("valid_to", F.lead("captured_at").over(order))
-    )
-    return changes.select("objectID", F.col("captured_at").alias("valid_from"), "valid_to",
-                          "price", "prev_price")
+    changes = change_intervals(priced, "objectID", ["captured_at", "file_name", "hit_pos"],
+                               "price", "captured_at")
+    return changes.select("objectID", "valid_from", "valid_to", "price",
+                          F.col("prev_value").alias("prev_price"))
 
 
 def facet_label_stats(entries: DataFrame) -> DataFrame:
