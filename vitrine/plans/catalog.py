@@ -92,20 +92,21 @@ def build_catalog(spark: SparkSession, raw: DataFrame, store_dir: str,
 
 # ---------------------------------------------------------- incremental load
 
-def default_cut_times(raw: DataFrame) -> list[datetime]:
-    """Each UTC midnight from the first landing day on, plus one after the last landing."""
+def default_cut_times(raw: DataFrame, window_days: int = 28) -> list[datetime]:
+    """Each UTC midnight of the crawl window, then one cut after the last landing.
+
+    The window starts on the UTC day of the first landing and lasts
+    ``window_days`` days; files landed after it are taken by the final cut.
+    """
     row = raw.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
     if row["lo"] is None:
         return []
     lo = row["lo"].astimezone(timezone.utc) if row["lo"].tzinfo else row["lo"].replace(tzinfo=timezone.utc)
     hi = row["hi"].astimezone(timezone.utc) if row["hi"].tzinfo else row["hi"].replace(tzinfo=timezone.utc)
-    day = datetime(lo.year, lo.month, lo.day, tzinfo=timezone.utc) + timedelta(days=1)
-    cuts = []
-    while day <= hi:
-        cuts.append(day)
-        day += timedelta(days=1)
-    cuts.append(hi + timedelta(microseconds=1))
-    return cuts
+    first_day = datetime(lo.year, lo.month, lo.day, tzinfo=timezone.utc)
+    cuts = [first_day + timedelta(days=d) for d in range(1, window_days + 1)]
+    final = hi + timedelta(microseconds=1)
+    return [c for c in cuts if c < final] + [final]
 
 
 def ingest_run(spark: SparkSession, raw: DataFrame, store_dir: str, cut: datetime,
@@ -148,16 +149,45 @@ def ingest_run(spark: SparkSession, raw: DataFrame, store_dir: str, cut: datetim
     return done
 
 
-def publish_batches(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Dedup every staged batch into a new published version."""
+PUBLISHED_BATCHES_SCHEMA = "batch string, version string"
+
+
+def publish_batches(spark: SparkSession, store_dir: str, tag: bool = True) -> DataFrame:
+    """Merge every staged batch not yet published into a new published version.
+
+    The new version is the previous one plus the unpublished batches,
+    deduplicated per objectID; the names of the merged batches are then
+    appended to a list. A stop before that append only merges the same batches
+    again, which the dedup absorbs, so nothing staged is lost.
+    """
     base = store_dir.rstrip("/")
-    batch_paths = [f"{base}/batches/{n}" for n in store.list_children(spark, f"{base}/batches")
-                   if table_exists(spark, f"{base}/batches/{n}")]
-    if not batch_paths:
-        empty = spark.createDataFrame([], product_schema(spark))
-        return spark.read.parquet(store.publish(empty, f"{base}/products"))
-    rows = spark.read.parquet(*batch_paths)
-    path = store.publish(tag_categoricals(first_per_product(rows)), f"{base}/products")
+    products_base, done_path = f"{base}/products", f"{base}/published_batches"
+    staged = [n for n in store.list_children(spark, f"{base}/batches")
+              if table_exists(spark, f"{base}/batches/{n}")]
+    done = {r["batch"] for r in store.read_or_empty(spark, done_path, PUBLISHED_BATCHES_SCHEMA)
+            .select("batch").collect()}
+    todo = [n for n in staged if n not in done]
+    current = store.read_latest(spark, products_base)
+    if not todo and current is not None and not tag:
+        return current
+    parts = [spark.read.parquet(*[f"{base}/batches/{n}" for n in todo])] if todo else []
+    if current is not None:
+        parts.insert(0, current.select(*PRODUCT_COLUMN_NAMES, *LINEAGE))
+    if not parts:
+        parts = [spark.createDataFrame([], product_schema(spark))]
+    rows = parts[0]
+    for extra in parts[1:]:
+        rows = rows.unionByName(extra)
+    merged = first_per_product(rows)
+    if tag:
+        untagged = f"{base}/untagged/{store.new_version_name()}"
+        merged.write.mode("errorifexists").parquet(untagged)
+        merged = tag_categoricals(spark.read.parquet(untagged))
+    path = store.publish(merged, products_base)
+    if todo:
+        version = path.rsplit("/", 1)[-1]
+        store.append(spark.createDataFrame([(n, version) for n in todo], PUBLISHED_BATCHES_SCHEMA),
+                     done_path)
     return spark.read.parquet(path)
 
 
@@ -168,11 +198,17 @@ def product_schema(spark: SparkSession):
 
 def incremental_ingest(spark: SparkSession, raw: DataFrame, store_dir: str,
                        cuts: list[datetime] | None = None, batch_size: int = 1000) -> DataFrame:
-    """Run the resumable ingest at each cut time, publishing after each run."""
+    """Run the resumable ingest at each cut time, publishing after each run.
+
+    A run that processes nothing leaves the published version as it is; the
+    last run's version is tagged with the categorical columns.
+    """
+    cuts = default_cut_times(raw) if cuts is None else cuts
     published = None
-    for cut in (default_cut_times(raw) if cuts is None else cuts):
-        if ingest_run(spark, raw, store_dir, cut, batch_size) or published is None:
-            published = publish_batches(spark, store_dir)
+    for i, cut in enumerate(cuts):
+        last = i == len(cuts) - 1
+        if ingest_run(spark, raw, store_dir, cut, batch_size) or published is None or last:
+            published = publish_batches(spark, store_dir, tag=last)
     return published if published is not None else publish_batches(spark, store_dir)
 
 
