@@ -238,3 +238,31 @@ def test_median_even_count(spark, values):
     df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
     assert exact_medians(df, "g", "v").first()["median"] == 2.5
     assert math.isclose(sum(values) / len(values), 2.5)
+
+
+def test_facet_entries_with_repeated_names(spark):
+    from vitrine.operators.hits import facet_entries
+
+    # Facet texts made up for the test, one with a repeated name.
+    rows = [("f", 0, '{"Couleur": "Noir", "Poids": 2.5, "Couleur": "Vert", "Neuf": true}'),
+            ("f", 1, '{"a": null}'), ("f", 2, "{}"), ("f", 3, None), ("f", 4, "[1]")]
+    hits = spark.createDataFrame(rows, "file_name string, hit_pos int, catalog_attribute_facet string")
+    got = sorted(tuple(r) for r in facet_entries(hits).collect())
+    assert got == [("f", 0, 1, "Couleur", "Vert"), ("f", 0, 2, "Poids", "2.5"),
+                   ("f", 0, 3, "Neuf", "true"), ("f", 1, 1, "a", None)]
+
+
+def test_scan_raw_files_reads_each_file_whole(spark, tmp_path):
+    from vitrine.operators.payloads import raw_scan
+    from vitrine.sources.raw_files import scan_raw_files
+
+    # Listing files made up for the test: one legacy printed list, one plain.
+    (tmp_path / "a-page-2.json").write_text(
+        "window.s={\"rawResults\":[{\"hits\":[]}],\n\"state\":{}}", encoding="utf-8")
+    (tmp_path / "a-page-10.json").write_text("['x\\'y']", encoding="utf-8")
+    (tmp_path / "_skipped.json").write_text("[]", encoding="utf-8")
+    got = {r["file_name"]: (r["raw"], r["legacy"]) for r in scan_raw_files(spark, str(tmp_path)).collect()}
+    assert got == {"a-page-2.json": ("window.s={\"rawResults\":[{\"hits\":[]}],\n\"state\":{}}", False),
+                   "a-page-10.json": ("['x\\'y']", True)}
+    ordinals = {r["file_name"]: r["ordinal"] for r in raw_scan(scan_raw_files(spark, str(tmp_path))).collect()}
+    assert ordinals == {"a-page-10.json": 1, "a-page-2.json": 2}
