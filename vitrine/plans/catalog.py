@@ -232,7 +232,8 @@ def refresh_upsert(spark: SparkSession, raw: DataFrame, store_dir: str,
     old = published.select("objectID", F.col("source_file").alias("old_file"),
                            F.col("hit_pos").alias("old_pos"), F.lit(True).alias("was_published"))
     joined = final.join(old, final["objectID"].eqNullSafe(old["objectID"]), "left").drop(old["objectID"])
-    same_hit = F.col("old_file").eqNullSafe(F.col("source_file")) & F.col("old_pos").eqNullSafe(F.col("hit_pos"))
+    same_hit = (F.col("old_file").eqNullSafe(F.col("source_file"))
+                & F.col("old_pos").eqNullSafe(F.col("hit_pos")))
     action = (F.when(F.col("was_published").isNull(), "new")
               .when(same_hit, "kept").otherwise("replaced"))
     merged = joined.select(*PRODUCT_COLUMN_NAMES, *LINEAGE, action.alias("action"))

@@ -222,7 +222,8 @@ FROM a FULL OUTER JOIN b ON a.objectID = b.objectID
 
 PRICE_HISTORY_SQL = """
 WITH p AS (SELECT DISTINCT objectID, captured_at, file_name, hit_pos, price FROM listing_hits
-           WHERE objectID IS NOT NULL AND price IS NOT NULL AND NOT (isnan(price) OR lower(CAST(price AS VARCHAR)) LIKE '%nan%')),
+           WHERE objectID IS NOT NULL AND price IS NOT NULL
+             AND NOT (isnan(price) OR lower(CAST(price AS VARCHAR)) LIKE '%nan%')),
 l AS (SELECT *, lag(price) OVER (PARTITION BY objectID ORDER BY captured_at, file_name, hit_pos)
                 AS prev_price FROM p),
 c AS (SELECT * FROM l WHERE prev_price IS NULL OR prev_price <> price)

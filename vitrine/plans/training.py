@@ -125,7 +125,9 @@ FROM training_rows t LEFT JOIN fit f ON t.seller_name = f.seller_name
 """
 
 BRAND_PRICE_ENCODING_SQL = """
-WITH fit AS (SELECT brand_name, avg(CASE WHEN isnan(price) OR lower(CAST(price AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE price END) AS m
+WITH fit AS (SELECT brand_name, avg(CASE WHEN isnan(price)
+                             OR lower(CAST(price AS VARCHAR)) LIKE '%nan%'
+                             THEN NULL ELSE price END) AS m
              FROM training_rows WHERE row_id % 5 <> 0 AND brand_name IS NOT NULL GROUP BY 1)
 SELECT t.row_id, t.brand_name, coalesce(f.m, 0.0) AS brand_name_price_average
 FROM training_rows t LEFT JOIN fit f ON t.brand_name = f.brand_name
@@ -135,9 +137,13 @@ ENCODED_FEATURES_SQL = """
 WITH fit AS (SELECT * FROM training_rows WHERE row_id % 5 <> 0),
 s AS (SELECT seller_name, count(*) AS n FROM fit WHERE seller_name IS NOT NULL GROUP BY 1),
 b AS (SELECT brand_name, count(*) AS n FROM fit WHERE brand_name IS NOT NULL GROUP BY 1),
-c AS (SELECT categories_l0, avg(CASE WHEN isnan(price) OR lower(CAST(price AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE price END) AS m
+c AS (SELECT categories_l0, avg(CASE WHEN isnan(price)
+                             OR lower(CAST(price AS VARCHAR)) LIKE '%nan%'
+                             THEN NULL ELSE price END) AS m
       FROM fit WHERE categories_l0 IS NOT NULL GROUP BY 1),
-r AS (SELECT seller_name, avg(CASE WHEN isnan(rating) OR lower(CAST(rating AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE rating END) AS m
+r AS (SELECT seller_name, avg(CASE WHEN isnan(rating)
+                             OR lower(CAST(rating AS VARCHAR)) LIKE '%nan%'
+                             THEN NULL ELSE rating END) AS m
       FROM fit WHERE seller_name IS NOT NULL GROUP BY 1)
 SELECT t.row_id, coalesce(s.n, 0) AS seller_name_count, coalesce(b.n, 0) AS brand_name_count,
        coalesce(c.m, 0.0) AS categories_l0_price_average,

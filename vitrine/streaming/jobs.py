@@ -157,7 +157,8 @@ def seller_counts_stream(spark: SparkSession, source: str, store_dir: str,
                 .groupBy("window_start", "seller").agg(F.count(F.lit(1)).alias("n_products")))
     queries = []
     for name, frame in (("hits", counted), ("products", products)):
-        queries.append(frame.writeStream.outputMode("update").foreachBatch(staged_upsert(f"{base}/{name}", keys))
+        queries.append(frame.writeStream.outputMode("update")
+                       .foreachBatch(staged_upsert(f"{base}/{name}", keys))
                        .option("checkpointLocation", f"{base}/checkpoint_{name}")
                        .trigger(availableNow=True).start())
     for q in queries:
