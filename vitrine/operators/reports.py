@@ -211,3 +211,21 @@ def seller_approx_products(hits: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.count(F.lit(1)).alias("n_hits"),
         F.approx_count_distinct("objectID", rsd).alias("approx_products"),
     )
+
+
+def brand_variants(hits: DataFrame) -> DataFrame:
+    """Brand spellings that differ only by case or surrounding white space.
+
+    Per normalised brand (stripped, lower-cased) with two or more distinct raw
+    spellings among distinct hits: the spellings in binary order and the hit
+    count. Spellings are counted per (brand, spelling) first, so only the
+    distinct spellings of a brand -- never its hits -- are gathered.
+    """
+    rows = distinct_hits(hits, ["brand_name"]).where(F.col("brand_name").isNotNull())
+    spellings = rows.groupBy(F.lower(strip_ws("brand_name")).alias("brand"), "brand_name").agg(
+        F.count(F.lit(1)).alias("n"))
+    return (spellings.groupBy("brand")
+            .agg(F.count(F.lit(1)).alias("n_variants"),
+                 F.array_sort(F.collect_list("brand_name")).alias("variants"),
+                 F.sum("n").alias("n_hits"))
+            .where(F.col("n_variants") >= 2))

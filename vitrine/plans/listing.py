@@ -131,6 +131,11 @@ def seller_approx_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.seller_approx_products(listing_hits(spark, tables_dir))
 
 
+def brand_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brands written several ways (case, padding), with their spellings and hits."""
+    return R.brand_variants(listing_hits(spark, tables_dir))
+
+
 def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured hits and training rows stacked on column names."""
     hits = listing_hits(spark, tables_dir)
@@ -332,3 +337,12 @@ SELECT file_name, hit_pos, CAST(coalesce(len(thumbnails), 0) AS INTEGER) AS n_th
          AS n_attributes
 FROM distinct_hits
 """
+
+BRAND_VARIANTS_SQL = f"""
+WITH {_DISTINCT_HITS},
+spellings AS (SELECT lower({_strip_sql('brand_name')}) AS brand, brand_name, count(*) AS n
+              FROM distinct_hits WHERE brand_name IS NOT NULL GROUP BY 1, 2)
+SELECT brand, count(*) AS n_variants, list_sort(list(brand_name)) AS variants,
+       CAST(sum(n) AS BIGINT) AS n_hits
+FROM spellings GROUP BY brand HAVING count(*) >= 2
+"""
