@@ -96,13 +96,14 @@ def brand_share_by_category(catalog: DataFrame, k: int = 5) -> DataFrame:
         "categories_l0", F.lower(strip_ws("brand_name")).alias("brand")
     )
     per_brand = rows.groupBy("categories_l0", "brand").agg(F.count(F.lit(1)).alias("n_products"))
-    in_category = Window.partitionBy("categories_l0")
-    ranking = in_category.orderBy(F.col("n_products").desc(), F.col("brand").asc())
+    totals = rows.groupBy("categories_l0").agg(F.count(F.lit(1)).alias("total"))
+    ranking = Window.partitionBy("categories_l0").orderBy(F.col("n_products").desc(),
+                                                          F.col("brand").asc())
     return (
-        per_brand.withColumn("total", F.sum("n_products").over(in_category))
-        .where(F.col("brand").isNotNull())
+        per_brand.where(F.col("brand").isNotNull())
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= k)
+        .join(totals, "categories_l0")
         .select(
             "categories_l0",
             F.col("rank").cast("int").alias("rank"),
