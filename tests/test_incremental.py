@@ -137,3 +137,21 @@ def test_fetch_state_stream(spark, small_dir, tmp_path):
     assert got == want
     fetches = {r["url"]: r["count"] for r in pages.groupBy("url").count().collect()}
     assert {r["url"]: r["n_fetches"] for r in out.collect()} == fetches
+
+
+def test_refresh_actions_on_built_files(spark, tmp_path):
+    # Listing files made up for the test: product p1 first seen in b-page-1,
+    # then a late file with a smaller name also lists p1 (so it is replaced),
+    # p2 only appears late (new) and p3 keeps its hit.
+    def payload(*hits):
+        body = ",".join('{"objectID":"%s","price":%s}' % h for h in hits)
+        return '{"rawResults":[{"hits":[' + body + ']}],"state":{}'
+
+    early, late = datetime(2026, 3, 2, tzinfo=timezone.utc), datetime(2026, 3, 20, tzinfo=timezone.utc)
+    rows = [("b-page-1.json", payload(("p1", 1.0), ("p3", 3.0)), False, early),
+            ("a-page-9.json", payload(("p2", 2.0), ("p1", 1.5)), False, late)]
+    raw = spark.createDataFrame(rows, RAW_LISTINGS)
+    out = {r["objectID"]: (r["action"], r["source_file"], r["hit_pos"])
+           for r in C.refresh_upsert(spark, raw, str(tmp_path / "u")).collect()}
+    assert out == {"p1": ("replaced", "a-page-9.json", 1), "p2": ("new", "a-page-9.json", 0),
+                   "p3": ("kept", "b-page-1.json", 1)}

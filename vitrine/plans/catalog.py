@@ -18,12 +18,15 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.payload import escape_repair as repair_escapes
+from vitrine.functions.payload import quote_repair as repair_quotes
 from vitrine.operators import payloads as P
 from vitrine.operators.hits import PRODUCT_COLUMN_NAMES
 from vitrine.operators.relational import dense_ordinal, first_by
 from vitrine.operators.schema import tag_categoricals
 from vitrine.session import run_folder, table_exists
 from vitrine.sources import store
+from vitrine.sources.landing import land, landing_report
 from vitrine.sources.tables import RAW_LISTINGS, raw_listings
 
 LINEAGE = ["source_file", "hit_pos"]
@@ -260,18 +263,16 @@ def payload_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quote_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy payload slices with badly escaped quotes removed."""
-    from vitrine.functions.payload import quote_repair as repair
     sliced = P.payload_slices(raw_listings(spark, tables_dir))
     return sliced.where(F.col("legacy") & F.col("payload").isNotNull()).select(
-        "file_name", "landed_at", repair("payload").alias("repaired"))
+        "file_name", "landed_at", repair_quotes("payload").alias("repaired"))
 
 
 def escape_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy payloads with byte and code-point escape texts replaced."""
-    from vitrine.functions.payload import escape_repair as esc, quote_repair as quotes
     sliced = P.payload_slices(raw_listings(spark, tables_dir))
     return sliced.where(F.col("legacy") & F.col("payload").isNotNull()).select(
-        "file_name", "landed_at", esc(quotes("payload")).alias("repaired"))
+        "file_name", "landed_at", repair_escapes(repair_quotes("payload")).alias("repaired"))
 
 
 def json_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,8 +346,6 @@ def catalog_refresh_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_listing_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw listing rows landed into an empty store, one payload per file name."""
-    from vitrine.sources.landing import land, landing_report
-
     attempts = raw_listings(spark, tables_dir)
     path = f"{run_folder(spark, 'landing')}/raw_listings"
     land(spark, attempts, path)
