@@ -18,6 +18,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.payload import ESCAPE_RULES, QUOTE_RULES
 from vitrine.functions.payload import escape_repair as repair_escapes
 from vitrine.functions.payload import quote_repair as repair_quotes
 from vitrine.operators import payloads as P
@@ -350,3 +351,51 @@ def raw_listing_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'landing')}/raw_listings"
     land(spark, attempts, path)
     return landing_report(spark, attempts, path)
+
+
+# Reference SQL (DuckDB) for the raw-file jobs above, used as tests of them.
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _replace_chain_sql(expr: str, rules) -> str:
+    for search, repl in rules:
+        expr = f"replace({expr}, {_sql_text(search)}, {_sql_text(repl)})"
+    return expr
+
+
+_FIRST_LANDINGS = ("firsts AS (SELECT * FROM raw_listings QUALIFY row_number() OVER "
+                   "(PARTITION BY file_name ORDER BY landed_at, raw) = 1)")
+_SLICE_PATTERN = r'(?s)\{"rawResults":(.*),"state":\{'
+_SLICE_SQL = (f"CASE WHEN regexp_matches(raw, {_sql_text(_SLICE_PATTERN)}) "
+              f"THEN regexp_extract(raw, {_sql_text(_SLICE_PATTERN)}, 1) END")
+
+RAW_SCAN_SQL = f"""
+WITH {_FIRST_LANDINGS}
+SELECT row_number() OVER (ORDER BY file_name) AS ordinal, file_name, raw, legacy, landed_at
+FROM firsts
+"""
+
+LANDED_FILES_SQL = f"""
+WITH {_FIRST_LANDINGS},
+tries AS (SELECT file_name, count(*) AS n FROM raw_listings GROUP BY 1)
+SELECT file_name, raw, legacy, landed_at, n - 1 AS skipped_attempts
+FROM firsts JOIN tries USING (file_name)
+"""
+
+PAYLOAD_SLICES_SQL = f"""
+SELECT file_name, landed_at, legacy, {_SLICE_SQL} AS payload FROM raw_listings
+"""
+
+QUOTE_REPAIRED_SQL = f"""
+WITH s AS (SELECT file_name, landed_at, {_SLICE_SQL} AS payload FROM raw_listings WHERE legacy)
+SELECT file_name, landed_at, {_replace_chain_sql('payload', QUOTE_RULES)} AS repaired
+FROM s WHERE payload IS NOT NULL
+"""
+
+ESCAPE_REPAIRED_SQL = f"""
+WITH s AS (SELECT file_name, landed_at, {_SLICE_SQL} AS payload FROM raw_listings WHERE legacy)
+SELECT file_name, landed_at,
+       {_replace_chain_sql(_replace_chain_sql('payload', QUOTE_RULES), ESCAPE_RULES)} AS repaired
+FROM s WHERE payload IS NOT NULL
+"""

@@ -14,7 +14,12 @@ from vitrine.operators import hits as H
 from vitrine.operators import reports as R
 from vitrine.operators.relational import dedup_first as _dedup_first
 from vitrine.operators.relational import union_by_name as _union_by_name
-from vitrine.sources.tables import listing_hits, training_rows
+from vitrine.sources.tables import (
+    LISTING_HITS_COLUMNS,
+    TRAINING_ROWS_COLUMNS,
+    listing_hits,
+    training_rows,
+)
 
 
 def hits_product_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,3 +351,22 @@ SELECT brand, count(*) AS n_variants, list_sort(list(brand_name)) AS variants,
        CAST(sum(n) AS BIGINT) AS n_hits
 FROM spellings GROUP BY brand HAVING count(*) >= 2
 """
+
+
+_SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "boolean": "BOOLEAN",
+              "string": "VARCHAR", "timestamp": "TIMESTAMPTZ"}
+_HIT_SCALARS = [(n, t) for n, t in LISTING_HITS_COLUMNS
+                if not t.startswith(("struct", "array", "map"))]
+_HIT_NAMES = [n for n, _ in _HIT_SCALARS]
+_HIT_TYPES = dict(_HIT_SCALARS)
+_TRAINING_NAMES = [n for n, _ in TRAINING_ROWS_COLUMNS]
+_EXTRA = [(n, d) for n, d in TRAINING_ROWS_COLUMNS if n not in _HIT_NAMES]
+
+UNION_BY_NAME_SQL = (
+    "SELECT " + ", ".join(f'"{n}"' for n in _HIT_NAMES) + ", "
+    + ", ".join(f'CAST(NULL AS {_SQL_TYPES[d]}) AS "{n}"' for n, d in _EXTRA)
+    + " FROM listing_hits\nUNION ALL\nSELECT "
+    + ", ".join(f'"{n}"' if n in _TRAINING_NAMES
+                else f'CAST(NULL AS {_SQL_TYPES[_HIT_TYPES[n]]}) AS "{n}"' for n in _HIT_NAMES)
+    + ", " + ", ".join(f'"{n}"' for n, _ in _EXTRA) + " FROM training_rows"
+)

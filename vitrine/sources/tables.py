@@ -32,12 +32,16 @@ LISTING_HITS_COLUMNS = [
     ("prices", "struct<per_item: struct<unit: string>>"), ("captured_at", "timestamp"),
 ]
 LISTING_HITS = ", ".join(f"{name} {dtype}" for name, dtype in LISTING_HITS_COLUMNS)
-TRAINING_ROWS = (
-    "row_id bigint, objectID string, seller_name string, brand_name string, "
-    "categories_l0 string, categories_l1 string, unit_type string, price double, "
-    "discount double, rating double, rating_count bigint, n_thumbnails int, n_attributes int, "
-    "n_topsales int, has_free_delivery boolean, on_sale boolean, label double"
-)
+# Columns of per-product training rows, in table order.
+TRAINING_ROWS_COLUMNS = [
+    ("row_id", "bigint"), ("objectID", "string"), ("seller_name", "string"),
+    ("brand_name", "string"), ("categories_l0", "string"), ("categories_l1", "string"),
+    ("unit_type", "string"), ("price", "double"), ("discount", "double"), ("rating", "double"),
+    ("rating_count", "bigint"), ("n_thumbnails", "int"), ("n_attributes", "int"),
+    ("n_topsales", "int"), ("has_free_delivery", "boolean"), ("on_sale", "boolean"),
+    ("label", "double"),
+]
+TRAINING_ROWS = ", ".join(f"{name} {dtype}" for name, dtype in TRAINING_ROWS_COLUMNS)
 
 SCHEMAS = {
     "crawl_pages": CRAWL_PAGES,
