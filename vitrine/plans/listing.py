@@ -370,3 +370,32 @@ UNION_BY_NAME_SQL = (
                 else f'CAST(NULL AS {_SQL_TYPES[_HIT_TYPES[n]]}) AS "{n}"' for n in _HIT_NAMES)
     + ", " + ", ".join(f'"{n}"' for n, _ in _EXTRA) + " FROM training_rows"
 )
+
+HIT_PRODUCT_ROWS_SQL = f"""
+WITH {_DISTINCT_HITS}
+SELECT file_name, hit_pos, objectID, model_id, article_id, {_strip_sql('title')} AS title,
+       {_num_sql('price')} AS price, {_num_sql('vat_rate')} AS vat_rate,
+       {_num_sql('ecopart')} AS ecopart, {_num_sql('discount')} AS discount,
+       {_num_sql('delivery_offers.min_fee.as_float')} AS delivery_offers_min_fee,
+       {_num_sql('ranking_score_v1')} AS ranking_score_v1, seller_name, seller_country_id,
+       brand_name, {_num_sql('rating')} AS rating, rating_count, unit_type,
+       {_num_sql('unit_price')} AS unit_price, {_num_sql('min_quantity')} AS min_quantity,
+       models_count,
+       {_strip_sql('categories.l0[1]')} AS categories_l0,
+       {_strip_sql('categories.l1[1]')} AS categories_l1,
+       {_strip_sql('categories.l2[1]')} AS categories_l2,
+       {_strip_sql('categories."last"[1]')} AS categories_last,
+       CAST({_distinct_len_sql('categories.l0')} AS INTEGER) AS n_categories_l0,
+       CAST({_distinct_len_sql('categories.l1')} AS INTEGER) AS n_categories_l1,
+       CAST({_distinct_len_sql('categories.l2')} AS INTEGER) AS n_categories_l2,
+       CAST(coalesce(len(thumbnails), 0) AS INTEGER) AS n_thumbnails,
+       CAST(coalesce(len(list_distinct(json_keys(catalog_attribute_facet))), 0) AS INTEGER)
+         AS n_attributes,
+       CAST(CASE WHEN banner.categories IS NULL
+                   OR list_count(banner.categories) < len(banner.categories) THEN 0
+                 ELSE len(list_filter(banner.categories, lambda x: contains(x, 'topSales'))) END
+            AS INTEGER) AS n_topsales,
+       coalesce(length(brand_image_path) > 0, false) AS has_brand_image,
+       has_free_delivery, has_relay_delivery, has_1day_delivery, on_sale, indexable
+FROM distinct_hits
+"""
