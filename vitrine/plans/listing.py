@@ -399,3 +399,24 @@ SELECT file_name, hit_pos, objectID, model_id, article_id, {_strip_sql('title')}
        has_free_delivery, has_relay_delivery, has_1day_delivery, on_sale, indexable
 FROM distinct_hits
 """
+
+FACET_ENTRIES_SQL = f"""
+WITH {_DISTINCT_HITS},
+k AS (SELECT file_name, hit_pos, catalog_attribute_facet AS f,
+             unnest(json_keys(catalog_attribute_facet)) AS label,
+             unnest(generate_series(1, len(json_keys(catalog_attribute_facet)))) AS pos
+      FROM distinct_hits WHERE catalog_attribute_facet IS NOT NULL)
+SELECT file_name, hit_pos, CAST(pos AS INTEGER) AS pos, label,
+       json_extract_string(f, '$."' || replace(label, '"', '\\\\"') || '"') AS value
+FROM k
+"""
+
+FACET_LABEL_STATS_SQL = f"""
+WITH entries AS ({FACET_ENTRIES_SQL}),
+per_value AS (SELECT label, value, count(*) AS n FROM entries GROUP BY 1, 2)
+SELECT label, sum(n) AS n_hits,
+       CAST(coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS BIGINT) AS n_null,
+       count(value) AS n_distinct,
+       arg_min(value, (-n, value)) FILTER (WHERE value IS NOT NULL) AS top_value
+FROM per_value GROUP BY label
+"""
