@@ -155,3 +155,21 @@ def test_refresh_actions_on_built_files(spark, tmp_path):
            for r in C.refresh_upsert(spark, raw, str(tmp_path / "u")).collect()}
     assert out == {"p1": ("replaced", "a-page-9.json", 1), "p2": ("new", "a-page-9.json", 0),
                    "p3": ("kept", "b-page-1.json", 1)}
+
+
+def test_change_log_compaction_keeps_the_resolved_rows(spark, tmp_path):
+    from vitrine.streaming.changelog import ChangeLog
+
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3), ("b", 4)], [("a", 5)], [("b", 4)]]
+    plain = ChangeLog(spark, str(tmp_path / "plain"), ["k"], compact_every=0)
+    compacted = ChangeLog(spark, str(tmp_path / "compacted"), ["k"], compact_every=2)
+    first = ChangeLog(spark, str(tmp_path / "first"), ["k"], order=[F.col("v")], compact_every=2)
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, v int")
+        for log in (plain, compacted, first):
+            log.append(df, i)
+    newest = {"a": 5, "b": 4, "c": 3}
+    assert {r["k"]: r["v"] for r in plain.current().collect()} == newest
+    assert {r["k"]: r["v"] for r in compacted.current().collect()} == newest
+    assert {r["k"]: r["v"] for r in first.current().collect()} == {"a": 1, "b": 1, "c": 3}
+    assert compacted.current().columns == ["k", "v"]

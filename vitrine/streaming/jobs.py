@@ -1,11 +1,12 @@
 """Structured Streaming jobs over arriving listing files, hits and fetched pages.
 
 Every job keeps its progress in a checkpoint under its store folder, so a
-restarted query resumes where it stopped. Results are upserted micro-batch by
-micro-batch into versioned tables (see ``vitrine.sources.store``): each batch
-publishes a new version equal to the previous one with the batch's keys
-replaced. State lives in Spark's state store (per-key aggregates and the keys
-already seen for de-duplication). Late rows are counted in their own
+restarted query resumes where it stopped. Each micro-batch appends only its
+output rows to a keyed change log (``vitrine.streaming.changelog``), which
+readers resolve to one row per key and which is compacted now and then, so a
+micro-batch costs what it writes rather than the size of the result. State
+lives in Spark's state store (per-key aggregates and the keys already seen
+for de-duplication). Late rows are counted in their own
 event-time window however late they are, so state is not expired by a
 watermark unless ``lateness`` is given; with a lateness bound, state stays
 bounded and rows later than the bound are dropped.
@@ -13,8 +14,6 @@ bounded and rows later than the bound are dropped.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,36 +24,15 @@ from vitrine.operators.hits import PRODUCT_COLUMN_NAMES
 from vitrine.plans.catalog import first_per_product, product_hits
 from vitrine.sources import store
 from vitrine.sources.tables import CRAWL_PAGES, LISTING_HITS, RAW_LISTINGS
+from vitrine.streaming.changelog import ChangeLog
 
 DAY = "1 day"
 
 
-def _same_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def upsert(batch: DataFrame, base: str, keys: list[str]) -> None:
-    """Publish a new version of ``base``: previous rows with the batch's keys replaced."""
-    spark = batch.sparkSession
-    current = store.read_latest(spark, base)
-    if current is None:
-        merged = batch
-    else:
-        kept = current.join(batch, _same_keys(current, batch, keys), "left_anti")
-        merged = kept.unionByName(batch.select(*current.columns))
-    store.publish(merged, base)
-
-
-def staged_upsert(base: str, keys: list[str]):
-    """A foreachBatch function: stage the batch's rows once, then upsert them.
-
-    Staging materialises the micro-batch exactly once (the upsert reads it
-    twice) and cuts its lineage to the stateful operators.
-    """
+def _log_sink(log: ChangeLog):
+    """A foreachBatch function appending each micro-batch to ``log``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{base}/batches/batch={batch_id}-{store.new_version_name()}"
-        batch.write.mode("errorifexists").parquet(path)
-        upsert(batch.sparkSession.read.parquet(path), base, keys)
+        log.append(batch, batch_id)
     return write
 
 
@@ -84,11 +62,14 @@ def catalog_stream(spark: SparkSession, source: str, store_dir: str,
     Each micro-batch takes the first landing of every file name not yet in
     the manifest, parses it, appends rejects, merges the products into the
     published catalog (first hit per objectID by file name then position,
-    whatever the arrival order) and finally records the names in the
-    manifest, so a replayed batch changes nothing.
+    whatever the arrival order, through a change log resolved by that order)
+    and finally records the names in the manifest, so a replayed batch
+    changes nothing.
     """
     base = store_dir.rstrip("/")
     manifest_path = f"{base}/manifest"
+    log = ChangeLog(spark, f"{base}/catalog", ["objectID"],
+                    order=[F.col("source_file"), F.col("hit_pos")])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         done = store.read_or_empty(spark, manifest_path, "file_name string, batch_id bigint")
@@ -102,10 +83,7 @@ def catalog_stream(spark: SparkSession, source: str, store_dir: str,
                                           "reason string, context string")
         store.append(rejects.join(old_rejects.select("file_name"), "file_name", "left_anti"),
                      f"{base}/rejects")
-        new = product_hits(parsed)
-        current = store.read_latest(spark, f"{base}/catalog")
-        rows = new if current is None else current.select(*new.columns).unionByName(new)
-        store.publish(first_per_product(rows), f"{base}/catalog")
+        log.append(first_per_product(product_hits(parsed)), batch_id)
         store.append(parsed.select("file_name", F.lit(batch_id).cast("bigint").alias("batch_id")),
                      manifest_path)
 
@@ -114,7 +92,7 @@ def catalog_stream(spark: SparkSession, source: str, store_dir: str,
              .option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
     _run(query)
-    published = store.read_latest(spark, f"{base}/catalog")
+    published = log.current()
     if published is None:
         empty = spark.createDataFrame([], RAW_LISTINGS)
         return first_per_product(product_hits(P.parse_payloads(empty))).select(*PRODUCT_COLUMN_NAMES)
@@ -155,22 +133,25 @@ def seller_counts_stream(spark: SparkSession, source: str, store_dir: str,
                         *(["captured_at"] if lateness else []))
                 .dropDuplicates(["window_start", "seller", "objectID"])
                 .groupBy("window_start", "seller").agg(F.count(F.lit(1)).alias("n_products")))
+    logs = {name: ChangeLog(spark, f"{base}/{name}", keys) for name in ("hits", "products")}
     queries = []
     for name, frame in (("hits", counted), ("products", products)):
         queries.append(frame.writeStream.outputMode("update")
-                       .foreachBatch(staged_upsert(f"{base}/{name}", keys))
+                       .foreachBatch(_log_sink(logs[name]))
                        .option("checkpointLocation", f"{base}/checkpoint_{name}")
                        .trigger(availableNow=True).start())
     for q in queries:
         _run(q)
-    n_hits = store.read_latest(spark, f"{base}/hits")
+    n_hits = logs["hits"].current()
     if n_hits is None:
         return spark.createDataFrame([], "window_start timestamp, seller string, n_hits bigint, "
                                          "n_products bigint")
-    n_products = store.read_latest(spark, f"{base}/products")
+    n_products = logs["products"].current()
     if n_products is None:
         return n_hits.select(*keys, "n_hits", F.lit(0).cast("bigint").alias("n_products"))
-    joined = n_hits.join(n_products, _same_keys(n_hits, n_products, keys), "left")
+    same = (n_hits["window_start"].eqNullSafe(n_products["window_start"])
+            & n_hits["seller"].eqNullSafe(n_products["seller"]))
+    joined = n_hits.join(n_products, same, "left")
     return joined.select(n_hits["window_start"], n_hits["seller"], "n_hits",
                          F.coalesce("n_products", F.lit(0)).cast("bigint").alias("n_products"))
 
@@ -191,10 +172,10 @@ def current_state_stream(spark: SparkSession, source: str, store_dir: str,
               .select("objectID", "r.captured_at", "r.file_name", "r.hit_pos", "r.price",
                       "r.seller_name", "n_captures"))
 
-    _run(latest.writeStream.outputMode("update")
-         .foreachBatch(staged_upsert(f"{base}/state", ["objectID"]))
+    log = ChangeLog(spark, f"{base}/state", ["objectID"])
+    _run(latest.writeStream.outputMode("update").foreachBatch(_log_sink(log))
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    state = store.read_latest(spark, f"{base}/state")
+    state = log.current()
     if state is None:
         return spark.createDataFrame([], "objectID string, captured_at timestamp, file_name string, "
                                          "hit_pos int, price double, seller_name string, "
@@ -221,10 +202,10 @@ def fetch_state_stream(spark: SparkSession, source: str, store_dir: str,
              .select("url", "r.page_id", "r.status", "r.fetched_at", "n_fetches", "r.ok",
                      "ever_failed"))
 
-    _run(state.writeStream.outputMode("update")
-         .foreachBatch(staged_upsert(f"{base}/state", ["url"]))
+    log = ChangeLog(spark, f"{base}/state", ["url"])
+    _run(state.writeStream.outputMode("update").foreachBatch(_log_sink(log))
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    out = store.read_latest(spark, f"{base}/state")
+    out = log.current()
     if out is None:
         return spark.createDataFrame([], "url string, page_id bigint, status int, "
                                          "fetched_at timestamp, n_fetches bigint, ok boolean, "
