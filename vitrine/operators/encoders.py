@@ -1,4 +1,4 @@
-"""Feature stages with the ``pyspark.ml`` fit/transform contract.
+"""Feature stages with the ``pyspark.ml`` fit/transform interface.
 
 * ``CategoryCounter``  -- encodes a categorical column by how many fit rows
   carry each value (unseen and NULL values get 0).
