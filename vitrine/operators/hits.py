@@ -165,7 +165,8 @@ def product_rows(hits: DataFrame, keep: list[str] | None = None,
 
 def hits_product_rows(hits: DataFrame) -> DataFrame:
     """Distinct hits with the product columns, keyed by (file_name, hit_pos)."""
-    return product_rows(distinct_hits(hits), keep=HIT_KEY)
+    fields = sorted({f for name in PRODUCT_COLUMN_NAMES for f in source_fields(name)})
+    return product_rows(distinct_hits(hits, fields), keep=HIT_KEY)
 
 
 def strip_text(hits: DataFrame) -> DataFrame:
