@@ -142,12 +142,21 @@ def _array_field(hit: Column, parent: str, child: str) -> Column:
     return F.coalesce(dotted, nested)
 
 
-def hit_product_columns(exploded: DataFrame) -> DataFrame:
-    """Project exploded raw hits (column ``hit``) onto the 35 product columns.
+_EXPRESSIONS: dict = {}
 
-    Field values are extracted in a first projection and typed in a second so
-    that each JSON value is located once.
+
+def _product_expressions() -> tuple[list[Column], list[Column]]:
+    """The two projections of ``hit_product_columns`` as unbound Column lists.
+
+    They depend on no DataFrame, so they are built once per Spark context
+    instead of once per call (building them takes hundreds of JVM calls).
     """
+    from pyspark import SparkContext
+
+    ctx = SparkContext._active_spark_context
+    cached = _EXPRESSIONS.get(id(ctx))
+    if cached is not None:
+        return cached
     hit = F.col("hit")
     typed = dict(COPIED_FIELDS)
     typed["title"] = "string"
@@ -159,9 +168,8 @@ def hit_product_columns(exploded: DataFrame) -> DataFrame:
         stage[f"a_cat_{lvl}"] = _array_field(hit, "categories", lvl)
     stage["a_banner"] = _array_field(hit, "banner", "categories")
     stage["a_thumbs"] = J.as_string_array(J.field(hit, "thumbnails"))
-    keep = [c for c in exploded.columns if c != "hit"]
-    first = exploded.select(*keep, J.as_key_text(J.field(hit, "objectID")).alias("objectID"),
-                            *[c.alias(n) for n, c in stage.items()])
+    first = [J.as_key_text(J.field(hit, "objectID")).alias("objectID"),
+             *[c.alias(n) for n, c in stage.items()]]
 
     readers = {"string": J.as_string, "double": J.as_double, "bigint": J.as_long,
                "boolean": J.as_boolean}
@@ -179,7 +187,21 @@ def hit_product_columns(exploded: DataFrame) -> DataFrame:
     out["n_attributes"] = F.coalesce(F.size(facet), F.lit(0))
     out["n_topsales"] = matching_size(F.col("a_banner"), "topSales")
     out["has_brand_image"] = non_empty(out.pop("brand_image_path"))
-    return first.select(*keep, *[out[n].cast(t).alias(n) for n, t in PRODUCT_COLUMNS])
+    second = [out[n].cast(t).alias(n) for n, t in PRODUCT_COLUMNS]
+    _EXPRESSIONS.clear()
+    _EXPRESSIONS[id(ctx)] = (first, second)
+    return first, second
+
+
+def hit_product_columns(exploded: DataFrame) -> DataFrame:
+    """Project exploded raw hits (column ``hit``) onto the 35 product columns.
+
+    Field values are extracted in a first projection and typed in a second so
+    that each JSON value is located once.
+    """
+    first, second = _product_expressions()
+    keep = [c for c in exploded.columns if c != "hit"]
+    return exploded.select(*keep, *first).select(*keep, *second)
 
 
 # Hit fields that feed product columns, as (column, source keys) pairs; a
