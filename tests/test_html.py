@@ -48,3 +48,11 @@ def test_no_results_class_must_match_exactly():
     assert parse_page(EMPTY)["no_results"] is True
     assert parse_page(EMPTY)["title"] == ""
     assert parse_page(None) is None
+
+
+def test_title_and_textarea_content_is_text():
+    # Markup made up for the test.
+    page = parse_page("<title> a <b>x</b> &amp; y </title><textarea><a href='/no'>x</a></textarea>"
+                      "<a href='/yes'>y</a>")
+    assert page["title"] == "a <b>x</b> & y"
+    assert page["links"] == ["/yes"]

@@ -3,14 +3,15 @@
 Fetched pages are not well-formed XML, and scripts hold tag-like text, so
 Spark's ``xpath`` cannot read them. One Arrow-batched UDF parses each page
 once with the standard library's HTML tokenizer, builds the element tree the
-way a browser does for the cases that matter here (void elements, script and
-style content as text, implied ends of ``li``/``p``/``dt``/``dd``/``option``/
+way a browser does for the cases that matter here (void elements, script,
+style, title and textarea content as text, implied ends of ``li``/``p``/``dt``/``dd``/``option``/
 table cells, stray end tags ignored) and returns every value the crawl jobs
 need as one struct. Everything after that is plain DataFrame work.
 """
 
 from __future__ import annotations
 
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -34,6 +35,10 @@ P_CLOSERS = frozenset(
      "footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul")
     .split()
 )
+# Elements whose content a browser reads as text, not markup (script and
+# style are handled by the tokenizer itself). The title's text then has its
+# character references decoded.
+RAW_TEXT_ELEMENTS = frozenset(("title", "textarea", "xmp", "iframe", "noembed", "noframes"))
 LIST_SCOPE = frozenset(("ul", "ol"))
 DEFINITION_SCOPE = frozenset(("dl",))
 TABLE_SCOPE = frozenset(("table",))
@@ -132,6 +137,8 @@ class _PageParser(HTMLParser):
             self.title = el
         if tag not in VOID_ELEMENTS:
             self.stack.append(el)
+        if tag in RAW_TEXT_ELEMENTS:
+            self.set_cdata_mode(tag)
 
     def handle_startendtag(self, tag, attrs):
         # In HTML a trailing slash does not close a non-void element.
@@ -163,7 +170,7 @@ def parse_page(html: str | None) -> dict | None:
     p = _PageParser()
     p.feed(html)
     p.close()
-    title = "".join(p.title.text).strip() if p.title is not None else ""
+    title = unescape("".join(p.title.text)).strip() if p.title is not None else ""
     return {
         "links": p.links,
         "title": title,
