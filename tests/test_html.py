@@ -56,3 +56,9 @@ def test_title_and_textarea_content_is_text():
                       "<a href='/yes'>y</a>")
     assert page["title"] == "a <b>x</b> & y"
     assert page["links"] == ["/yes"]
+
+
+def test_a_start_tag_closes_an_open_link():
+    # Markup made up for the test: the first link is never closed.
+    page = parse_page("<div><ul><li><ul><li><a href='/x'>X<a href='/y'>Y</ul></li></ul></div>")
+    assert page["group_links"] == ["/x", "/y"]

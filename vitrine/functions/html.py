@@ -4,8 +4,8 @@ Fetched pages are not well-formed XML, and scripts hold tag-like text, so
 Spark's ``xpath`` cannot read them. One Arrow-batched UDF parses each page
 once with the standard library's HTML tokenizer, builds the element tree the
 way a browser does for the cases that matter here (void elements, script,
-style, title and textarea content as text, implied ends of ``li``/``p``/``dt``/``dd``/``option``/
-table cells, stray end tags ignored) and returns every value the crawl jobs
+style, title and textarea content as text, implied ends of ``a``/``li``/``p``/``dt``/``dd``/
+``option``/table cells, stray end tags ignored) and returns every value the crawl jobs
 need as one struct. Everything after that is plain DataFrame work.
 """
 
@@ -98,7 +98,9 @@ class _PageParser(HTMLParser):
     def _implied_ends(self, tag: str) -> None:
         if tag in P_CLOSERS:
             self._close_until("p", frozenset(("button",)))
-        if tag == "li":
+        if tag == "a":
+            self._close_until("a")
+        elif tag == "li":
             self._close_until("li", LIST_SCOPE)
         elif tag in ("dt", "dd"):
             self._close_until("dt", DEFINITION_SCOPE)
