@@ -135,9 +135,12 @@ def change_intervals(df: DataFrame, key: str, order: list[str], value: str, star
     begin with ``start``; NULL values are not allowed.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.select(key, *order, value, F.unix_micros(F.col(start)).alias("_us"))
-    ordered = rows.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
+    # Without a fixed count, adaptive execution may merge adjacent small
+    # ranges; merged ranges are still contiguous and are sorted again below.
+    ranged = (rows.repartitionByRange(partitions, key, *order) if partitions
+              else rows.repartitionByRange(key, *order))
+    ordered = ranged.sortWithinPartitions(key, *order)
     schema = (f"_part int, _kind string, {key} string, _us bigint, {value} double, prev double, "
               "head boolean, next_us double, tail boolean, last_key string, last_value double, "
               "head_next_us double")
