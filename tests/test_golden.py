@@ -266,3 +266,15 @@ def test_scan_raw_files_reads_each_file_whole(spark, tmp_path):
                    "a-page-10.json": ("['x\\'y']", True)}
     ordinals = {r["file_name"]: r["ordinal"] for r in raw_scan(scan_raw_files(spark, str(tmp_path))).collect()}
     assert ordinals == {"a-page-10.json": 1, "a-page-2.json": 2}
+
+
+def test_repeated_names_in_a_payload_keep_the_last_value(spark):
+    # A payload made up for the test: the hit repeats "price".
+    raw = '{"rawResults":[{"hits":[{"objectID":"1","price":1.0,"price":2.5}]}],"state":{}'
+    files = spark.createDataFrame([("a-page-1.json", raw, False, None), ("b-page-1.json", "[]", False, None)],
+                                  "file_name string, raw string, legacy boolean, landed_at timestamp")
+    parsed = P.parse_payloads(files)
+    got = {r["file_name"]: r["reason"] for r in P.json_quarantine(parsed).collect()}
+    assert got == {"a-page-1.json": None, "b-page-1.json": "missing_marker"}
+    rows = P.explode_hits(parsed).collect()
+    assert [(r["objectID"], r["price"]) for r in rows] == [("1", 2.5)]

@@ -56,7 +56,15 @@ def parse_payloads(files: DataFrame, keep_text: bool = False) -> DataFrame:
     """
     text = files.select("file_name", "landed_at",
                         repaired_payload("raw", "legacy").alias("_text"))
-    docs = text.select("file_name", "landed_at", "_text", J.strict_parse(F.col("_text")).alias("_doc"))
+    first_try = text.select("file_name", "landed_at", "_text",
+                            J.strict_parse(F.col("_text")).alias("_doc1"))
+    # Spark's parser also rejects objects with repeated names, which are valid
+    # JSON. Only the rows it rejected reach the Python helper (the others pass
+    # a NULL); a text Python's strict parser accepts comes back re-serialised
+    # with the last value of each repeated name and is parsed again.
+    retry = canonical_json(F.when(F.col("_doc1").isNull(), F.col("_text")))
+    docs = first_try.select("file_name", "landed_at", "_text",
+                            F.coalesce(F.col("_doc1"), J.strict_parse(retry)).alias("_doc"))
     hits = F.try_variant_get(F.col("_doc"), "$[0].hits", "array<variant>")
     staged = docs.select(
         "file_name", "landed_at", "_text", "_doc", hits.alias("hits"),
@@ -99,6 +107,29 @@ def explode_hits(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _canonical(text: str | None) -> str | None:
+    """Strict JSON text re-serialised (repeated names keep their last value), else None."""
+    if text is None:
+        return None
+
+    def reject_constant(token):
+        raise ValueError(token)
+
+    try:
+        value = json.loads(text, parse_constant=reject_constant)
+    except (ValueError, RecursionError):
+        return None
+    try:
+        return json.dumps(value, ensure_ascii=True, separators=(",", ":"), allow_nan=False)
+    except ValueError:
+        return None
+
+
+@F.pandas_udf(StringType())
+def canonical_json(texts: pd.Series) -> pd.Series:
+    return texts.map(_canonical)
+
+
 _NOT_NUMBER = re.compile(r"(?<![\w\"])-?(?:NaN|Infinity)")
 
 
