@@ -117,7 +117,8 @@ def training_order(docs: DataFrame, schedules: DataFrame, **options) -> DataFram
     The columns are those of ``docs``. A document that the mix reads in part counts
     as read if at least half of its words are.
     """
-    mixed = mix_sources(docs.select("*", F.struct("*").alias("mixed_row")), schedules, **options)
+    needed = [options.get(f"{name}_col", default) for name, default in (("id", "doc_id"), ("source", "source"), ("text", "text"))]
+    mixed = mix_sources(docs.select(*needed, F.struct("*").alias("mixed_row")), schedules, **options)
     times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
     passes = F.slice("positions", F.lit(1), times)
     return (mixed.select("mixed_row", F.explode(passes).alias("position"))
