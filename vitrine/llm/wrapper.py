@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.html import P_CLOSERS, RAW_TEXT_ELEMENTS, VOID_ELEMENTS
-from vitrine.llm.common import read_table
+from vitrine.llm.common import read_table, staged
 
 #: Elements that never hold main text.
 SKIPPED = frozenset("aside audio button canvas datalist dialog embed footer form head iframe input label menu nav noscript object option script select style svg template textarea title video".split())
@@ -38,6 +38,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 CLOSES_ITSELF = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table")}
 #: Pages and characters compared in one group.
 GROUP_PAGES, GROUP_CHARS = 64, 8 << 20
+#: Up to so many hosts of several groups, a row of some bytes each, are broadcast; beyond, they are joined by shuffle.
+BROADCAST_HOSTS = 100_000
 #: A text is template if it is the same on this share of at least so many aligned pages.
 SAME, LEAST_PAGES = 0.9, 5
 #: Elements nested deeper than this are taken as children of the last allowed one.
@@ -215,14 +217,16 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "
     host = F.regexp_extract(F.coalesce(F.lower(url_col), F.lit("")), r"^[a-z][a-z0-9+.-]*://([^/?#]+)", 1)
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
     # A large host is cut into groups of similar size, so none fills a task.
-    sizes = rows.groupBy("host").agg(F.greatest(F.count("*") / GROUP_PAGES, F.sum(F.length("html")) / GROUP_CHARS).alias("groups"))
-    group = F.pmod(F.xxhash64("page_id", "url"), F.greatest(F.ceil("groups"), F.lit(1)))
+    groups = F.ceil(F.greatest(F.count("*") / GROUP_PAGES, F.sum(F.length("html")) / GROUP_CHARS))
+    large = staged(rows.groupBy("host").agg(groups.alias("groups")).where("groups > 1"), "large-hosts")
+    large = F.broadcast(large) if large.count() <= BROADCAST_HOSTS else large
+    group = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
 
     def of_group(frame: pd.DataFrame) -> pd.DataFrame:
         return frame[["page_id", "url"]].assign(text=main_texts(frame["html"].tolist()))
 
-    return (rows.join(sizes, "host").select(F.struct("page_id").alias("page"), "url", "html", "host", group.alias("group"))
-            .select(F.col("page.page_id").cast("string").alias("page_id"), "url", "html", "host", "group")
+    return (rows.join(large, "host", "left")
+            .select(F.col("page_id").cast("string").alias("page_id"), "url", "html", "host", group.alias("group")).repartition("host", "group")
             .groupBy("host", "group").applyInPandas(of_group, "page_id string, url string, text string")
             .withColumn("page_id", F.col("page_id").cast(pages.schema[id_col].dataType)))
 
