@@ -1,60 +1,49 @@
-"""The width-limited column summary against a pandas rebuild."""
+"""Column summaries of small tables made up for the test, against written-out descriptions."""
 
 from __future__ import annotations
 
-import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 
-from vitrine.plans import profiling
-
-
-def describe(series: pd.Series, n_rows: int, budget: int, kind: str) -> str:
-    values = series.dropna()
-    if kind == "double":
-        if values.empty:
-            return ""
-        text = "[min={:.1f}, q50%={:.1f}, max={:.1f}]".format(values.min(), values.median(), values.max())
-        if len(text) > budget:
-            text = "q50%={:.1f}".format(values.median())
-        return text if len(text) <= budget else ""
-    if kind == "timestamp":
-        if values.empty:
-            return ""
-        text = f"[{values.min().tz_convert('UTC')} to {values.max().tz_convert('UTC')}]"
-        return text if len(text) <= budget else ""
-    if kind == "boolean":
-        values = values.map(lambda b: "True" if b else "False")
-    elif kind in ("int", "bigint"):
-        values = values.astype("int64").astype(str)
-    counts = values.value_counts()
-    items = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))
-    text = ""
-    for value, n in items:
-        item = "{} ({:.0%})".format(value, n / n_rows)
-        if text == "":
-            if len(item) > budget:
-                break
-            text = item
-        elif len(text) + len(item) <= budget - 2:
-            text += ", " + item
-        else:
-            break
-    return text
-
-
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_summary_matches_pandas(spark, request, which):
-    tables_dir = request.getfixturevalue(which)
-    pdf = pq.read_table(f"{tables_dir}/listing_hits.parquet").to_pandas()
-    got = {r["column_name"]: r for r in profiling.profile_summary(spark, tables_dir).collect()}
-    names = list(got)
-    n_rows = len(pdf)
-    d = len(str(n_rows))
-    budget = 120 - (max(6, max(len(n) for n in names)) + max(5, d) + max(7, d) + 26)
-    for name, row in got.items():
-        kind = row["type"]
-        series = pdf[name]
-        assert row["nulls"] == int(series.isna().sum()), name
-        assert row["n_distinct"] == int(series.dropna().nunique()), name
-        assert row["description"] == describe(series, n_rows, budget, kind), name
+from vitrine.operators import profile, relational
+
+SCHEMA = "name string, flag boolean, n int, x double, at timestamp"
+
+
+@pytest.fixture(scope="module")
+def table(spark):
+    rows = [("red", True, 7, 0.25, "2024-03-01 00:00:00"), ("red", True, 7, 0.35, "2024-03-01 10:00:00.5"),
+            ("red", False, 8, float("nan"), None), ("blue", None, 9, 2.0, "2024-02-29 23:59:59"),
+            ("b" * 300, True, 10, None, None), (None, True, 11, 100.0, None), ("b" * 300 + "x", True, 12, 100.0, None), ("green", True, 13, None, None)]
+    return spark.createDataFrame(rows, "name string, flag boolean, n int, x double, at string").selectExpr(
+        "name", "flag", "n", "x", "CAST(concat(at, '+00:00') AS timestamp) AS at")
+
+
+def test_descriptions(table):
+    found = {r["column_name"]: tuple(r)[1:] for r in profile.profile_summary(table).collect()}
+    assert found == {
+        "name": (1, 5, "string", "red (38%)"),
+        "flag": (1, 2, "boolean", "True (75%), False (12%)"),
+        "n": (0, 7, "int", "7 (25%), 10 (12%), 11 (12%), 12 (12%), 13 (12%), 8 (12%), 9 (12%)"),
+        "x": (3, 4, "double", "[min=0.2, q50%=2.0, max=100.0]"),
+        "at": (5, 3, "timestamp", "[2024-02-29 23:59:59+00:00 to 2024-03-01 10:00:00.500000+00:00]"),
+    }
+
+
+@pytest.mark.parametrize("width, name, flag, n, x, at", [
+    (61, "red (38%)", "True (75%)", "7 (25%), 10 (12%)", "q50%=2.0", ""),
+    (54, "red (38%)", "True (75%)", "7 (25%)", "q50%=2.0", ""),
+    (51, "", "", "7 (25%)", "", ""),
+])
+def test_narrow_lines(table, width, name, flag, n, x, at):
+    found = {r["column_name"]: r["description"] for r in profile.profile_summary(table, width).collect()}
+    assert found == {"name": name, "flag": flag, "n": n, "x": x, "at": at}
+
+
+def test_table_without_rows(table):
+    assert {(r["nulls"], r["n_distinct"], r["description"]) for r in profile.profile_summary(table.limit(0)).collect()} == {(0, 0, "")}
+
+
+def test_medians_of_a_value_on_nine_tenths_of_the_rows(spark):
+    rows = spark.range(5000).selectExpr("id % 2 AS g", "IF(id % 10 < 9 AND id % 2 = 1, 5D, CAST(id AS double)) AS v")
+    rows = rows.union(spark.sql("SELECT 7L, NULL")).union(spark.sql("SELECT 8L, 1D UNION ALL SELECT 8L, 4D"))
+    assert {tuple(r) for r in relational.exact_medians(rows, "g", "v").collect()} == {(0, 2499.0), (1, 5.0), (8, 2.5)}

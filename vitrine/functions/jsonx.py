@@ -7,8 +7,12 @@ is rejected. Integers are accepted where a double is expected.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")
@@ -67,10 +71,45 @@ def as_key_text(v: Column) -> Column:
 def strict_parse(text: Column) -> Column:
     """Parse strict JSON; NULL for invalid text, including trailing content.
 
-    ``try_parse_json`` stops after the first complete value, so the text is
-    wrapped in one more array: trailing content then makes the wrapper invalid
-    or gives it a second element.
+    ``try_parse_json`` stops after the first complete value, so the text is put
+    before its own length in an array: trailing content makes the array invalid,
+    ends it before the length or moves the length from its place.
+    """
+    length = F.length(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), length, F.lit("]")))
+    whole = F.try_variant_get(wrapped, "$[1]", "int").eqNullSafe(length) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(wrapped.isNotNull() & whole, F.variant_get(wrapped, "$[0]", "variant"))
+
+
+def _canonical(text: str | None) -> str | None:
+    """Strict JSON text re-serialised (repeated names keep their last value), else None."""
+    if text is None:
+        return None
+
+    def reject_constant(token):
+        raise ValueError(token)
+
+    try:
+        value = json.loads(text, parse_constant=reject_constant)
+    except (ValueError, RecursionError):
+        return None
+    try:
+        return json.dumps(value, ensure_ascii=True, separators=(",", ":"), allow_nan=False)
+    except ValueError:
+        return None
+
+
+@F.pandas_udf(StringType())
+def canonical_json(texts: pd.Series) -> pd.Series:
+    return texts.map(_canonical)
+
+
+def parse_again(text: Column, parsed: Column) -> Column:
+    """``parsed``, the strict parse of ``text``, completed by texts with repeated names.
+
+    Spark's parser rejects objects with repeated names, which are valid JSON. Only
+    the rows it rejected reach the Python helper, the others pass a NULL; a text
+    that Python's strict parser accepts comes back with the last value of each
+    repeated name and is parsed again.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(wrapped.isNotNull() & single, F.variant_get(wrapped, "$[0]", "variant"))
+    return F.coalesce(parsed, strict_parse(canonical_json(F.when(parsed.isNull(), text))))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitrine.functions.jsonx import parse_again, strict_parse
+
 # Characters removed from both ends of titles and labels: the Unicode
 # White_Space property plus the information separators U+001C..U+001F,
 # which is what Python's str.strip() removes.
@@ -68,26 +70,12 @@ def non_empty(c: Column | str) -> Column:
 
 
 def json_object_size(text: Column | str) -> Column:
-    """Distinct keys of a JSON object text; 0 when NULL or not an object."""
-    return F.coalesce(F.size(F.array_distinct(F.json_object_keys(_col(text)))), F.lit(0))
+    """Distinct keys of a strict JSON object text; 0 when NULL or anything else."""
+    parsed = parse_again(_col(text), strict_parse(_col(text)))
+    return F.coalesce(F.size(F.try_variant_get(parsed, "$", "map<string,variant>")), F.lit(0))
 
 
 def utc_day(ts: Column | str) -> Column:
     """Calendar day of an instant in UTC, whatever the session time zone."""
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))
-
-
-def utc_text(ts: Column | str) -> Column:
-    """ISO text ``YYYY-MM-DD HH:MM:SS[.ffffff]+00:00`` of an instant, in UTC."""
-    ts = _col(ts)
-    wall = F.convert_timezone(F.lit("UTC"), ts.cast("timestamp_ntz"))
-    has_fraction = (F.unix_micros(ts) % 1_000_000) != 0
-    return F.when(
-        ts.isNotNull(),
-        F.concat(
-            F.date_format(wall, "yyyy-MM-dd HH:mm:ss"),
-            F.when(has_fraction, F.date_format(wall, ".SSSSSS")).otherwise(F.lit("")),
-            F.lit("+00:00"),
-        ),
-    )

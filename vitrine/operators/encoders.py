@@ -16,6 +16,7 @@ in a ``pyspark.ml.Pipeline`` and save and load with it.
 from __future__ import annotations
 
 import unicodedata
+from itertools import chain, count
 
 import pandas as pd
 from pyspark import keyword_only
@@ -31,7 +32,7 @@ from pyspark.ml.util import (
     MLWritable,
     MLWriter,
 )
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -214,14 +215,17 @@ def sanitize_name(name: str) -> str:
 
 
 def unique_names(names: list[str]) -> list[str]:
-    """Sanitised names made unique ignoring case: later names get _2, _3, ..."""
-    seen: dict[str, int] = {}
+    """Sanitised names made unique ignoring case: a later name takes the first free of _2, _3, ..."""
+    return free_names([sanitize_name(name) for name in names])
+
+
+def free_names(bases: list[str]) -> list[str]:
+    taken: set[str] = set()
     out = []
-    for name in names:
-        base = sanitize_name(name)
-        key = base.lower()
-        seen[key] = seen.get(key, 0) + 1
-        out.append(base if seen[key] == 1 else f"{base}_{seen[key]}")
+    for base in bases:
+        options = chain([base], (f"{base}_{k}" for k in count(2)))
+        out.append(next(name for name in options if name.lower() not in taken))
+        taken.add(out[-1].lower())
     return out
 
 
@@ -231,12 +235,18 @@ def sanitized(labels: pd.Series) -> pd.Series:
 
 
 def sanitize_labels(labels: DataFrame, col: str = "label") -> DataFrame:
-    """(label, name) for distinct labels; colliding names ranked by label in binary order."""
-    named = labels.select(col).where(F.col(col).isNotNull()).distinct().select(
-        col, sanitized(F.col(col)).alias("base"))
-    rank = F.row_number().over(Window.partitionBy(F.lower("base")).orderBy(col))
-    return named.select(col, F.when(rank == 1, F.col("base"))
-                        .otherwise(F.concat("base", F.lit("_"), rank.cast("string"))).alias("name"))
+    """(label, name) for distinct labels, unique ignoring case; of colliding labels the first in binary order keeps its name.
+
+    Names can only collide if they agree without their number suffixes, so each
+    such group is named by itself.
+    """
+    def named(group: pd.DataFrame) -> pd.DataFrame:
+        ordered = group.iloc[sorted(range(len(group)), key=lambda k: group[col].iloc[k].encode())]
+        return ordered[[col]].assign(name=free_names(ordered["base"].tolist()))
+
+    bases = labels.select(col).where(F.col(col).isNotNull()).distinct().withColumn("base", sanitized(F.col(col)))
+    root = F.regexp_replace(F.lower("base"), r"(_[0-9]+)+$", "")
+    return bases.groupBy(root.alias("root")).applyInPandas(named, f"`{col}` string, name string")
 
 
 class ColumnsRenamer(Transformer, DefaultParamsReadable, DefaultParamsWritable):

@@ -8,13 +8,13 @@ expressions, so a whole row is derived in one generated-code stage.
 
 from __future__ import annotations
 
-import json
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from vitrine.functions import jsontext
 from vitrine.functions.text import (
     distinct_size,
     first_stripped,
@@ -211,19 +211,13 @@ def promote_path(hits: DataFrame) -> DataFrame:
     )
 
 
-def _facet_member_list(text: str | None):
-    """Members of a JSON object text with repeated names: last value, first position."""
-    if text is None:
+def _facet_member_list(text: str | None) -> list[dict] | None:
+    """Members of a JSON object text; a repeated name keeps its last value at its first position."""
+    members = jsontext.parse(text)
+    if not isinstance(members, jsontext.Members):
         return None
-    try:
-        obj = json.loads(text)
-    except ValueError:
-        return None
-    if not isinstance(obj, dict):
-        return None
-    return [{"key": k, "value": None if v is None else
-             (v if isinstance(v, str) else json.dumps(v, separators=(",", ":")))}
-            for k, v in obj.items()]
+    decoded = lambda v: None if v is None else jsontext.readable(v) if isinstance(v, str) else jsontext.compact(v)
+    return [{"key": jsontext.readable(k), "value": decoded(v)} for k, v in dict(members).items()]
 
 
 @F.pandas_udf(ArrayType(StructType([StructField("key", StringType()),
@@ -235,26 +229,13 @@ def facet_members(texts: pd.Series) -> pd.Series:
 def facet_entries(hits: DataFrame) -> DataFrame:
     """One row per member of each hit's attribute-facet JSON object.
 
-    Values are the decoded text for strings, the JSON text for numbers and
-    booleans and NULL for null; ``pos`` is the member's 1-based order. A
-    repeated name keeps its last value at its first position. Spark's map
-    parser rejects repeated names, so the (rare) objects that have them are
-    routed to a small Python helper; every other row stays on the built-in
-    ``from_json`` path.
+    Values are the decoded text for strings, the JSON text as written for
+    numbers and booleans and NULL for null; ``pos`` is the member's 1-based
+    order. Text that is no JSON object gives no rows.
     """
-    facet = F.col("catalog_attribute_facet")
-    parsed = F.from_json(
-        facet, "map<string,string>",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"},
-    )
     rows = distinct_hits(hits, ["catalog_attribute_facet"])
-    keys = F.json_object_keys(facet)
-    repeated = F.coalesce(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(False))
-    plain = rows.where(~repeated).select(*HIT_KEY, F.map_entries(parsed).alias("entries"))
-    odd = rows.where(repeated).select(*HIT_KEY, facet_members(facet).alias("entries"))
     return (
-        plain.unionByName(odd)
-        .select(*HIT_KEY, F.posexplode("entries").alias("pos0", "entry"))
+        rows.select(*HIT_KEY, F.posexplode(facet_members("catalog_attribute_facet")).alias("pos0", "entry"))
         .select(
             *HIT_KEY,
             (F.col("pos0") + 1).cast("int").alias("pos"),

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from vitrine.functions import jsontext
 from vitrine.functions import jsonx as J
 from vitrine.functions.payload import payload_slice, repaired_payload
 from vitrine.functions.text import distinct_size, first_stripped, matching_size, non_empty, strip_ws
@@ -56,15 +58,8 @@ def parse_payloads(files: DataFrame, keep_text: bool = False) -> DataFrame:
     """
     text = files.select("file_name", "landed_at",
                         repaired_payload("raw", "legacy").alias("_text"))
-    first_try = text.select("file_name", "landed_at", "_text",
-                            J.strict_parse(F.col("_text")).alias("_doc1"))
-    # Spark's parser also rejects objects with repeated names, which are valid
-    # JSON. Only the rows it rejected reach the Python helper (the others pass
-    # a NULL); a text Python's strict parser accepts comes back re-serialised
-    # with the last value of each repeated name and is parsed again.
-    retry = canonical_json(F.when(F.col("_doc1").isNull(), F.col("_text")))
-    docs = first_try.select("file_name", "landed_at", "_text",
-                            F.coalesce(F.col("_doc1"), J.strict_parse(retry)).alias("_doc"))
+    first_try = text.withColumn("_doc1", J.strict_parse(F.col("_text")))
+    docs = first_try.select("file_name", "landed_at", "_text", J.parse_again(F.col("_text"), F.col("_doc1")).alias("_doc"))
     hits = F.try_variant_get(F.col("_doc"), "$[0].hits", "array<variant>")
     staged = docs.select(
         "file_name", "landed_at", "_text", "_doc", hits.alias("hits"),
@@ -107,29 +102,6 @@ def explode_hits(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _canonical(text: str | None) -> str | None:
-    """Strict JSON text re-serialised (repeated names keep their last value), else None."""
-    if text is None:
-        return None
-
-    def reject_constant(token):
-        raise ValueError(token)
-
-    try:
-        value = json.loads(text, parse_constant=reject_constant)
-    except (ValueError, RecursionError):
-        return None
-    try:
-        return json.dumps(value, ensure_ascii=True, separators=(",", ":"), allow_nan=False)
-    except ValueError:
-        return None
-
-
-@F.pandas_udf(StringType())
-def canonical_json(texts: pd.Series) -> pd.Series:
-    return texts.map(_canonical)
-
-
 _NOT_NUMBER = re.compile(r"(?<![\w\"])-?(?:NaN|Infinity)")
 
 
@@ -168,26 +140,13 @@ def payload_rejects(parsed: DataFrame) -> DataFrame:
 # Source field of every product column read from a raw hit. Category and
 # banner arrays may sit under a literal dotted key or a nested object.
 def _array_field(hit: Column, parent: str, child: str) -> Column:
-    dotted = J.as_string_array(J.field(hit, f"{parent}.{child}"))
-    nested = J.as_string_array(J.field(hit, parent, child))
-    return F.coalesce(dotted, nested)
-
-
-_EXPRESSIONS: dict = {}
+    # A JSON null reads as an absent value, so it leaves the choice to the nested path.
+    present = lambda v: F.when(J.json_type(v) != "VOID", v)
+    return J.as_string_array(F.coalesce(present(J.field(hit, f"{parent}.{child}")), J.field(hit, parent, child)))
 
 
 def _product_expressions() -> tuple[list[Column], list[Column]]:
-    """The two projections of ``hit_product_columns`` as unbound Column lists.
-
-    They depend on no DataFrame, so they are built once per Spark context
-    instead of once per call (building them takes hundreds of JVM calls).
-    """
-    from pyspark import SparkContext
-
-    ctx = SparkContext._active_spark_context
-    cached = _EXPRESSIONS.get(id(ctx))
-    if cached is not None:
-        return cached
+    """The two projections of ``hit_product_columns`` as Column lists."""
     hit = F.col("hit")
     typed = dict(COPIED_FIELDS)
     typed["title"] = "string"
@@ -219,8 +178,6 @@ def _product_expressions() -> tuple[list[Column], list[Column]]:
     out["n_topsales"] = matching_size(F.col("a_banner"), "topSales")
     out["has_brand_image"] = non_empty(out.pop("brand_image_path"))
     second = [out[n].cast(t).alias(n) for n, t in PRODUCT_COLUMNS]
-    _EXPRESSIONS.clear()
-    _EXPRESSIONS[id(ctx)] = (first, second)
     return first, second
 
 
@@ -330,31 +287,28 @@ def raw_hit_paths(exploded: DataFrame) -> DataFrame:
     return exploded.select("file_name", F.col("hit_pos").cast("int").alias("hit_pos"), *cols)
 
 
-def flatten_records(exploded: DataFrame, max_depth: int = 12) -> DataFrame:
+def _first_hits(payload: object) -> list:
+    """The hits of a parsed payload's first result set."""
+    first = payload[0] if isinstance(payload, list) and payload and not isinstance(payload, jsontext.Members) else None
+    hits = dict(first).get("hits") if isinstance(first, jsontext.Members) else None
+    return hits if isinstance(hits, list) and not isinstance(hits, jsontext.Members) else []
+
+
+def flatten_records(files: DataFrame) -> DataFrame:
     """One row per leaf path of each hit: dotted column name and JSON value text.
 
-    Objects are walked level by level in one pipeline: at each level an
-    object row becomes one row per member (``explode_outer``) and any other
-    row is carried unchanged, so there is no union and nothing is recomputed.
-    Arrays and scalars are leaves; empty objects give no row. A literal
-    dotted key and a nested path that give the same name collapse to one row.
+    Objects are walked to any depth; lists and scalars are leaves with their
+    text as written, numbers included. Empty objects give no row. If a literal
+    dotted name and a nested path agree, the later one in the text counts.
+    Spark's JSON functions rewrite numbers and lose member order, so the
+    payload texts are walked in Arrow batches.
     """
-    level = exploded.select(
-        "file_name", F.col("hit_pos").cast("int").alias("hit_pos"),
-        F.lit(None).cast("string").alias("column"), F.col("hit").alias("value"),
-    )
-    for _ in range(max_depth):
-        members = F.try_variant_get(F.col("value"), "$", "map<string,variant>")
-        level = level.select(
-            "file_name", "hit_pos", "column", "value",
-            F.explode_outer(members).alias("key", "member"),
-        ).select(
-            "file_name", "hit_pos",
-            F.when(F.col("key").isNull(), F.col("column"))
-            .otherwise(F.concat_ws(".", "column", "key")).alias("column"),
-            F.when(F.col("key").isNull(), F.col("value")).otherwise(F.col("member")).alias("value"),
-        )
-    leaves = level.select("file_name", "hit_pos", "column", F.to_json("value").alias("value"))
-    return leaves.where(F.col("column").isNotNull() & (F.col("value") != "{}")).dropDuplicates(
-        ["file_name", "hit_pos", "column"]
-    )
+    def walked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for name, text in zip(frame["file_name"], frame["payload"]):
+                rows = [(name, pos, column, value) for pos, hit in enumerate(_first_hits(jsontext.parse(text)))
+                        if isinstance(hit, jsontext.Members) for column, value in jsontext.leaves(hit).items()]
+                yield pd.DataFrame(rows, columns=["file_name", "hit_pos", "column", "value"])
+
+    texts = files.select("file_name", repaired_payload("raw", "legacy").alias("payload"))
+    return texts.mapInPandas(walked, "file_name string, hit_pos int, column string, value string")

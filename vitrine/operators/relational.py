@@ -132,42 +132,25 @@ def dense_ordinal(values: DataFrame, col: str, name: str = "ordinal",
     )
 
 
-def rank_within(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
-    """1-based position of every row in ascending ``value`` order within ``group``.
+def exact_medians(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Exact median of non-NULL ``value`` per ``group`` (mean of the two middle values).
 
-    Rows are range-partitioned on (group, value), so a group larger than one
-    task's share is split over several tasks. Each task numbers its rows;
-    per (partition, group) counts -- at most partitions + groups rows --
-    give each slice its offset within the group. NULL values are dropped.
+    Each distinct value is counted first, which combines in the tasks that read
+    it, so a value that fills most of a group is one row like any other. Running
+    counts over the range-partitioned distinct values then find the middle:
+    every task sums its own rows, and per (partition, group) totals -- at most
+    partitions + groups rows -- give each slice what lies before it.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.select(group, value).where(F.col(value).isNotNull())
-    ordered = (
-        rows.repartitionByRange(n, group, value)
-        .sortWithinPartitions(group, value)
-        .select(group, value, F.monotonically_increasing_id().alias("_id"))
-        .select(group, value, F.shiftright("_id", 33).alias("_part"),
-                F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"))
-    )
-    slices = ordered.groupBy("_part", group).agg(
-        F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
+    counted = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    sliced = (counted.repartitionByRange(n, group, value)
+              .withColumn("_part", F.spark_partition_id()).sortWithinPartitions(group, value))
+    totals = sliced.groupBy(group, "_part").agg(F.sum("_n").alias("_slice"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("_part", group, "_first",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return ordered.join(offsets, ["_part", group]).select(
-        group, value, (F.col("_before") + F.col("_local") - F.col("_first") + 1).alias("rank")
-    )
-
-
-def exact_medians(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact median of non-NULL ``value`` per ``group`` (mean of the two middle values).
-
-    Built on ``rank_within`` so no task has to hold a whole group's values.
-    """
-    ranked = rank_within(df, group, value)
-    sizes = ranked.groupBy(group).agg(F.max("rank").alias("_n"))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    middle = ranked.join(sizes, group).where((F.col("rank") == lo) | (F.col("rank") == hi))
-    return middle.groupBy(group).agg(F.avg(value).alias("median"))
+    offsets = totals.select(group, "_part", F.coalesce(F.sum("_slice").over(before), F.lit(0)).alias("_before"),
+                            F.sum("_slice").over(Window.partitionBy(group)).alias("_all"))
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(group, "_part").orderBy(value))
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    holds = lambda rank: (F.col("_upto") >= rank) & (F.col("_upto") - F.col("_n") < rank)
+    return (sliced.join(offsets, [group, "_part"]).withColumn("_upto", upto).where(holds(low) | holds(high))
+            .groupBy(group).agg(((F.min(value) + F.max(value)) / 2).alias("median")))

@@ -206,11 +206,11 @@ def daily_capture_stats(hits: DataFrame) -> DataFrame:
     )
 
 
-def seller_approx_products(hits: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per seller: exact hit count and a HyperLogLog++ distinct-product estimate."""
+def seller_approx_products(hits: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Per seller: exact hit count and a HyperLogLog estimate of its distinct products, exact for small sellers."""
     return hits.groupBy(seller_of().alias("seller")).agg(
         F.count(F.lit(1)).alias("n_hits"),
-        F.approx_count_distinct("objectID", rsd).alias("approx_products"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("objectID", log_registers)), F.lit(0)).alias("approx_products"),
     )
 
 

@@ -126,28 +126,25 @@ def ingest_run(spark: SparkSession, raw: DataFrame, store_dir: str, cut: datetim
     base = store_dir.rstrip("/")
     manifest_path = f"{base}/manifest"
     manifest = store.read_or_empty(spark, manifest_path, MANIFEST_SCHEMA)
-    landed = P.first_landings(raw).where(F.col("landed_at") <= F.lit(cut))
-    pending = landed.join(manifest.select("file_name"), "file_name", "left_anti")
+    # Files already done and later landings go first, so a run shuffles only what it will parse;
+    # the earliest landing of a name is the same either way.
+    landed = raw.where(F.col("landed_at") <= F.lit(cut)).join(manifest.select("file_name"), "file_name", "left_anti")
+    pending = P.first_landings(landed)
     # Pending rows are staged once per run, so that batches read the staged
-    # files instead of recomputing the pending set. Names are numbered into
-    # batches only when the run holds more than one batch.
+    # files instead of recomputing the pending set.
     run_path = f"{base}/runs/{store.new_version_name()}"
     pending.select(*RAW_COLUMNS).write.mode("errorifexists").parquet(run_path)
     run = spark.read.schema(RAW_LISTINGS).parquet(run_path)
-    n_pending = run.count()
-    if n_pending == 0:
+    if run.isEmpty():
         return 0
-    if n_pending <= batch_size:
-        staged_run, batch_ids = run.withColumn("batch", F.lit(0).cast("bigint")), [0]
-    else:
-        numbered = run.join(dense_ordinal(run.select("file_name"), "file_name"), "file_name")
-        batches_path = f"{run_path}-batches"
-        (numbered.withColumn("batch", ((F.col("ordinal") - 1) / batch_size).cast("bigint"))
-         .select(*RAW_COLUMNS, "batch")
-         .write.partitionBy("batch").mode("errorifexists").parquet(batches_path))
-        staged_run = spark.read.schema(RAW_LISTINGS + ", batch bigint").parquet(batches_path)
-        batch_ids = sorted(int(n.split("=", 1)[1]) for n in store.list_children(spark, batches_path)
-                           if n.startswith("batch="))
+    numbered = run.join(dense_ordinal(run.select("file_name"), "file_name"), "file_name")
+    batches_path = f"{run_path}-batches"
+    (numbered.withColumn("batch", ((F.col("ordinal") - 1) / batch_size).cast("bigint"))
+     .select(*RAW_COLUMNS, "batch")
+     .write.partitionBy("batch").mode("errorifexists").parquet(batches_path))
+    staged_run = spark.read.schema(RAW_LISTINGS + ", batch bigint").parquet(batches_path)
+    batch_ids = sorted(int(n.split("=", 1)[1]) for n in store.list_children(spark, batches_path)
+                       if n.startswith("batch="))
     done = 0
     for b in batch_ids:
         if max_batches is not None and done >= max_batches:
@@ -315,7 +312,7 @@ def drop_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw hit flattened into dotted leaf paths with JSON values."""
-    return P.flatten_records(_exploded(spark, tables_dir))
+    return P.flatten_records(P.first_landings(raw_listings(spark, tables_dir)))
 
 
 def raw_hit_paths(spark: SparkSession, tables_dir: str) -> DataFrame:

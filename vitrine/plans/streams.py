@@ -1,40 +1,43 @@
 """Streaming jobs run over a tables folder, each to completion (available-now trigger).
 
-The source of each stream is the tables folder, filtered to the table's
-Parquet file name; newly landed files there are picked up by the next run, and the checkpoint under the job's
-store folder makes a restarted run resume without loss or duplicates.
+A table may be a folder of Parquet files, which is then the stream's source, or a
+single file, which is streamed from the tables folder by its name. Newly landed
+files are picked up by the next run, and the checkpoint under the job's store
+folder makes a restarted run resume without loss or duplicates.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.session import run_folder
+from vitrine.session import is_folder, run_folder
 from vitrine.streaming import jobs
 
 
+def _source(spark: SparkSession, tables_dir: str, table: str) -> dict[str, str]:
+    """Where a table's files arrive: its own folder, or the tables folder with the file's name."""
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    return {"source": path} if is_folder(spark, path) else {"source": tables_dir, "pattern": f"{table}.parquet"}
+
+
 def raw_listings_stream_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product catalog maintained continuously from arriving raw listing files."""
-    return jobs.catalog_stream(spark, tables_dir, run_folder(spark, "catalog-stream"),
-                                pattern="raw_listings.parquet")
+    return jobs.catalog_stream(spark, store_dir=run_folder(spark, "catalog-stream"), **_source(spark, tables_dir, "raw_listings"))
 
 
 def hits_stream_seller_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits and distinct products per seller and UTC day from the hit stream."""
-    return jobs.seller_counts_stream(spark, tables_dir, run_folder(spark, "seller-counts"),
-                                      pattern="listing_hits.parquet")
+    return jobs.seller_counts_stream(spark, store_dir=run_folder(spark, "seller-counts"), **_source(spark, tables_dir, "listing_hits"))
 
 
 def hits_stream_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's most recently captured hit, kept current from the hit stream."""
-    return jobs.current_state_stream(spark, tables_dir, run_folder(spark, "current-state"),
-                                      pattern="listing_hits.parquet")
+    return jobs.current_state_stream(spark, store_dir=run_folder(spark, "current-state"), **_source(spark, tables_dir, "listing_hits"))
 
 
 def pages_stream_fetch_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest fetch outcome of every URL from the stream of fetched pages."""
-    return jobs.fetch_state_stream(spark, tables_dir, run_folder(spark, "fetch-state"),
-                                    pattern="crawl_pages.parquet")
+    return jobs.fetch_state_stream(spark, store_dir=run_folder(spark, "fetch-state"), **_source(spark, tables_dir, "crawl_pages"))
 
 
 # Reference SQL (DuckDB) for the final state of each stream: the batch result

@@ -75,9 +75,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(conf).exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, through the Hadoop file system of the path."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A written Parquet table is present when its ``_SUCCESS`` marker is."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-__all__ = ["build_session", "checkpoint_root", "run_folder", "path_exists", "table_exists"]
+__all__ = ["build_session", "checkpoint_root", "run_folder", "path_exists", "is_folder", "table_exists"]

@@ -6,10 +6,8 @@ output rows to a keyed change log (``vitrine.streaming.changelog``), which
 readers resolve to one row per key and which is compacted now and then, so a
 micro-batch costs what it writes rather than the size of the result. State
 lives in Spark's state store (per-key aggregates and the keys already seen
-for de-duplication). Late rows are counted in their own
-event-time window however late they are, so state is not expired by a
-watermark unless ``lateness`` is given; with a lateness bound, state stays
-bounded and rows later than the bound are dropped.
+for de-duplication). Late rows are counted in their own event-time window
+however late they are, so no watermark expires state.
 """
 
 from __future__ import annotations
@@ -101,17 +99,8 @@ def catalog_stream(spark: SparkSession, source: str, store_dir: str,
 
 # -------------------------------------------------------------------- hits
 
-def _hits(spark: SparkSession, source: str, max_files: int | None, lateness: str | None,
-          pattern: str | None = None) -> DataFrame:
-    hits = _stream(spark, source, LISTING_HITS, max_files, pattern)
-    if lateness:
-        hits = hits.withWatermark("captured_at", lateness)
-    return hits
-
-
 def seller_counts_stream(spark: SparkSession, source: str, store_dir: str,
-                         max_files: int | None = None, lateness: str | None = None,
-                         pattern: str | None = None) -> DataFrame:
+                         max_files: int | None = None, pattern: str | None = None) -> DataFrame:
     """Hits and distinct products per (UTC day, seller) from the hit stream.
 
     Two stateful queries share the source: one de-duplicates hits by
@@ -121,16 +110,14 @@ def seller_counts_stream(spark: SparkSession, source: str, store_dir: str,
     base = store_dir.rstrip("/")
     keys = ["window_start", "seller"]
 
-    hits = _hits(spark, source, max_files, lateness, pattern)
-    dedup_keys = ["file_name", "hit_pos"] + (["captured_at"] if lateness else [])
-    counted = (hits.dropDuplicates(dedup_keys)
+    hits = _stream(spark, source, LISTING_HITS, max_files, pattern)
+    counted = (hits.dropDuplicates(["file_name", "hit_pos"])
                .groupBy(F.window("captured_at", DAY).start.alias("window_start"),
                         strip_ws("seller_name").alias("seller"))
                .agg(F.count(F.lit(1)).alias("n_hits")))
     products = (hits.where(F.col("objectID").isNotNull())
                 .select(F.window("captured_at", DAY).start.alias("window_start"),
-                        strip_ws("seller_name").alias("seller"), "objectID",
-                        *(["captured_at"] if lateness else []))
+                        strip_ws("seller_name").alias("seller"), "objectID")
                 .dropDuplicates(["window_start", "seller", "objectID"])
                 .groupBy("window_start", "seller").agg(F.count(F.lit(1)).alias("n_products")))
     logs = {name: ChangeLog(spark, f"{base}/{name}", keys) for name in ("hits", "products")}
@@ -164,7 +151,7 @@ def current_state_stream(spark: SparkSession, source: str, store_dir: str,
     row never replaces a newer one; n_captures counts distinct hits.
     """
     base = store_dir.rstrip("/")
-    hits = _hits(spark, source, max_files, None, pattern).where(F.col("objectID").isNotNull())
+    hits = _stream(spark, source, LISTING_HITS, max_files, pattern).where(F.col("objectID").isNotNull())
     order = F.struct("captured_at", "file_name", "hit_pos")
     row = F.struct("captured_at", "file_name", "hit_pos", "price", "seller_name")
     latest = (hits.dropDuplicates(["file_name", "hit_pos"]).groupBy("objectID")
