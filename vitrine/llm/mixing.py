@@ -130,4 +130,4 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = staged(read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words")), "mix-sizes")
     mixed = mix_sources(docs, cyclic_schedules(docs), size=F.col("words"))
     return (mixed.select("doc_id", "size", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("position"))
-            .orderBy("position"))
+            .orderBy("position", "doc_id"))
