@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -312,3 +314,43 @@ def flatten_records(files: DataFrame) -> DataFrame:
 
     texts = files.select("file_name", repaired_payload("raw", "legacy").alias("payload"))
     return texts.mapInPandas(walked, "file_name string, hit_pos int, column string, value string")
+
+
+def _json_type(value: str) -> str | None:
+    """The JSON type that the text of a leaf shows; None for null."""
+    return {"[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": None}.get(value[0], "number")
+
+
+def field_types(files: DataFrame, cut: datetime) -> DataFrame:
+    """Hits per landing period, leaf field and JSON type; a null field counts the period's hits.
+
+    ``files`` holds one landing per name; ``late`` marks those landed at or
+    after ``cut``. Each batch of payloads is counted before the shuffle.
+    """
+    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            counts: Counter = Counter()
+            for late, text in zip(frame["late"], frame["payload"]):
+                hits = _first_hits(jsontext.parse(text))
+                counts[late, None, None] += len(hits)
+                for hit in hits:
+                    if isinstance(hit, jsontext.Members):
+                        counts.update((late, field, _json_type(value)) for field, value in jsontext.leaves(hit).items())
+            yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["late", "field", "type", "n"])
+
+    texts = files.select((F.col("landed_at") >= F.lit(cut)).alias("late"), repaired_payload("raw", "legacy").alias("payload"))
+    parts = texts.mapInPandas(counted, "late boolean, field string, type string, n bigint")
+    return parts.where("field IS NULL OR type IS NOT NULL").groupBy("late", "field", "type").agg(F.sum("n").alias("n"))
+
+
+def field_drift(counts: DataFrame) -> DataFrame:
+    """Fields that are new, gone or of other types after the cut, from the result of :func:`field_types`."""
+    totals = {r.late: r.n for r in counts.where("field IS NULL").collect()}
+    periods = {"a": ~F.col("late"), "b": F.col("late")}
+    fields = counts.where("field IS NOT NULL").groupBy("field").agg(
+        *[F.coalesce(F.sum(F.when(within, F.col("n"))), F.lit(0)).alias(f"n_{p}") for p, within in periods.items()],
+        *[F.array_sort(F.collect_set(F.when(within, F.col("type")))).alias(f"types_{p}") for p, within in periods.items()])
+    status = (F.when(F.col("n_a") == 0, "new").when(F.col("n_b") == 0, "gone")
+              .when(F.col("types_a") != F.col("types_b"), "retyped").otherwise("same"))
+    share = lambda p, late: (F.col(f"n_{p}") / F.lit(totals.get(late) or 1)).alias(f"share_{p}")
+    return fields.select("field", status.alias("status"), "n_a", "n_b", share("a", False), share("b", True), "types_a", "types_b")

@@ -230,3 +230,52 @@ def brand_variants(hits: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_list("brand_name")).alias("variants"),
                  F.sum("n").alias("n_hits"))
             .where(F.col("n_variants") >= 2))
+
+
+def _seller_prices(hits: DataFrame) -> DataFrame:
+    """Distinct hits with a product, a seller and a finite price above 0."""
+    price = F.col("price")
+    usable = price.isNotNull() & ~F.isnan(price) & (price > 0) & (price < float("inf"))
+    rows = hits.where(F.col("objectID").isNotNull() & F.col("seller_name").isNotNull() & usable)
+    return distinct_hits(rows, ["objectID", "seller_name", "price", "captured_at"]).withColumn("seller", seller_of())
+
+
+def seller_price_competition(hits: DataFrame) -> DataFrame:
+    """How each seller's current prices compare with other sellers' prices of the same products.
+
+    Hits are first reduced to one offer per seller and product, so a product's
+    window holds at most one row per seller.
+    """
+    offers = _seller_prices(hits).groupBy("objectID", "seller").agg(
+        F.max_by("price", F.struct("captured_at", "file_name", "hit_pos")).alias("price"))
+    by_price = Window.partitionBy("objectID").orderBy("price", "seller")
+    # The cheapest offer competes with the next one, all others with the cheapest.
+    other = F.when(F.row_number().over(by_price) == 1, F.lead("price").over(by_price)).otherwise(
+        F.first("price").over(by_price))
+    compared = offers.select("seller", "price", other.alias("other"))
+    contested = F.count("other")
+    cheapest = F.count_if(F.col("price") <= F.col("other"))
+    return compared.groupBy("seller").agg(
+        F.count(F.lit(1)).alias("n_offers"),
+        contested.alias("n_contested"),
+        cheapest.alias("n_cheapest"),
+        F.try_divide(cheapest, contested).alias("cheapest_share"),
+        F.avg(F.col("price") / F.col("other")).alias("mean_price_ratio"),
+    )
+
+
+def seller_price_index(hits: DataFrame) -> DataFrame:
+    """Daily chained price index per seller over the products it lists on consecutive days."""
+    daily = _seller_prices(hits).groupBy("seller", "objectID", utc_day("captured_at").alias("day")).agg(
+        F.avg("price").alias("price"))
+    by_day = Window.partitionBy("seller", "objectID").orderBy("day")
+    follows = F.lag("day").over(by_day) == F.date_sub("day", 1)
+    change = F.when(follows, F.log("price") - F.log(F.lag("price").over(by_day)))
+    links = daily.select("seller", "day", change.alias("change")).groupBy("seller", "day").agg(
+        F.count(F.lit(1)).alias("n_products"),
+        F.count("change").alias("n_matched"),
+        F.avg("change").alias("log_link"),
+    )
+    so_far = F.sum(F.coalesce("log_link", F.lit(0.0))).over(Window.partitionBy("seller").orderBy("day"))
+    return links.select("seller", "day", "n_products", "n_matched", F.exp("log_link").alias("link"),
+                        (100 * F.exp(so_far)).alias("price_index"))

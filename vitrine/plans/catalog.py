@@ -227,30 +227,25 @@ def incremental_ingest(spark: SparkSession, raw: DataFrame, store_dir: str,
 
 def refresh_upsert(spark: SparkSession, raw: DataFrame, store_dir: str,
                    cut: datetime = DEFAULT_REFRESH_CUT) -> DataFrame:
-    """Publish the catalog of files first landed before ``cut``, then merge all files.
+    """Merge files first landed at or after ``cut`` into the catalog of the earlier files.
 
-    The merge re-derives the first hit of each product over all files;
-    products whose chosen hit did not change keep their published row. The
-    merged catalog is published as a new version. Returns, per objectID of
+    The earlier catalog is built only if the store has none. Only the late
+    files are parsed for the merge; a product takes the hit first by file and
+    position, so one without an earlier hit among them keeps its row. The merged
+    catalog is published as a new version. Returns, per objectID of
     the merged catalog, its action ('new', 'replaced' or 'kept') and chosen hit.
     """
     base = store_dir.rstrip("/")
     firsts = P.first_landings(raw)
-    early = firsts.where(F.col("landed_at") < F.lit(cut))
-    published = build_catalog(spark, early, f"{base}/published", refresh=True)
-    staged = stage_parsed(spark, raw, f"{base}/staged/{store.new_version_name()}")
-    final = first_per_product(product_hits(staged))
-    old = published.select("objectID", F.col("source_file").alias("old_file"),
-                           F.col("hit_pos").alias("old_pos"), F.lit(True).alias("was_published"))
-    joined = final.join(old, final["objectID"].eqNullSafe(old["objectID"]), "left").drop(old["objectID"])
-    same_hit = (F.col("old_file").eqNullSafe(F.col("source_file"))
-                & F.col("old_pos").eqNullSafe(F.col("hit_pos")))
-    action = (F.when(F.col("was_published").isNull(), "new")
-              .when(same_hit, "kept").otherwise("replaced"))
-    merged = joined.select(*PRODUCT_COLUMN_NAMES, *LINEAGE, action.alias("action"))
-    path = store.publish(merged, f"{base}/published/products")
-    result = spark.read.parquet(path)
-    return result.select("objectID", "action", "source_file", "hit_pos")
+    published = build_catalog(spark, firsts.where(F.col("landed_at") < F.lit(cut)), f"{base}/published")
+    late = stage_parsed(spark, firsts.where(F.col("landed_at") >= F.lit(cut)), f"{base}/late/{store.new_version_name()}")
+    rows = published.select(*PRODUCT_COLUMN_NAMES, *LINEAGE, F.lit(False).alias("late")).unionByName(
+        product_hits(late).withColumn("late", F.lit(True)))
+    merged = first_by(rows, ["objectID"], [F.col("source_file"), F.col("hit_pos"), F.col("late")],
+                      extra={"is_new": F.bool_and("late")})
+    action = F.when(F.col("is_new"), "new").when(F.col("late"), "replaced").otherwise("kept")
+    path = store.publish(merged.select(*PRODUCT_COLUMN_NAMES, *LINEAGE, action.alias("action")), f"{base}/published/products")
+    return spark.read.parquet(path).select("objectID", "action", "source_file", "hit_pos")
 
 
 # ------------------------------------------------------------ registered jobs
@@ -315,6 +310,14 @@ def flatten_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.flatten_records(P.first_landings(raw_listings(spark, tables_dir)))
 
 
+def payload_field_drift(spark: SparkSession, tables_dir: str, cut: datetime = DEFAULT_REFRESH_CUT) -> DataFrame:
+    """Payload fields that appeared, vanished or changed type after ``cut``."""
+    counts = P.field_types(P.first_landings(raw_listings(spark, tables_dir)), cut)
+    path = f"{run_folder(spark, 'field-drift')}/counts"
+    counts.write.parquet(path)
+    return P.field_drift(spark.read.schema(counts.schema).parquet(path))
+
+
 def raw_hit_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known nested price and delivery paths of every raw hit."""
     return P.raw_hit_paths(_exploded(spark, tables_dir))
@@ -327,10 +330,14 @@ def project_catalog(spark: SparkSession, tables_dir: str, strict: bool = False)
                        *PRODUCT_COLUMN_NAMES)
 
 
-def catalog_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole load job: the deduplicated 35-column product catalog."""
-    store_dir = run_folder(spark, "catalog")
-    return products_of(build_catalog(spark, raw_listings(spark, tables_dir), store_dir))
+def catalog_build(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                  refresh: bool = False) -> DataFrame:
+    """Whole load job: the deduplicated 35-column product catalog.
+
+    With a ``store_dir`` that holds a published catalog, that one is returned unless ``refresh`` is set.
+    """
+    store_dir = store_dir or run_folder(spark, "catalog")
+    return products_of(build_catalog(spark, raw_listings(spark, tables_dir), store_dir, refresh))
 
 
 def seller_listing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,15 +347,15 @@ def seller_listing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_products"), F.avg("price").alias("avg_price"))
 
 
-def catalog_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_incremental_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The catalog built in resumable manifest-keyed batches at daily cut times."""
-    store_dir = run_folder(spark, "ingest")
+    store_dir = store_dir or run_folder(spark, "ingest")
     return products_of(incremental_ingest(spark, raw_listings(spark, tables_dir), store_dir))
 
 
-def catalog_refresh_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_refresh_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Late listing files merged into a published catalog, with each product's action."""
-    store_dir = run_folder(spark, "upsert")
+    store_dir = store_dir or run_folder(spark, "upsert")
     return refresh_upsert(spark, raw_listings(spark, tables_dir), store_dir)
 
 

@@ -141,6 +141,16 @@ def brand_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.brand_variants(listing_hits(spark, tables_dir))
 
 
+def seller_price_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each seller is cheapest, and its prices relative to the best other offer."""
+    return R.seller_price_competition(listing_hits(spark, tables_dir))
+
+
+def seller_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each seller's price level by day, chained over products listed on consecutive days."""
+    return R.seller_price_index(listing_hits(spark, tables_dir))
+
+
 def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured hits and training rows stacked on column names."""
     hits = listing_hits(spark, tables_dir)
@@ -420,3 +430,38 @@ SELECT label, sum(n) AS n_hits,
        arg_min(value, (-n, value)) FILTER (WHERE value IS NOT NULL) AS top_value
 FROM per_value GROUP BY label
 """
+
+_SELLER_PRICES = (f"{_DISTINCT_HITS}, prices AS (SELECT *, {_strip_sql('seller_name')} AS seller FROM distinct_hits "
+                  "WHERE objectID IS NOT NULL AND seller_name IS NOT NULL AND price > 0 AND price < 'inf'::DOUBLE "
+                  f"AND NOT {_nan_sql('price')})")
+
+SELLER_COMPETITION_SQL = f"""
+WITH {_SELLER_PRICES},
+offers AS (SELECT objectID, seller, price FROM prices QUALIFY row_number() OVER (
+             PARTITION BY objectID, seller ORDER BY captured_at DESC, file_name DESC, hit_pos DESC) = 1),
+compared AS (SELECT a.seller, a.objectID, a.price, min(b.price) AS other
+             FROM offers a LEFT JOIN offers b ON a.objectID = b.objectID AND a.seller <> b.seller
+             GROUP BY ALL)
+SELECT seller, count(*) AS n_offers, count(other) AS n_contested,
+       count(*) FILTER (price <= other) AS n_cheapest,
+       CASE WHEN count(other) > 0 THEN count(*) FILTER (price <= other) / count(other) END AS cheapest_share,
+       avg(price / other) AS mean_price_ratio
+FROM compared GROUP BY seller
+"""
+
+SELLER_PRICE_INDEX_SQL = f"""
+WITH RECURSIVE {_SELLER_PRICES},
+daily AS (SELECT seller, objectID, CAST(timezone('UTC', captured_at) AS DATE) AS day, avg(price) AS price
+          FROM prices GROUP BY ALL),
+links AS (SELECT a.seller, a.day, count(*) AS n_products, count(b.price) AS n_matched,
+                 exp(avg(ln(a.price / b.price))) AS link
+          FROM daily a LEFT JOIN daily b
+            ON a.seller = b.seller AND a.objectID = b.objectID AND b.day = a.day - 1
+          GROUP BY a.seller, a.day),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY seller ORDER BY day) AS n FROM links),
+chain AS (SELECT seller, n, 100.0::DOUBLE AS price_index FROM numbered WHERE n = 1
+          UNION ALL
+          SELECT c.seller, x.n, c.price_index * coalesce(x.link, 1)
+          FROM chain c JOIN numbered x ON x.seller = c.seller AND x.n = c.n + 1)
+SELECT seller, day, n_products, n_matched, link, price_index FROM numbered JOIN chain USING (seller, n)
+"""
