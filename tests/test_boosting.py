@@ -38,3 +38,41 @@ def test_predict_without_a_model_fails(spark, tiny_dir):
         reg.predict(training.training_rows(spark, tiny_dir))
     with pytest.raises(ValueError):
         BoostedRegressor(["seller_name"], ["price"], params={"num_leaves": 31})
+
+
+def test_saved_regressor_scores_wide_and_unseen_categories(spark, tmp_path):
+    # 300 sellers made up for the test: the label depends on the seller alone, not on its name's order.
+    level = F.pmod(F.xxhash64("seller_name"), F.lit(7)).cast("double")
+    rows = spark.range(6000).select(F.col("id").alias("row_id"), F.concat(F.lit("s"), F.col("id") % 300).alias("seller_name"),
+                                    F.when(F.col("id") % 9 > 0, F.col("id") % 4).alias("size")).withColumn("label", level)
+    reg = BoostedRegressor(["seller_name"], ["size"], first_budget=8, max_rounds=8).fit(rows)
+    assert reg.cv.cv_mse < 0.2 * rows.agg(F.var_pop("label")).first()[0]
+    reg.save(str(tmp_path / "model"))
+    loaded = BoostedRegressor.load(spark, str(tmp_path / "model"))
+    new = spark.createDataFrame([(1, "s1", 2.0), (2, "s1", 2.0), (3, "nobody", float("nan")), (4, None, None)],
+                                "row_id long, seller_name string, size double")
+    scores = lambda model: {r["row_id"]: r["prediction"] for r in model.predict(new, keep=["row_id"]).collect()}
+    assert scores(loaded) == scores(reg)
+    assert scores(loaded)[1] == scores(loaded)[2]
+    assert all(0 <= score <= 6 for score in scores(loaded).values())
+
+
+def test_later_rows_do_not_influence_the_model(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "_regressor", lambda: BoostedRegressor(
+        training.CATEGORICAL_FEATURES, training.NUMERIC_FEATURES, first_budget=6, max_rounds=6))
+    rows, captures = training.training_rows(spark, small_dir), training.training_captures(spark, small_dir)
+    report = training.out_of_time_report(rows, captures, training.OUT_OF_TIME_CUT, str(tmp_path / "a")).collect()
+    times = captures.groupBy("row_id").agg(F.max("captured_at").alias("at"))
+    later = rows.join(times.where(F.col("at") >= F.lit(training.OUT_OF_TIME_CUT)), "row_id")
+    assert sum(r["n_rows"] for r in report) == later.count()
+    shifted = later.select(*[F.col(c) if c != "label" else (F.col(c) + 100).alias(c) for c in rows.columns])
+    moved = rows.join(later.select("row_id"), "row_id", "left_anti").unionByName(shifted)
+    again = training.out_of_time_report(moved, captures.union(captures), training.OUT_OF_TIME_CUT, str(tmp_path / "b")).collect()
+    assert {r["day"]: round(r["bias"] - 100, 6) for r in report} == {r["day"]: round(r["bias"], 6) for r in again}
+
+
+def test_demand_ranks_have_no_gaps_and_break_ties_by_id(spark):
+    scored = spark.createDataFrame([("b", "x", 1.0), ("a", "x", 1.0), ("c", "x", 2.0), ("d", None, 0.5), ("e", None, -1.0)],
+                                   "objectID string, categories_l0 string, prediction double")
+    rows = {(r["categories_l0"], r["rank"]): (r["objectID"], r["prediction"]) for r in training.demand_ranks(scored).collect()}
+    assert rows == {("x", 1): ("c", 2.0), ("x", 2): ("a", 1.0), ("x", 3): ("b", 1.0), (None, 1): ("d", 0.5), (None, 2): ("e", -1.0)}

@@ -12,28 +12,30 @@ validation with patience-based early stopping, then refits on all rows:
   budget ends before that, the budget doubles (up to ``max_rounds``) and the
   folds are retrained. Folds train concurrently as separate Spark jobs.
 
-Categorical features are indexed by frequency with NULL as its own level.
-Narrow ones (at most ``max_nominal`` levels) are passed to the trees as
-nominal features. MLlib splits a nominal feature on any subset of levels
-ordered by mean label, which overfits badly on wide, sparse features, so a
-wide categorical is passed as its frequency rank, an ordered feature that
-groups frequent and rare levels. Missing numbers (NULL or NaN) get a value
-below every real one plus a missing flag, since MLlib trees reject NaN.
+Categorical features are names without order, however many there are. Each
+level (NULL is one) is described by the mean label of its rows, drawn towards
+the overall mean while it has few, and by its share of rows. A row never sees
+its own fold's labels, so the description does not give its label away. Levels
+stay in a table that is joined to the rows; unseen ones get the overall mean.
+Missing numbers (NULL or NaN) get a value below every real one plus a missing
+flag, since MLlib trees reject NaN.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from vitrine.session import run_folder
+
 MISSING_VALUE = -1.0e12
 FEATURES = "features"
 
@@ -47,6 +49,8 @@ PARAM_NAMES = {
     "feature_fraction": "featureSubsetStrategy",
     "seed": "seed",
 }
+# What a saved regressor needs besides its trees and levels.
+SETTINGS = ["categorical", "numeric", "label", "params", "folds", "max_rounds", "patience", "id_col", "smoothing", "overall"]
 DEFAULT_PARAMS = {"learning_rate": 0.1, "max_depth": 5, "max_bin": 64, "seed": 7}
 
 
@@ -81,7 +85,7 @@ class BoostedRegressor:
     def __init__(self, categorical: list[str], numeric: list[str], label: str = "label",
                  params: dict | None = None, folds: int = 5, max_rounds: int = 5000,
                  patience: int = 50, first_budget: int = 64, id_col: str = "row_id",
-                 parallel_folds: bool = True, max_nominal: int = 16):
+                 parallel_folds: bool = True, smoothing: float = 10.0):
         unknown = set(params or {}) - set(PARAM_NAMES)
         if unknown:
             raise ValueError(f"unknown boosting parameters: {sorted(unknown)}")
@@ -89,84 +93,93 @@ class BoostedRegressor:
         self.params = {**DEFAULT_PARAMS, **(params or {})}
         self.folds, self.max_rounds, self.patience = folds, max_rounds, patience
         self.first_budget, self.id_col, self.parallel_folds = first_budget, id_col, parallel_folds
-        self.max_nominal = max_nominal
-        self.model: PipelineModel | None = None
+        self.smoothing = smoothing
+        self.model: GBTRegressionModel | None = None
+        self.levels: DataFrame | None = None
+        self.overall: list[tuple[int, float]] = []
         self.cv: CVResult | None = None
 
     # ---------------------------------------------------------- features
-    def _prepared(self, df: DataFrame) -> DataFrame:
-        cols = [F.col(c) for c in df.columns]
-        extra = []
+    def _fold(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.id_col), F.lit(self.params["seed"])), F.lit(self.folds)).cast("int")
+
+    def _level(self, feature: str) -> Column:
+        return F.coalesce(F.col(feature).cast("string"), F.lit("\u0000null"))
+
+    def _learn_levels(self, df: DataFrame) -> None:
+        """Rows and label sum of every categorical level, and of all rows, by fold."""
+        label = F.col(self.label).cast("double")
+        rows = df.select(self._fold().alias("fold"), label.alias("label"), F.explode(F.array(
+            F.struct(F.lit("").alias("feature"), F.lit("").alias("level")),
+            *[F.struct(F.lit(c).alias("feature"), self._level(c).alias("level")) for c in self.categorical])).alias("of"))
+        in_fold = [F.col("fold") == k for k in range(self.folds)]
+        levels = rows.groupBy("of.feature", "of.level").agg(
+            F.array(*[F.count_if(here) for here in in_fold]).alias("rows"),
+            F.array(*[F.coalesce(F.sum(F.when(here, F.col("label"))), F.lit(0.0)) for here in in_fold]).alias("labels"))
+        # A written table has a known size, so a small one is sent to the rows instead of shuffling them.
+        path = run_folder(df.sparkSession, "levels")
+        levels.write.parquet(path)
+        self.levels = df.sparkSession.read.schema(levels.schema).parquet(path)
+        total = self.levels.where("feature = ''").first()
+        self.overall = list(zip(total.rows, total.labels)) if total else []
+
+    def _described(self, df: DataFrame) -> DataFrame:
+        """Rows with the level statistics of their categorical features."""
+        for c in self.categorical:
+            found = self.levels.where(F.col("feature") == c).select(
+                F.col("level").alias(f"_level_{c}"), F.col("rows").alias(f"_rows_{c}"), F.col("labels").alias(f"_labels_{c}"))
+            df = df.join(found, self._level(c) == F.col(f"_level_{c}"), "left").drop(f"_level_{c}")
+        return df
+
+    def _features(self, own: Column, left_out: int | None = None) -> Column:
+        """Feature vector that uses no label of the row's own fold, nor of the fold ``left_out``."""
+        folds = [k for k in range(self.folds) if k != left_out]
+        seen = lambda values: sum((F.when(own != k, values(k)).otherwise(0.0) for k in folds), F.lit(0.0))
+        n_all, label_all = seen(lambda k: F.lit(float(self.overall[k][0]))), seen(lambda k: F.lit(self.overall[k][1]))
+        mean = F.coalesce(F.try_divide(label_all, n_all), F.lit(0.0))
+        values = []
+        for c in self.categorical:
+            n = F.coalesce(seen(lambda k: F.col(f"_rows_{c}")[k]), F.lit(0.0))
+            labels = F.coalesce(seen(lambda k: F.col(f"_labels_{c}")[k]), F.lit(0.0))
+            values += [(labels + self.smoothing * mean) / (n + self.smoothing), F.coalesce(F.try_divide(n, n_all), F.lit(0.0))]
         for c in self.numeric:
             x = F.col(c).cast("double")
             missing = x.isNull() | F.isnan(x)
-            extra += [F.when(missing, F.lit(MISSING_VALUE)).otherwise(x).alias(f"_num_{c}"),
-                      missing.cast("double").alias(f"_nan_{c}")]
-        for c in self.categorical:
-            extra.append(F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")).alias(f"_cat_{c}"))
-        return df.select(*cols, *extra)
-
-    def _levels(self, df: DataFrame) -> dict[str, int]:
-        if not self.categorical:
-            return {}
-        row = df.agg(*[F.count_distinct(f"_cat_{c}").alias(c) for c in self.categorical]).first()
-        return {c: int(row[c]) for c in self.categorical}
-
-    def _feature_stages(self, levels: dict[str, int]):
-        indexers = [StringIndexer(inputCol=f"_cat_{c}", outputCol=f"_idx_{c}", handleInvalid="keep")
-                    for c in self.categorical]
-        nominal = [c for c in self.categorical if levels[c] <= self.max_nominal]
-        wide = [c for c in self.categorical if levels[c] > self.max_nominal]
-        # A cast drops the nominal attribute, so wide indices become ordered ranks.
-        ranks = SQLTransformer(statement="SELECT *" + "".join(
-            f", CAST(_idx_{c} AS DOUBLE) AS _rank_{c}" for c in wide) + " FROM __THIS__")
-        inputs = ([f"_idx_{c}" for c in nominal] + [f"_rank_{c}" for c in wide]
-                  + [f"_num_{c}" for c in self.numeric] + [f"_nan_{c}" for c in self.numeric])
-        assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES)
-        return indexers + [ranks, assembler]
-
-    def _max_bins(self, levels: dict[str, int]) -> int:
-        widest = max([n + 1 for c, n in levels.items() if n <= self.max_nominal], default=0)
-        return max(int(self.params["max_bin"]), widest)
-
-    def _gbt(self, rounds: int, max_bins: int) -> GBTRegressor:
-        kwargs = {PARAM_NAMES[k]: v for k, v in self.params.items() if k != "max_bin"}
-        return GBTRegressor(featuresCol=FEATURES, labelCol=self.label, maxIter=rounds,
-                            maxBins=max_bins, lossType="squared", **kwargs)
+            values += [F.when(missing, MISSING_VALUE).otherwise(x), missing.cast("double")]
+        return array_to_vector(F.array(*values)).alias(FEATURES)
+
+    def _gbt(self, rounds: int) -> GBTRegressor:
+        kwargs = {PARAM_NAMES[k]: v for k, v in self.params.items()}
+        return GBTRegressor(featuresCol=FEATURES, labelCol=self.label, maxIter=rounds, lossType="squared", **kwargs)
 
     # ------------------------------------------------------------ folds
     def fold_assignment(self, df: DataFrame) -> DataFrame:
         """(id, fold): a hash fold per row id; disjoint and covering."""
-        return df.select(self.id_col, F.pmod(F.xxhash64(F.col(self.id_col), F.lit(self.params["seed"])),
-                                             F.lit(self.folds)).cast("int").alias("fold"))
+        return df.select(self.id_col, self._fold().alias("fold"))
 
-    def _fold_curves(self, data: DataFrame, rounds: int, max_bins: int) -> list[list[float]]:
+    def _fold_curves(self, data: DataFrame, rounds: int) -> list[list[float]]:
         def run(k: int) -> list[float]:
-            train = data.where(F.col("_fold") != k)
-            valid = data.where(F.col("_fold") == k)
-            model = self._gbt(rounds, max_bins).fit(train)
-            return list(model.evaluateEachIteration(valid, "squared"))
+            rows = data.select(self._features(F.col("_fold"), left_out=k), self.label, "_fold")
+            model = self._gbt(rounds).fit(rows.where(F.col("_fold") != k))
+            return list(model.evaluateEachIteration(rows.where(F.col("_fold") == k), "squared"))
 
         if self.parallel_folds:
             with ThreadPoolExecutor(max_workers=self.folds) as pool:
                 return list(pool.map(run, range(self.folds)))
         return [run(k) for k in range(self.folds)]
 
+    def _training_rows(self, df: DataFrame) -> DataFrame:
+        rows = df.select(*self.categorical, *self.numeric, F.col(self.label).cast("double").alias(self.label), self._fold().alias("_fold"))
+        return self._described(rows)
+
     def cross_validate(self, df: DataFrame) -> CVResult:
         self._spark = df.sparkSession
-        prepared = self._prepared(df)
-        levels = self._levels(prepared)
-        features = Pipeline(stages=self._feature_stages(levels)).fit(prepared)
-        max_bins = self._max_bins(levels)
-        fold = F.pmod(F.xxhash64(F.col(self.id_col), F.lit(self.params["seed"])),
-                      F.lit(self.folds)).cast("int")
-        data = (features.transform(prepared).select(FEATURES, F.col(self.label).cast("double")
-                                                    .alias(self.label), fold.alias("_fold"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+        self._learn_levels(df)
+        data = self._training_rows(df).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             budget = min(self.first_budget, self.max_rounds)
             while True:
-                curves = self._fold_curves(data, budget, max_bins)
+                curves = self._fold_curves(data, budget)
                 n = min(len(c) for c in curves)
                 mean = [sum(c[i] for c in curves) / len(curves) for i in range(n)]
                 best, stopped = stopping_round(mean, self.patience)
@@ -181,26 +194,37 @@ class BoostedRegressor:
 
     # -------------------------------------------------------- fit/predict
     def fit(self, df: DataFrame) -> "BoostedRegressor":
-        self._spark = df.sparkSession
         self.cv = self.cross_validate(df)
-        prepared = self._prepared(df)
-        levels = self._levels(prepared)
-        stages = self._feature_stages(levels) + [self._gbt(self.cv.best_round, self._max_bins(levels))]
-        self.model = Pipeline(stages=stages).fit(prepared)
+        rows = self._training_rows(df).select(self._features(F.col("_fold")), self.label)
+        self.model = self._gbt(self.cv.best_round).fit(rows)
         return self
 
     def predict(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         if self.model is None:
             raise ValueError("model is not fitted")
-        out = self.model.transform(self._prepared(df))
-        return out.select(*(keep or []), F.col("prediction"))
+        rows = self._described(df).select(*(keep or []), self._features(F.lit(-1)))
+        return self.model.transform(rows).select(*(keep or []), F.col("prediction"))
 
     def save(self, path: str) -> None:
-        """Save the refitted pipeline and its CV metadata (best round, CV MSE)."""
+        """Save the refitted trees, the level table, the settings and the CV metadata."""
         if self.model is None or self.cv is None:
             raise ValueError("model is not fitted")
         self.model.write().save(f"{path}/model")
+        self.levels.write.mode("errorifexists").parquet(f"{path}/levels")
         self.cv_frame().write.mode("errorifexists").json(f"{path}/cv")
+        settings = {name: getattr(self, name) for name in SETTINGS}
+        self._spark.createDataFrame([(json.dumps(settings),)], "settings string").write.mode("errorifexists").text(f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BoostedRegressor":
+        """A saved regressor, ready to predict."""
+        settings = json.loads(spark.read.text(f"{path}/settings").first()[0])
+        overall = settings.pop("overall")
+        loaded = cls(**settings)
+        loaded.overall = [tuple(fold) for fold in overall]
+        loaded.model = GBTRegressionModel.load(f"{path}/model")
+        loaded.levels = spark.read.parquet(f"{path}/levels")
+        return loaded
 
     def cv_frame(self) -> DataFrame:
         """One row of CV metadata: best round, CV MSE, folds and patience."""

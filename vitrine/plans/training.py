@@ -6,10 +6,13 @@ remaining fifth is held out for scoring.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import utc_day
 from vitrine.operators.boosting import BoostedRegressor
 from vitrine.operators.encoders import (
     CategoryAverager,
@@ -18,14 +21,18 @@ from vitrine.operators.encoders import (
     sanitize_labels,
 )
 from vitrine.operators.hits import facet_entries
+from vitrine.operators.relational import dense_ordinal
+from vitrine.operators.reports import catalog_from_hits
 from vitrine.session import run_folder
-from vitrine.sources.tables import listing_hits, training_rows
+from vitrine.sources.tables import listing_hits, training_captures, training_rows
 
 CATEGORICAL_FEATURES = ["seller_name", "brand_name", "categories_l0", "categories_l1", "unit_type"]
 NUMERIC_FEATURES = ["price", "discount", "rating", "rating_count", "n_thumbnails", "n_attributes",
                     "n_topsales", "has_free_delivery", "on_sale"]
 BOOST_PARAMS = {"learning_rate": 0.2, "max_depth": 4, "max_bin": 64, "min_data_in_leaf": 20, "seed": 7}
 
+OUT_OF_TIME_CUT = datetime(2026, 3, 23, tzinfo=timezone.utc)
+
 
 def is_holdout():
     """Held-out rows: ``row_id`` a multiple of 5."""
@@ -114,6 +121,59 @@ def boost_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.predict(held, keep=["row_id", "label"]).select("row_id", "prediction", "label")
 
 
+def saved_regressor(rows: DataFrame, path: str) -> BoostedRegressor:
+    """Train on ``rows``, save to ``path`` and return the regressor loaded from there."""
+    _regressor().fit(rows).save(path)
+    return BoostedRegressor.load(rows.sparkSession, path)
+
+
+def out_of_time_report(rows: DataFrame, captures: DataFrame, cut: datetime, model_path: str) -> DataFrame:
+    """Errors per UTC day on rows last captured at or after ``cut``, of a model trained on the earlier ones."""
+    times = captures.groupBy("row_id").agg(F.max("captured_at").alias("captured_at"))
+    timed = rows.join(times, "row_id")
+    model = saved_regressor(timed.where(F.col("captured_at") < F.lit(cut)), model_path)
+    later = timed.where(F.col("captured_at") >= F.lit(cut)).withColumn("day", utc_day("captured_at"))
+    error = F.col("prediction") - F.col("label")
+    return model.predict(later, keep=["day", "label"]).groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("label").alias("label_mean"),
+        F.avg(error * error).alias("mse"), F.avg(error).alias("bias"))
+
+
+def boost_out_of_time_report(spark: SparkSession, tables_dir: str, cut: datetime = OUT_OF_TIME_CUT) -> DataFrame:
+    """Whether the demand regressor holds up on captures later than those it was trained on."""
+    return out_of_time_report(training_rows(spark, tables_dir), training_captures(spark, tables_dir), cut,
+                              f"{run_folder(spark, 'out-of-time')}/model")
+
+
+def demand_ranks(scored: DataFrame) -> DataFrame:
+    """Place of each product within its top-level category, highest prediction first, then by objectID.
+
+    All products are ranked at once over range partitions, so a category that
+    holds most of them is spread over many tasks.
+    """
+    place = F.struct("categories_l0", (-F.col("prediction")).alias("low"), "objectID")
+    ordered = dense_ordinal(scored.select(place.alias("place")), "place")
+    firsts = ordered.groupBy(F.col("place.categories_l0").alias("category")).agg(F.min("ordinal").alias("first"))
+    return ordered.join(firsts, F.col("place.categories_l0").eqNullSafe(F.col("category"))).select(
+        "place.objectID", "place.categories_l0", (-F.col("place.low")).alias("prediction"),
+        (F.col("ordinal") - F.col("first") + 1).alias("rank"))
+
+
+def catalog_demand_scores(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predicted demand of every catalog product and its rank within its top-level category.
+
+    ``model_path`` names a saved regressor; without it one is trained on all training rows and saved.
+    """
+    base = run_folder(spark, "demand")
+    model = BoostedRegressor.load(spark, model_path) if model_path else saved_regressor(
+        training_rows(spark, tables_dir), f"{base}/model")
+    catalog = catalog_from_hits(listing_hits(spark, tables_dir), ["objectID", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES])
+    products = catalog.withColumn("rating_count", F.coalesce("rating_count", F.lit(0)))
+    scored = model.predict(products, keep=["objectID", "categories_l0"])
+    scored.write.parquet(f"{base}/scores")
+    return demand_ranks(spark.read.schema(scored.schema).parquet(f"{base}/scores"))
+
+
 # Reference SQL (DuckDB) for the encoders, used as tests of the jobs above.
 SELLER_COUNT_ENCODING_SQL = """
 WITH fit AS (SELECT seller_name, count(*) AS n FROM training_rows

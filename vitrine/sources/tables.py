@@ -42,6 +42,7 @@ TRAINING_ROWS_COLUMNS = [
     ("label", "double"),
 ]
 TRAINING_ROWS = ", ".join(f"{name} {dtype}" for name, dtype in TRAINING_ROWS_COLUMNS)
+TRAINING_CAPTURES = "row_id bigint, file_name string, captured_at timestamp"
 
 SCHEMAS = {
     "crawl_pages": CRAWL_PAGES,
@@ -49,6 +50,7 @@ SCHEMAS = {
     "raw_listings": RAW_LISTINGS,
     "listing_hits": LISTING_HITS,
     "training_rows": TRAINING_ROWS,
+    "training_captures": TRAINING_CAPTURES,
 }
 
 
@@ -79,3 +81,7 @@ def listing_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "training_rows")
+
+
+def training_captures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "training_captures")
