@@ -93,6 +93,12 @@ def test_near_duplicates_equal_brute_force(docs):
     assert sorted(r.doc_id for r in stay.collect()) == sorted(set(least.values()))
 
 
+def test_rows_without_id_or_repeated_stay_once(spark):
+    rows = [(None, "only this text has no id at all"), (None, "only this text has no id at all"), (7, None), (7, None), (None, ""), (9, "one more text of its own")]
+    stay = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, stay.collect()), key=str) == sorted([rows[0], rows[2], rows[5]], key=str)
+
+
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "PIECE", 16)
     rng = np.random.default_rng(3)

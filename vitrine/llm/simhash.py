@@ -150,14 +150,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, bits: int = 3
 def one_per_group(docs: DataFrame, shingle_words: int = 3, bits: int = 3,
                   text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that stay when each near-duplicate group keeps one: the least id, then the least text hash."""
-    key = [F.col(id_col).alias("kept_id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("kept_text")]
-    prints = staged(docs.select(*key, fingerprints(F.col(text_col), shingle_words).alias("fingerprint")), "fingerprints")
-    first = F.min(F.struct(F.col("kept_id").isNull().alias("none"), "kept_id", "kept_text")).alias("first")
-    kept = (prints.groupBy("fingerprint").agg(first).join(_grouped(prints, bits), "fingerprint")
-            .groupBy("root").agg(F.min("first").alias("first")).select("first.kept_id", "first.kept_text"))
-    rows = docs.select(F.struct("*").alias("row"), *[c.alias(f"own_{n}") for c, n in zip(key, ("id", "text"))])
-    same = F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_text") == F.col("kept_text"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["own_id", "own_text"]).select("row.*")
+    # One key for the join and for repeated rows, so that whole texts are shuffled at most once.
+    # Null ids are equal within a struct.
+    key = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
+    prints = staged(docs.select(key.alias("key"), fingerprints(F.col(text_col), shingle_words).alias("fingerprint")), "fingerprints")
+    kept = (prints.groupBy("fingerprint").agg(F.min("key").alias("key")).join(_grouped(prints, bits), "fingerprint")
+            .groupBy("root").agg(F.min("key").alias("key")).select("key"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
