@@ -56,6 +56,13 @@ def test_quote_and_escape_repair(spark):
     assert r["k"] == "\\x86 \\X82 _"
 
 
+def test_every_kind_of_escape_text(spark):
+    text = (r"\x82 \x83 \x85 \x87 \x88 \x8a|\x8b\x8c|\x92\U001000b6|\x9c \x9d|\x9e|a\xa0b|\U0001fa91\U0010fc00\U0010fc14"
+            r"|\x80\x81\x84\x89\x8d|\x86\x9a\x9b")
+    got = spark.createDataFrame([(text,)], "t string").select(escape_repair("t")).first()[0]
+    assert got == r"é â à ç à è|__|''|oe oe|u|a b|___||\x86\x9a\x9b"
+
+
 def test_legacy_file_gives_one_hit(spark):
     raw = ("['window.s={\"rawResults\":[{\"hits\":[{\"objectID\":\"1\",\"title\":\" L\\'\\x82tau 12\\\\\" \","
            "\"price\":9.5}]},{\"hits\":[{\"objectID\":\"9\"}]}],\"state\":{\"page\":0}}']")

@@ -20,8 +20,18 @@ def window_version(df):
     return sorted((r["k"], r["t"], r["valid_to"], r["v"], r["prev"]) for r in kept.collect())
 
 
+@pytest.fixture(params=[7, 10_000])
+def batch_rows(spark, request):
+    """Rows that a task receives at a time."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield request.param
+    spark.conf.set(name, before)
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 17])
-def test_matches_window_with_a_hot_key(spark, partitions):
+def test_matches_window_with_a_hot_key(spark, partitions, batch_rows):
     rng = random.Random(partitions)
     base = datetime(2026, 3, 2)
     rows = []

@@ -7,6 +7,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
+from vitrine.operators.profile import heavy_hitters
 from vitrine.plans import listing, profiling
 
 
@@ -63,6 +64,20 @@ def test_heavy_hitters_guarantee(spark, tables):
                 assert abs(got[(c, value)] - true_n) <= 0.01 * n
 
 
+def test_heavy_hitters_hold_over_many_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 150)
+    try:
+        rows = spark.range(0, 6000, 1, 3).selectExpr(
+            "CASE WHEN id % 10 = 3 THEN 'tenth' WHEN id % 20 = 4 THEN 'twentieth' WHEN id % 50 = 5 THEN 'fiftieth' ELSE concat('v', id) END AS value")
+        got = {r["value"]: r["approx_n"] for r in heavy_hitters(rows).collect()}
+    finally:
+        spark.conf.set(name, before)
+    assert set(got) == {"tenth", "twentieth"}
+    assert 540 <= got["tenth"] <= 600 and 240 <= got["twentieth"] <= 300
+
+
 def test_seller_estimates_within_five_percent(spark, tables):
     tables_dir, pdf = tables
     seller = pdf["seller_name"].map(lambda s: None if s is None else s.strip())

@@ -38,11 +38,17 @@ def _walk(key: str, value: str):
         import pyspark
 
         part = pyspark.TaskContext.get().partitionId()
+        columns = ["_part", "_kind", key, "_us", value, "prev", "head", "next_us", "tail",
+                   "last_key", "last_value", "head_next_us"]
+
+        def kept_rows(rows: pd.DataFrame, tail: bool = False) -> pd.DataFrame:
+            return rows.assign(_part=part, _kind=ROW, tail=tail, last_key=None, last_value=np.nan,
+                               head_next_us=np.nan)[columns]
+
         last_key = last_val = None
         first = None
         head_next = None
         pending = None
-        out = []
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -75,25 +81,17 @@ def _walk(key: str, value: str):
             nxt_key = rows[key].shift(-1)
             rows["next_us"] = np.where(nxt_key == rows[key], rows["_us"].shift(-1), np.nan)
             pending = rows.iloc[-1:].copy()
-            out.append(rows.iloc[:-1])
+            yield kept_rows(rows.iloc[:-1])
             last_key, last_val = keys[-1], vals[-1]
         if first is None:
             return
-        pending["tail"] = True
-        body = pd.concat(out + [pending], ignore_index=True)
-        body["tail"] = body.get("tail", False)
-        body["tail"] = body["tail"].fillna(False).astype(bool)
-        body["_kind"] = ROW
-        summary = pd.DataFrame({
-            "_kind": [SUMMARY], key: [first[0]], "_us": [first[2]], value: [first[1]],
+        yield kept_rows(pending, tail=True)
+        yield pd.DataFrame({
+            "_part": [part], "_kind": [SUMMARY], key: [first[0]], "_us": [first[2]], value: [first[1]],
             "prev": [np.nan], "head": [False], "next_us": [np.nan], "tail": [False],
             "last_key": [last_key], "last_value": [last_val],
             "head_next_us": [np.nan if head_next is None else float(head_next)],
-        })
-        result = pd.concat([body, summary], ignore_index=True)
-        result["_part"] = part
-        yield result[["_part", "_kind", key, "_us", value, "prev", "head", "next_us", "tail",
-                      "last_key", "last_value", "head_next_us"]]
+        })[columns]
 
     return run
 
