@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 from corpora import SCHEMA, odd_texts, random_texts, rows_of
@@ -69,14 +70,24 @@ def test_leaks_against_all_placements(spark):
     docs = spark.createDataFrame(rows_of(texts + odd_texts()), SCHEMA)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     leaks = docs.select("doc_id", F.explode(decontamination.benchmark_leaks(F.col("text"), benchmark)).alias("leak")).select("doc_id", "leak.*").collect()
-    found = {(r.doc_id, r.item_id) for r in leaks}
-    expected = {(d, i) for d, t in enumerate(texts) for i, item in items[:6] if plain_overlaps(t, item)}
-    exact = {(d, i) for d, i in expected if items[i][1] in texts[d].lower().replace(",", "")}
-    assert exact <= found <= expected and len(found) >= 0.95 * len([e for e in expected if len(items[e[1]][1].split()) > 9])
+    found = {(r.doc_id, r.item_id): r.n_same for r in leaks}
+    expected = {(d, i): n for d, t in enumerate(texts) for i, item in items[:6] if (n := plain_overlaps(t, item))}
+    assert found == expected and all(5 * r.n_same >= 4 * r.n_words for r in leaks)
     clean = decontamination.without_leaks(docs, benchmark)
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {r.doc_id for r in docs.collect()} - {d for d, _ in found}
 
 
+def test_leaks_with_replaced_words_at_any_place():
+    for size in (1, 4, 5, 7, 9, 10, 12, 13, 14, 15, 16, 20, 25):
+        item = [f"b{k}" for k in range(size)]
+        texts = [" ".join("changed" if k in places else w for k, w in enumerate(item))
+                 for n in range(min(size // 5, 3) + 1) for places in combinations(range(size), n)]
+        padded = [f"some words before {t} and after" for t in texts]
+        index = decontamination.PassageIndex([(1, " ".join(item))])
+        for text, leaks in zip(texts + padded, index.search(texts + padded)):
+            assert [r["n_same"] for r in leaks] == [size - text.count("changed")]
+
+
 def test_benchmark_without_items(spark):
     docs = spark.createDataFrame(rows_of(odd_texts()), SCHEMA)
     assert decontamination.without_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == len(odd_texts())

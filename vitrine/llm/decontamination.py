@@ -9,6 +9,7 @@ each hit the two word sequences are compared place by place.
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.common import read_table
 
-#: Places that count (1) and places that may differ (0).
-MASKS = ("11011011", "111010011", "1100101011")
-#: An overlap counts from so many words on, or from the whole item if that is shorter, and from this share of equal words.
-LEAST_WORDS, SIMILARITY = 13, 0.8
+#: Places that count (1) and places that may differ (0). However the differences lie in an overlap of 13 or more words, one of these masks fits between them.
+MASKS = ("11111001", "1101000111", "110001010011", "101011000011")
+#: An overlap counts from so many words on, or from the whole item if that is shorter, and if it has so many equal words for each that differs (80%).
+LEAST_WORDS, EQUAL_PER_DIFFERENCE = 13, 4
 #: Benchmark characters that a task holds at a time; a larger benchmark is searched for in several parts.
 PART_CHARS = 2_000_000
 
@@ -40,6 +41,12 @@ def _seeds(codes: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.nda
     return starts, hashes
 
 
+def _short_masks(size: int) -> list[tuple[int, ...]]:
+    """Places of an item of ``size`` words, two parts of it at a time; there are two parts more than words that may differ."""
+    parts = np.array_split(np.arange(size), min(size, size // (EQUAL_PER_DIFFERENCE + 1) + 2))
+    return [tuple(np.concatenate(pair).tolist()) for pair in combinations(parts, min(2, len(parts)))]
+
+
 class PassageIndex:
     """Spaced seeds of some benchmark items."""
 
@@ -52,16 +59,18 @@ class PassageIndex:
         self.code = dict(zip(vocabulary, codes.tolist()))
         self.items = [np.array([self.code[w] for w in words], np.uint64) for words in texts]
         spaced = [tuple(k for k, c in enumerate(m) if c == "1") for m in MASKS]
-        # An item too short for every mask is looked up as a whole.
-        short = {tuple(range(len(t))) for t in self.items if len(t) <= min(m[-1] for m in spaced)}
         self.gap = max(map(len, MASKS))
+        found: dict[tuple[int, ...], list[tuple[int, int, int]]] = {}
+        for n, t in enumerate(self.items):
+            for mask in spaced if len(t) >= LEAST_WORDS else _short_masks(len(t)):
+                first = mask[0]
+                mask = tuple(k - first for k in mask)
+                places = t if len(t) >= LEAST_WORDS else t[first:first + mask[-1] + 1]
+                found.setdefault(mask, []).extend((h, n, first + s) for s, h in zip(*(x.tolist() for x in _seeds(places, mask))))
         self.seeds = []
-        for mask in [*spaced, *sorted(short)]:
-            found = [(h, n, s) for n, t in enumerate(self.items) if mask not in short or len(t) == len(mask)
-                     for s, h in zip(*(x.tolist() for x in _seeds(t, mask)))]
-            if found:
-                table = np.array(sorted(found), np.uint64)
-                self.seeds.append((mask, table[:, 0], table[:, 1:].astype(np.int64)))
+        for mask, seeds in found.items():
+            table = np.array(sorted(seeds), np.uint64)
+            self.seeds.append((mask, table[:, 0], table[:, 1:].astype(np.int64)))
 
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text, the items it overlaps with, each with its largest overlap."""
@@ -80,20 +89,27 @@ class PassageIndex:
         for item, shift, text in sorted(hits):
             words = self.items[item]
             low, high = max(0, starts[text] - shift), min(len(words), starts[text] + len(parts[text]) - shift)
-            first, size, same = _best_overlap(words[low:high] == codes[shift + low:shift + high])
-            if size >= min(LEAST_WORDS, len(words)) and same > leaks[text].get(item, {"n_same": 0})["n_same"]:
-                leaks[text][item] = {"item_id": self.ids[item], "first_word": int(shift + low + first - starts[text]), "n_words": size, "n_same": same}
+            equal = np.zeros(len(words), bool)
+            equal[low:high] = words[low:high] == codes[shift + low:shift + high]
+            first, size, same = _best_overlap(equal, min(LEAST_WORDS, len(words)))
+            if same > leaks[text].get(item, {"n_same": 0})["n_same"]:
+                leaks[text][item] = {"item_id": self.ids[item], "first_word": max(0, int(shift + first - starts[text])), "n_words": size, "n_same": same}
         return [list(found.values()) for found in leaks]
 
 
-def _best_overlap(same: np.ndarray) -> tuple[int, int, int]:
-    """Start, length and equal places of the stretch that gains most when a difference costs four equal places."""
-    worth = SIMILARITY / (1 - SIMILARITY)
-    total = np.concatenate([[0.0], np.cumsum(np.where(same, 1.0, -worth))])
-    gain = total - np.minimum.accumulate(total)
-    end = int(gain.argmax())
-    start = int(np.flatnonzero(total[:end + 1] == total[:end + 1].min())[-1]) if end else 0
-    return start, end - start, int(same[start:end].sum())
+def _best_overlap(same: np.ndarray, least: int) -> tuple[int, int, int]:
+    """Start, length and equal places of the stretch with most equal places among those that are long and equal enough; zeros if there is none."""
+    total = np.concatenate([[0], np.cumsum(np.where(same, 1, -EQUAL_PER_DIFFERENCE))])
+    equal = np.concatenate([[0], np.cumsum(same)])
+    # For each end, the earliest start from which the equal places make up for the others.
+    starts = np.searchsorted(-np.minimum.accumulate(total), -total)
+    counts = np.where(np.arange(len(total)) - starts >= least, equal - equal[starts], 0)
+    end = int(counts.argmax())
+    if not counts[end]:
+        return 0, 0, 0
+    start = int(starts[end])
+    start = min(start + int(same[start:end].argmax()), end - least)
+    return start, end - start, int(counts[end])
 
 
 def benchmark_leaks(text: Column, benchmark: DataFrame) -> Column:
@@ -101,7 +117,7 @@ def benchmark_leaks(text: Column, benchmark: DataFrame) -> Column:
 
     Words are runs of letters and digits, compared in lower case. An item counts if
     some stretch of at least 13 of its words, or all of a shorter item, stands in the text with at
-    least 80% of the words equal in place. Items without words match nothing;
+    least 80% of the words equal in place; words cut off by an end of the text count as different. Items without words match nothing;
     repeated items are reported each. Null and empty texts are clean.
     """
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
