@@ -42,6 +42,8 @@ GROUP_PAGES, GROUP_CHARS = 64, 8 << 20
 BROADCAST_HOSTS = 100_000
 #: A text is template if it is the same on this share of at least so many aligned pages.
 SAME, LEAST_PAGES = 0.9, 5
+#: Pages are near copies if they share more than this part of their text.
+NEAR_COPY = 0.75
 #: Elements nested deeper than this are taken as children of the last allowed one.
 DEPTH = 60
 
@@ -183,27 +185,49 @@ def _drop_menus(node: Node) -> None:
         _drop_menus(child)
 
 
+def _independent(blocks: list[list[Node]]) -> list[int]:
+    """Pages that are no near copies of earlier ones: leaving aside what stands on nearly all pages, little of their text is shared."""
+    texts = [{t.text for t in page} for page in blocks]
+    pages_with = Counter(text for page in texts for text in page)
+    own = [{text for text in page if pages_with[text] < SAME * len(blocks)} for page in texts]
+    sizes = [sum(map(len, page)) for page in own]
+    kept: list[int] = []
+    for k, page in enumerate(own):
+        if not any(sum(map(len, page & own[j])) > NEAR_COPY * max(sizes[k], sizes[j]) for j in kept):
+            kept.append(k)
+    return kept
+
+
+def _template(trees: list[Node], blocks: list[list[Node]]) -> set[int]:
+    """Ids of the text blocks that belong to the template of these pages; near copies of a page are no evidence of their own."""
+    pages = _independent(blocks)
+    if len(pages) < LEAST_PAGES:
+        return set()
+    smallest = trees[min(pages, key=lambda k: len(blocks[k]))]
+    aligned = [align(smallest, tree)[1] for tree in trees]
+    seen, same = Counter(), Counter()
+    for k in pages:
+        seen.update(id(slot) for slot, _ in aligned[k])
+        same.update(id(slot) for slot, text in aligned[k] if slot.text == text.text)
+    constant = {slot for slot, n in seen.items() if n >= LEAST_PAGES and same[slot] >= SAME * n}
+    return {id(text) for pairs in aligned for slot, text in pairs if id(slot) in constant and slot.text == text.text}
+
+
 def main_texts(pages: list[str | None]) -> list[str]:
-    """Main text of each page, given pages of one host."""
-    trees = [page_tree(html) for html in pages]
-    for tree in trees:
+    """Main text of each page, given pages of one host. Pages of equal content count once and get the same text."""
+    trees = {html: page_tree(html) for html in dict.fromkeys(pages)}
+    contents = {}
+    for html, tree in trees.items():
         _drop_menus(tree)
-    blocks = [text_blocks(tree) for tree in trees]
-    template: list[set[int]] = [set() for _ in trees]
-    if len(trees) >= LEAST_PAGES:
-        smallest = trees[min(range(len(trees)), key=lambda k: (len(blocks[k]) or len(pages[k] or "") + 1, k))]
-        aligned = [align(smallest, tree)[1] for tree in trees]
-        seen, same = Counter(), Counter()
-        for pairs in aligned:
-            seen.update(id(slot) for slot, _ in pairs)
-            same.update(id(slot) for slot, text in pairs if slot.text == text.text)
-        constant = {slot for slot, n in seen.items() if n >= LEAST_PAGES and same[slot] >= SAME * n}
-        template = [{id(text) for slot, text in pairs if id(slot) in constant and slot.text == text.text} for pairs in aligned]
-    found = []
-    for texts, fixed in zip(blocks, template):
+        contents[html] = tuple((t.text, t.article) for t in text_blocks(tree))
+    distinct = {content: trees[html] for html, content in contents.items() if content}
+    blocks = [text_blocks(tree) for tree in distinct.values()]
+    template = _template(list(distinct.values()), blocks)
+    found = {(): ""}
+    for content, texts in zip(distinct, blocks):
         inside = [t for t in texts if t.article] or texts
-        found.append("\n".join(t.text for t in inside if id(t) not in fixed and t.text))
-    return found
+        found[content] = "\n".join(t.text for t in inside if id(t) not in template and t.text)
+    return [found[contents[html]] for html in pages]
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "url", id_col: str = "page_id") -> DataFrame:
