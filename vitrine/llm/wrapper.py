@@ -4,13 +4,14 @@ Pages of one host are compared in small groups: simple tree matching aligns each
 page with the group's smallest page. A node whose text is the same on nearly every
 aligned page belongs to the host's template; slots whose text varies hold content.
 What the markup itself declares as menu, header, footer, sidebar, notice, advert,
-form, script or comment section is left out before.
+form, script or comment section is left out before, unless it holds the article.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -31,6 +32,13 @@ cookie cookies consent gdpr notice popup modal overlay alert
 comment comments disqus discussion replies respond reply
 share sharing social related recommended newsletter subscribe signup login search hidden
 """.split())
+#: Words that may stand beside a mark in one name, as in "site-header"; any other, as in "has-sidebar", makes it the name of something else.
+BESIDE_MARKS = frozenset("""
+site main global top bottom left right upper lower primary secondary area box bar body section block panel container wrap wrapper inner
+slot unit list item items link links button buttons icon icons form text message thread count post entry article
+""".split())
+#: Marks of parts that hold texts about or beside the article, however long, and even articles of their own.
+REPLIES = frozenset("comment comments disqus discussion replies respond reply related recommended".split())
 #: Elements that hold an article as a whole.
 ARTICLES = frozenset(("article", "main"))
 #: Elements that stand within a line of text.
@@ -48,11 +56,19 @@ NEAR_COPY = 0.75
 DEPTH = 60
 
 
+@lru_cache(100_000)
+def marks_of(name: str) -> frozenset[str]:
+    """The marks in one class, id or role."""
+    parts = frozenset(re.findall(r"[a-z]+", name.lower()))
+    of_article = not parts.isdisjoint(("post", "entry", "article")) and not parts.isdisjoint(("header", "footer"))
+    return frozenset() if of_article or parts - MARKS - BESIDE_MARKS else parts & MARKS
+
+
 class Node:
-    __slots__ = ("tag", "children", "words", "skipped", "article", "links")
+    __slots__ = ("tag", "children", "words", "skipped", "marked", "article", "links")
 
     def __init__(self, tag: str, skipped: bool = False, article: bool = False) -> None:
-        self.tag, self.skipped, self.article = tag, skipped, article
+        self.tag, self.skipped, self.marked, self.article = tag, skipped, False, article
         self.children: list[Node] = []
         self.words: list[str] = []
         self.links = 0
@@ -91,12 +107,16 @@ class _TreeBuilder(HTMLParser):
             self.in_link = True
         parent = self.open[-1][1]
         values = dict(attrs)
-        marks = set(re.findall(r"[a-z]+", " ".join((values.get(k) or "") for k in ("class", "id", "role")).lower()))
-        marked = not marks.isdisjoint(MARKS) or "hidden" in values or values.get("aria-hidden") == "true"
-        skipped = tag in SKIPPED or marked and tag not in ("html", "body", *ARTICLES) or tag in ARTICLES and not marks.isdisjoint({"comment", "comments", "reply"})
+        marks = {m for k in ("class", "id", "role") for name in (values.get(k) or "").split() for m in marks_of(name)}
+        if parent.article:
+            marks.discard("header")
+        skipped = tag in SKIPPED or "hidden" in values or values.get("aria-hidden") == "true" or not marks.isdisjoint(REPLIES)
+        marked = bool(marks) and tag not in ARTICLES
+        if tag in ("html", "body"):
+            skipped = marked = False
         if tag == "header" and not parent.article:
             skipped = True
-        if tag in INLINE and not skipped:
+        if tag in INLINE and not skipped and not marked:
             if tag in ("br", "img"):
                 self.handle_data(" ")
             return
@@ -104,10 +124,11 @@ class _TreeBuilder(HTMLParser):
             self.line = None
             return
         node = Node(tag, parent.skipped or skipped, parent.article or tag in ARTICLES or values.get("role") == "main")
+        node.marked = marked
         if len(self.open) < DEPTH:
             parent.children.append(node)
         else:
-            node = parent if not skipped else node
+            node = parent if not skipped and not marked else node
         self.open.append((tag, node))
         self.line = None
         if tag in RAW_TEXT_ELEMENTS:
@@ -135,9 +156,32 @@ def page_tree(html: str | None) -> Node:
     builder = _TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    _skip_marked(builder.root)
     return builder.root
 
 
+def _skip_marked(root: Node) -> None:
+    """Skip marked parts, except one that holds most of the page's text, or its article if none stands elsewhere."""
+    def size(blocks: list[Node]) -> int:
+        return sum(len(t.text) for t in blocks)
+
+    def parts(node: Node) -> list[Node]:
+        return [node] if node.marked else [p for child in node.children if not child.skipped for p in parts(child)]
+
+    marked = parts(root)
+    if not marked:
+        return
+    texts = text_blocks(root)
+    within = {id(t) for part in marked for t in text_blocks(part)}
+    declared, half = any(t.article and id(t) not in within for t in texts), size(texts) / 2
+    while marked:
+        part = marked.pop()
+        held = text_blocks(part)
+        part.skipped = size(held) <= half and (declared or not any(t.article for t in held))
+        if not part.skipped:
+            marked += [p for child in part.children if not child.skipped for p in parts(child)]
+
+
 def text_blocks(node: Node) -> list[Node]:
     """The text leaves below a node in page order, without those in skipped parts."""
     if node.tag == "#text":
