@@ -1,7 +1,7 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host are compared in small groups: simple tree matching aligns each
-page with the group's smallest page. A node whose text is the same on nearly every
+page with one of median size, and with others for texts that this one lacks. A node whose text is the same on nearly every
 aligned page belongs to the host's template; slots whose text varies hold content.
 What the markup itself declares as menu, header, footer, sidebar, notice, advert,
 form, script or comment section is left out before, unless it holds the article.
@@ -243,18 +243,28 @@ def _independent(blocks: list[list[Node]]) -> list[int]:
 
 
 def _template(trees: list[Node], blocks: list[list[Node]]) -> set[int]:
-    """Ids of the text blocks that belong to the template of these pages; near copies of a page are no evidence of their own."""
+    """Ids of the text blocks that belong to the template of these pages; near copies of a page are no evidence of their own.
+
+    Only texts that stand on several pages can be template. All pages are aligned with a page of
+    median size that has such texts, then with another one for those that the first lacks, and so on.
+    """
     pages = _independent(blocks)
-    if len(pages) < LEAST_PAGES:
-        return set()
-    smallest = trees[min(pages, key=lambda k: len(blocks[k]))]
-    aligned = [align(smallest, tree)[1] for tree in trees]
-    seen, same = Counter(), Counter()
-    for k in pages:
-        seen.update(id(slot) for slot, _ in aligned[k])
-        same.update(id(slot) for slot, text in aligned[k] if slot.text == text.text)
-    constant = {slot for slot, n in seen.items() if n >= LEAST_PAGES and same[slot] >= SAME * n}
-    return {id(text) for pairs in aligned for slot, text in pairs if id(slot) in constant and slot.text == text.text}
+    texts = {k: {t.text for t in blocks[k]} for k in pages}
+    pages_with = Counter(text for page in texts.values() for text in page)
+    left = {text for text, n in pages_with.items() if n >= LEAST_PAGES}
+    template: set[int] = set()
+    while left:
+        able = sorted((k for k in pages if texts[k] & left), key=lambda k: len(blocks[k]))
+        reference = able[len(able) // 2]
+        left -= texts[reference]
+        aligned = [align(trees[reference], tree)[1] for tree in trees]
+        seen, same = Counter(), Counter()
+        for k in pages:
+            seen.update(id(slot) for slot, _ in aligned[k])
+            same.update(id(slot) for slot, text in aligned[k] if slot.text == text.text)
+        constant = {slot for slot, n in seen.items() if n >= LEAST_PAGES and same[slot] >= SAME * n}
+        template |= {id(text) for pairs in aligned for slot, text in pairs if id(slot) in constant and slot.text == text.text}
+    return template
 
 
 def main_texts(pages: list[str | None]) -> list[str]:
