@@ -3,8 +3,8 @@
 The automaton holds the words of all known licence phrases and notices. Reading a
 text word by word gives its matching statistics: at each place, the longest stretch
 ending there that also stands in a licence. Long matches that follow one another in
-the same notice are chained into spans, and a notice counts as present when enough
-of its words are covered.
+the same paragraph of a notice are chained into spans, and a notice counts as present
+when enough words of one of its paragraphs are covered.
 """
 
 from __future__ import annotations
@@ -22,17 +22,33 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Opening words of the standard notices.
+#: Words of the standard notices, one paragraph a line.
 NOTICES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software",
-    "apache": "you may not use this file except in compliance with the license you may obtain a copy of the license at unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
-    "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
-    "mpl": "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file you can obtain one at",
+    "mit": """
+permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions
+the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
+the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software
+""",
+    "apache": """
+licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0
+unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied see the license for the specific language governing permissions and limitations under the license
+""",
+    "gpl": """
+this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version
+this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose see the gnu general public license for more details
+you should have received a copy of the gnu general public license along with this program if not see https www gnu org licenses
+""",
+    "bsd": """
+redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution
+neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission
+this software is provided by the copyright holders and contributors as is and any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall the copyright holder or contributors be liable for any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use data or profits or business interruption however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage
+""",
+    "mpl": "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file you can obtain one at https mozilla org mpl 2 0",
     "cc-by": "this work is licensed under the creative commons attribution 4 0 international license",
     "cc0": "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
 }
-#: Words of a match worth chaining, words that may lie between two of them, and the share of a notice that must be covered.
+#: Words of a match worth chaining, words that may lie between two of them, and the share of a notice's paragraph that must be covered.
 LONG, GAP, COVERED = 5, 12, 0.5
 #: ASCII letters in lower case and digits stay, all other ASCII becomes a space; bytes above 127 belong to words.
 TO_WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
@@ -43,28 +59,29 @@ RESULT = """n_words long, n_base long, first_word long, last_word long, base_lab
 class LicenceAutomaton:
     """Suffix automaton of several word sequences.
 
-    ``ends[state]`` maps each notice that holds the state's longest stretch to the place where it first ends.
+    ``ends[state]`` maps each paragraph (label, number) that holds the state's longest stretch to the place where it first ends.
     """
 
     def __init__(self, phrases: dict[str, str], notices: dict[str, str]) -> None:
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.size = [-1], [0]
-        texts = [t.encode().split() for t in (*phrases, *notices.values())]
+        paragraphs = {(label, k): p.encode().split() for label, t in notices.items() for k, p in enumerate(t.strip().splitlines())}
+        texts = [*(t.encode().split() for t in phrases), *paragraphs.values()]
         for words in texts:
             last = 0
             for word in words:
                 last = self._extend(last, word)
         self.words = frozenset(w for t in texts for w in t)
-        self.ends: list[dict[str, int]] = [{} for _ in self.next]
+        self.ends: list[dict[tuple[str, int], int]] = [{} for _ in self.next]
         self.phrases: list[tuple[tuple[int, str], ...]] = [()] * len(self.next)
-        self.lengths = {label: len(t.split()) for label, t in notices.items()}
-        for label, text in notices.items():
+        self.lengths = {paragraph: len(words) for paragraph, words in paragraphs.items()}
+        for paragraph, words in paragraphs.items():
             state = 0
-            for place, word in enumerate(text.encode().split()):
+            for place, word in enumerate(words):
                 state = self.next[state][word]
                 at = state
-                while at > 0 and label not in self.ends[at]:
-                    self.ends[at][label] = place
+                while at > 0 and paragraph not in self.ends[at]:
+                    self.ends[at][paragraph] = place
                     at = self.link[at]
         for text, label in phrases.items():
             state = 0
@@ -129,33 +146,34 @@ class LicenceAutomaton:
             long.append((len(words), length, state))
         return found, long
 
-    def spans(self, matches: list[tuple[int, int, int]]) -> list[dict]:
-        """Chain matches that follow one another in the text and in the same notice."""
+    def spans(self, matches: list[tuple[int, int, int]]) -> tuple[list[dict], float]:
+        """Chain matches that follow one another in the text and in the same paragraph; also the largest covered share of a paragraph."""
         spans, chains = [], {}
         for end, length, state in matches:
-            for label, place in self.ends[state].items():
-                chain = chains.get(label)
+            for paragraph, place in self.ends[state].items():
+                chain = chains.get(paragraph)
                 if chain and end - length - chain["end"] <= GAP and place > chain["place"]:
                     fresh = min(length, end - chain["end"], place - chain["place"])
                 else:
-                    chain = chains[label] = {"label": label, "first_word": end - length, "n_covered": 0}
+                    chain = chains[paragraph] = {"label": paragraph[0], "size": self.lengths[paragraph], "first_word": end - length, "n_covered": 0}
                     spans.append(chain)
                     fresh = length
                 chain.update(end=end, place=place, n_words=end - chain["first_word"], n_covered=chain["n_covered"] + fresh)
-        return [{k: s[k] for k in ("label", "first_word", "n_words", "n_covered")} for s in spans
-                if s["n_covered"] >= COVERED * self.lengths[s["label"]]]
+        spans = [s for s in spans if s["n_covered"] >= COVERED * s["size"]]
+        share = max((s["n_covered"] / s["size"] for s in spans), default=0.0)
+        return [{k: s[k] for k in ("label", "first_word", "n_words", "n_covered")} for s in spans], share
 
 
 def scan_text(text: str | None, automaton: LicenceAutomaton) -> dict:
     words = (text or "").encode().translate(TO_WORDS).split()
     found, matches = automaton.read(words)
-    spans = automaton.spans(matches)
+    spans, share = automaton.spans(matches)
     base = {label for _, label in found}
     starts = [start for start, _ in found]
     return {
         "n_words": len(words), "n_base": len(found), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
         "base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(base | {s["label"] for s in spans})),
-        "score": 1.0 if base else max((s["n_covered"] / automaton.lengths[s["label"]] for s in spans), default=0.0), "spans": spans}
+        "score": 1.0 if base else share, "spans": spans}
 
 
 def licence_scan(text: Column, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> Column:
@@ -163,9 +181,9 @@ def licence_scan(text: Column, phrases: dict[str, str] = PHRASES, notices: dict[
 
     Words are runs of ASCII letters, digits and non-ASCII characters, A-Z in lower
     case. ``n_base`` counts the places of the phrases, ``first_word`` and ``last_word`` are the smallest and
-    largest of their starts; ``labels`` adds the notices of which at least half stands
-    in the text, described by ``spans``. ``score`` is 1 for a named licence, else the
-    largest covered share of a notice. Null and empty texts have no words and no labels.
+    largest of their starts; ``labels`` adds the notices of which at least half of a
+    paragraph stands in the text, described by ``spans``. ``score`` is 1 for a named licence, else the
+    largest covered share of such a paragraph. Null and empty texts have no words and no labels.
     """
     @F.pandas_udf(RESULT)
     def of_batch(texts: pd.Series) -> pd.DataFrame:
