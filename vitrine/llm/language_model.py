@@ -6,7 +6,8 @@ two bytes of a word, which tell languages and common words apart. The class fact
 is a softmax over hashed features: the class of the previous word, that of the word
 before (a skip feature), and the pair of both. It is trained by gradient steps
 whose sums are computed in parallel over class counts gathered from all training
-texts. The second factor is a softmax over log counts.
+texts. The second factor is a softmax over log counts, whatever words stand before:
+word order is learned between classes, not between single words.
 
 Texts are read once, in blocks of bounded size that number their words. Word counts
 are joined to these numbers, so neither the vocabulary of the corpus nor the words of
