@@ -22,7 +22,7 @@ from vitrine.llm.common import read_table
 MASKS = ("11111001", "1101000111", "110001010011", "101011000011")
 #: An overlap counts from so many words on, or from the whole item if that is shorter, and if it has so many equal words for each that differs (80%).
 LEAST_WORDS, EQUAL_PER_DIFFERENCE = 13, 4
-#: Benchmark characters that a task holds at a time; a larger benchmark is searched for in several parts.
+#: Benchmark characters indexed at a time; a larger benchmark is searched for in several parts, all of which each task holds.
 PART_CHARS = 2_000_000
 
 WORDS = re.compile(r"[^\W_]+")
@@ -119,6 +119,9 @@ def benchmark_leaks(text: Column, benchmark: DataFrame) -> Column:
     some stretch of at least 13 of its words, or all of a shorter item, stands in the text with at
     least 80% of the words equal in place; words cut off by an end of the text count as different. Items without words match nothing;
     repeated items are reported each. Null and empty texts are clean.
+
+    The benchmark is indexed on the driver and sent to every task, so it has to fit in the
+    memory of both: about 20 MB a million characters in a task, and 125 MB while a part is indexed.
     """
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
