@@ -27,7 +27,7 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: Characters after a boundary on which it may depend.
 LOOKAHEAD = 8
 #: Distinct pre-tokens whose ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 class Vocabulary(dict):
@@ -139,7 +139,8 @@ def decoded(ids: Column, ranks: bytes) -> Column:
     @F.arrow_udf("binary")
     def of_batch(ids: pa.Array) -> pa.Array:
         tokens = vocabulary(ranks).tokens
-        return pa.array([None if i is None else b"".join(map(tokens.__getitem__, i)) for i in ids.to_pylist()], pa.binary())
+        # Text by text, as a number takes far more memory in a Python list than in an array.
+        return pa.array([None if i.values is None else b"".join(map(tokens.__getitem__, i.values.to_pylist())) for i in ids], pa.binary())
     return of_batch(ids)
 
 
