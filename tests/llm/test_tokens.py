@@ -5,11 +5,12 @@ import os
 import random
 
 import pytest
+import regex
 import tiktoken
 from corpora import SCHEMA, odd_texts, random_texts, rows_of
 from pyspark.sql import functions as F
 
-from vitrine.llm.tokens import PRE_TOKENS, Vocabulary, decoded, encode_texts, meeting_point, read_ranks
+from vitrine.llm.tokens import PRE_TOKENS, decoded, encode_texts, meeting_point, read_ranks
 
 
 @pytest.fixture(scope="module")
@@ -53,10 +54,8 @@ def test_repeated_rows_and_empty_tables(spark, ranks):
     assert encode_texts(docs.limit(0), ranks).count() == 0
 
 
-def test_every_character_is_split_alike(ranks, whole):
-    """Each character between letters, digits and spaces, so that its class decides."""
-    known = Vocabulary(ranks)
-    import regex
+def test_every_character_is_split_alike(whole):
+    """Scans must agree with the encoder on every character's class: letter, digit, space or other."""
     for start in range(0, 0x11000, 64):
         text = "".join(f"a{c}a {c}1{c} {c}" for c in map(chr, range(start, start + 64)) if not "\ud800" <= c <= "\udfff")
-        assert [i for p in regex.findall(PRE_TOKENS, text) for i in known[p]] == whole(text), hex(start)
+        assert [i for pre_token in regex.findall(PRE_TOKENS, text) for i in whole(pre_token)] == whole(text), hex(start)

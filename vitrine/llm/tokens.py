@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +25,22 @@ from vitrine.llm.common import packed, read_table, staged, unpacked
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters after a boundary on which it may depend.
 LOOKAHEAD = 8
-#: Distinct pre-tokens whose ids a worker remembers.
-REMEMBERED = 200_000
 
-
-class Vocabulary(dict):
-    """Ids of each pre-token, found when first asked for; ``tokens`` has the bytes of each id."""
+class Vocabulary:
+    """An encoding and, end to end in one array, the bytes of all its tokens."""
 
     def __init__(self, rank_file: bytes) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+        self.encode = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.lengths[list(ranks.values())] = [len(token) for token in ranks]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(sorted(ranks, key=ranks.__getitem__)), np.uint8)
 
-    def __missing__(self, pre_token: str) -> tuple[int, ...]:
-        ids = tuple(self.encoding.encode_ordinary(pre_token))
-        if len(self) < REMEMBERED:
-            self[pre_token] = ids
-        return ids
+    def decode(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        return self.bytes[np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(lengths.sum())].tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -57,32 +55,22 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def boundaries(text: str) -> list[int]:
-    """Where pre-tokens begin or end, as far as the text after them is known."""
-    return [0, *(m.end() for m in regex.finditer(PRE_TOKENS, text) if m.end() <= len(text) - LOOKAHEAD)]
+def boundaries(text: str) -> set[int]:
+    """Where pre-tokens end, as far as the text after them is known; not after white space, whose split depends on what follows."""
+    return {m.end() for m in regex.finditer(PRE_TOKENS, text) if m.end() <= len(text) - LOOKAHEAD and not m[0].isspace()}
 
 
 def meeting_point(chunk: str, length: int) -> int | None:
     """First boundary after ``length`` on which the chunk's scan and one that starts there agree; None if there is none."""
-    return min(set(boundaries(chunk)) & {length + b for b in boundaries(chunk[length:])}, default=None)
+    return min(boundaries(chunk) & {length + b for b in boundaries(chunk[length:])}, default=None)
 
 
 def _encoder(ranks: bytes):
     @F.arrow_udf("array<int>")
-    def of_batch(texts: pa.Array, ends: pa.Array) -> pa.Array:
-        """Ids of the pre-tokens that begin before each text's ``end``."""
-        known = vocabulary(ranks)
-        values, offsets = [], [0]
-        for text, end in zip(texts.to_pylist(), ends.to_pylist()):
-            pre_tokens = regex.findall(PRE_TOKENS, text)
-            if end < len(text):
-                over = len(text) - end
-                while over > 0:
-                    over -= len(pre_tokens.pop())
-            ids = np.fromiter(chain.from_iterable(map(known.__getitem__, pre_tokens)), np.int32)
-            values.append(ids)
-            offsets.append(offsets[-1] + len(ids))
-        return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.concatenate([np.empty(0, np.int32), *values]))
+    def of_batch(texts: pa.Array) -> pa.Array:
+        encode = vocabulary(ranks).encode
+        ids = [np.array(encode(text.as_py()), np.int32) for text in texts]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate([np.empty(0, np.int32), *ids]))
     return of_batch
 
 
@@ -104,13 +92,13 @@ def _cuts(long: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
 
 def _encode_long(long: DataFrame, encode, chunk_chars: int, overlap: int) -> DataFrame:
     """The ids of each ``text_no``, whose pieces are encoded in separate tasks."""
-    @F.arrow_udf("array<struct<text string, end int>>")
+    @F.arrow_udf("array<string>")
     def pieces(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        cut = lambda t, places: [{"text": t[a:b + LOOKAHEAD], "end": b - a} for a, b in zip([0, *places], [*places, len(t)])]
-        return pa.array([cut(t, c) for t, c in zip(texts.to_pylist(), cuts.to_pylist())], pa.list_(pa.struct([("text", pa.string()), ("end", pa.int32())])))
+        cut = lambda text, places: [text[a:b] for a, b in zip([0, *places], [*places, len(text)])]
+        return pa.array(map(cut, texts.to_pylist(), cuts.to_pylist()), pa.list_(pa.string()))
 
-    cut = long.join(_cuts(long, chunk_chars, overlap), "text_no").select("text_no", F.posexplode(pieces("text", "cuts")).alias("piece", "of"))
-    encoded = cut.repartition("text_no", "piece").select("text_no", "piece", encode("of.text", "of.end").alias("ids"))
+    cut = long.join(_cuts(long, chunk_chars, overlap), "text_no").select("text_no", F.posexplode(pieces("text", "cuts")).alias("piece", "text"))
+    encoded = cut.repartition("text_no", "piece").select("text_no", "piece", encode("text").alias("ids"))
     in_order = F.array_sort(F.collect_list(F.struct("piece", "ids")))
     return encoded.groupBy("text_no").agg(F.flatten(in_order["ids"]).alias("ids"))
 
@@ -126,7 +114,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", chunk_ch
     encode, text = _encoder(ranks), F.coalesce(F.col(text_col), F.lit(""))
     rows = packed(docs, text=text)
     is_long = F.char_length("text") > chunk_chars
-    short = rows.where(~is_long).select("row", encode("text", F.char_length("text")).alias("ids"))
+    short = rows.where(~is_long).select("row", encode("text").alias("ids"))
     long = staged(rows.where(is_long).withColumn("text_no", F.monotonically_increasing_id()), "long-texts")
     if long.isEmpty():
         return unpacked(short, "ids")
@@ -138,9 +126,8 @@ def decoded(ids: Column, ranks: bytes) -> Column:
     """The bytes of the tokens, one after the other; null for null."""
     @F.arrow_udf("binary")
     def of_batch(ids: pa.Array) -> pa.Array:
-        tokens = vocabulary(ranks).tokens
-        # Text by text, as a number takes far more memory in a Python list than in an array.
-        return pa.array([None if i.values is None else b"".join(map(tokens.__getitem__, i.values.to_pylist())) for i in ids], pa.binary())
+        decode = vocabulary(ranks).decode
+        return pa.array([None if i.values is None else decode(i.values.to_numpy()) for i in ids], pa.binary())
     return of_batch(ids)
 
 
