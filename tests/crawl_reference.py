@@ -107,13 +107,13 @@ def cutoff(status, stop):
             if v[1] == "ok" and k[2] < stop[(k[0], k[1])][0]}
 
 
-def finished(pages, edges, ledger, stop):
+def finished(pages, edges, ledger, stop, max_pages=1000):
     last = latest(pages)
     recorded = {(r["level"], r["name"].strip(LINE_PAD)) for r in ledger}
     done = {}
-    for (host, href), (_, reason) in stop.items():
+    for (host, href), (page, reason) in stop.items():
         done[(host, "sub_categories", href)] = ("sub_categories", href) in recorded or \
-            reason not in ("missing", "transport_error")
+            reason not in ("missing", "transport_error") or page > max_pages
     for level, child in (("categories", "sub_categories"), ("group_categories", "categories")):
         for host, _, _, _, href in [e for e in edges if e[1] == level]:
             page = last.get(host + href)
@@ -124,3 +124,9 @@ def finished(pages, edges, ledger, stop):
             done[(host, level, href)] = (level, href) in recorded or http_error or \
                 (good(page) and all(done.get(k, False) for k in kids))
     return done, recorded
+
+
+def new_ledger_rows(done, recorded):
+    """(level, name) finished under all hosts that have it and not recorded."""
+    return {(level, href) for _, level, href in done
+            if all(ok for (_, lv, h), ok in done.items() if (lv, h) == (level, href))} - recorded

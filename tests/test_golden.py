@@ -152,6 +152,21 @@ def test_dense_ordinal_matches_sorting(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ordinals_and_medians_equal_a_plain_sort_whatever_spark_reuses(spark, reuse):
+    n = 400_000
+    values = spark.range(n).selectExpr("concat('file-', cast(xxhash64(id) AS string)) AS name", "id % 3 AS g", "pmod(xxhash64(id, 1), 1000003) / 8 AS v")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        ranks = {r["name"]: r["ordinal"] for r in dense_ordinal(values, "name", partitions=40).toPandas().to_dict("records")}
+        medians = {r["g"]: r["median"] for r in exact_medians(values, "g", "v", partitions=40).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    plain = values.toPandas()
+    assert ranks == {name: k + 1 for k, name in enumerate(sorted(plain["name"]))}
+    assert medians == plain.groupby("g")["v"].median().to_dict()
+
+
 def test_exact_medians_with_a_hot_group(spark):
     rows = [("hot", float(i % 97)) for i in range(3000)] + [("cold", 1.0), ("cold", 4.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(4)

@@ -39,6 +39,11 @@ def test_narrow_lines(table, width, name, flag, n, x, at):
     assert found == {"name": name, "flag": flag, "n": n, "x": x, "at": at}
 
 
+def test_wide_lines_show_long_texts_whole(table):
+    found = {r["column_name"]: r["description"] for r in profile.profile_summary(table, 900).collect()}
+    assert found["name"] == f"red (38%), {'b' * 300} (12%), {'b' * 300}x (12%), blue (12%), green (12%)"
+
+
 def test_table_without_rows(table):
     assert {(r["nulls"], r["n_distinct"], r["description"]) for r in profile.profile_summary(table.limit(0)).collect()} == {(0, 0, "")}
 

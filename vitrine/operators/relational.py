@@ -24,6 +24,8 @@ from pyspark.sql.types import (
     ShortType,
 )
 
+from vitrine.sources.store import written_once
+
 
 def _pick(df: DataFrame, keys: list[str], order: list[Column], use_max: bool,
           extra: dict[str, Column] | None = None) -> DataFrame:
@@ -114,13 +116,12 @@ def dense_ordinal(values: DataFrame, col: str, name: str = "ordinal",
     """
     distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
     n = partitions or int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = (
+    ranked = written_once(
         distinct.repartitionByRange(n, col)
         .sortWithinPartitions(col)
         .select(col, F.monotonically_increasing_id().alias("_id"))
         .select(col, F.shiftright("_id", 33).alias("_part"),
-                F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"))
-    )
+                F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local")), "ordinals")
     counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -139,12 +140,13 @@ def exact_medians(df: DataFrame, group: str, value: str, partitions: int | None
     it, so a value that fills most of a group is one row like any other. Running
     counts over the range-partitioned distinct values then find the middle:
     every task sums its own rows, and per (partition, group) totals -- at most
-    partitions + groups rows -- give each slice what lies before it.
+    partitions + groups rows -- give each slice what lies before it. The counted
+    values are written once with their partition, as its bounds are sampled anew
+    whenever a plan runs.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    sliced = (counted.repartitionByRange(n, group, value)
-              .withColumn("_part", F.spark_partition_id()).sortWithinPartitions(group, value))
+    sliced = written_once(counted.repartitionByRange(n, group, value).withColumn("_part", F.spark_partition_id()), "median-slices")
     totals = sliced.groupBy(group, "_part").agg(F.sum("_n").alias("_slice"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(group, "_part", F.coalesce(F.sum("_slice").over(before), F.lit(0)).alias("_before"),

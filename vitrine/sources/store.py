@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.session import path_exists, table_exists
+from vitrine.session import path_exists, run_folder, table_exists
 
 VERSION_PREFIX = "version="
 
@@ -71,3 +71,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, for rows that must be the same at every use."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
