@@ -57,6 +57,23 @@ def test_saved_regressor_scores_wide_and_unseen_categories(spark, tmp_path):
     assert all(0 <= score <= 6 for score in scores(loaded).values())
 
 
+def test_a_larger_budget_goes_on_from_the_fitted_trees(spark, tmp_path, monkeypatch):
+    level = F.pmod(F.xxhash64("id"), F.lit(9)).cast("double")
+    rows = spark.range(2000).select(F.col("id").alias("row_id"), level.alias("x"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5)).alias("y"))
+    rows = rows.withColumn("label", F.col("x") * F.col("y") + F.pmod(F.xxhash64("row_id", F.lit(2)), F.lit(3)))
+    fitted = []
+    plain = BoostedRegressor._gbt
+    monkeypatch.setattr(BoostedRegressor, "_gbt", lambda self, rounds: fitted.append(rounds) or plain(self, rounds))
+    make = lambda budget: BoostedRegressor([], ["x", "y"], params={"max_depth": 2}, folds=2, first_budget=budget, max_rounds=24, patience=24)
+    staged = make(6).fit(rows)
+    assert fitted[:6] == [6, 6, 6, 6, 12, 12] and sum(staged.cv.stages) == staged.cv.best_round == sum(fitted[6:])
+    assert staged.cv.cv_mse < 1.15 * make(24).cross_validate(rows).cv_mse
+    staged.save(str(tmp_path / "model"))
+    scores = lambda model: [r["prediction"] for r in model.predict(rows, keep=["row_id"]).orderBy("row_id").collect()]
+    assert scores(BoostedRegressor.load(spark, str(tmp_path / "model"))) == scores(staged)
+    assert len(staged.models) > 1
+
+
 def test_later_rows_do_not_influence_the_model(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(training, "_regressor", lambda: BoostedRegressor(
         training.CATEGORICAL_FEATURES, training.NUMERIC_FEATURES, first_budget=6, max_rounds=6))

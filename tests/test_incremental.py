@@ -14,7 +14,7 @@ from vitrine.operators.hits import PRODUCT_COLUMN_NAMES
 from vitrine.operators.relational import last_by
 from vitrine.plans import catalog as C
 from vitrine.sources.landing import land
-from vitrine.sources.store import read_latest
+from vitrine.sources.parted import PartedTable
 from vitrine.sources.tables import CRAWL_PAGES, LISTING_HITS, RAW_LISTINGS
 from vitrine.streaming import jobs
 
@@ -57,8 +57,37 @@ def test_refresh_upsert_ends_with_the_full_catalog(spark, odd_dir, tmp_path, ful
     raw = table(spark, odd_dir, "raw_listings", RAW_LISTINGS)
     actions = C.refresh_upsert(spark, raw, str(tmp_path / "upsert"))
     assert {r["action"] for r in actions.collect()} <= {"new", "replaced", "kept"}
-    assert rowset(read_latest(spark, str(tmp_path / "upsert" / "published" / "products")),
-                  PRODUCT_COLUMN_NAMES) == full_catalog
+    assert rowset(C.catalog_table(spark, str(tmp_path / "upsert" / "published")).read(), PRODUCT_COLUMN_NAMES) == full_catalog
+
+
+def test_a_run_writes_only_the_parts_it_touches(spark, tmp_path):
+    """Listing files made up for the test: the second run brings one new and one known product."""
+    listing = lambda ids: '{"rawResults":[{"hits":[' + ",".join('{"objectID":"%s"}' % i for i in ids) + ']}],"state":{}'
+    days = [datetime(2026, 3, d, tzinfo=timezone.utc) for d in (1, 2, 3)]
+    raw = spark.createDataFrame([("b.json", listing(f"p{k}" for k in range(500)), False, days[0]),
+                                 ("a.json", listing(["p7", "new"]), False, days[1])], RAW_LISTINGS)
+    store_dir = str(tmp_path)
+    C.incremental_ingest(spark, raw, store_dir, cuts=days[:1])
+    before = C.catalog_table(spark, store_dir)
+    out = C.incremental_ingest(spark, raw, store_dir, cuts=days[1:])
+    after = C.catalog_table(spark, store_dir)
+    changed = {part for part, folder in after.folders.items() if before.folders.get(part) != folder}
+    assert len(after.folders) == after.parts and 1 <= len(changed) <= 2
+    assert {r["objectID"]: r["source_file"] for r in out.collect()} == {f"p{k}": "b.json" for k in range(500)} | {"p7": "a.json", "new": "a.json"}
+    # The earlier snapshot's files are still there for readers that began with it.
+    assert before.read().count() == 500
+
+
+def test_parts_of_an_empty_table_and_of_null_keys(spark, tmp_path):
+    rows = spark.createDataFrame([(None, 1), ("a", 2)], "k string, v int")
+    table = PartedTable(spark, str(tmp_path), "k", rows.schema, parts=3)
+    assert not table.exists and table.read().count() == 0
+    table.replace(rows)
+    table.update(rows.where("k IS NULL"), lambda current: current.where("k IS NOT NULL"))
+    assert [tuple(r) for r in PartedTable(spark, str(tmp_path), "k", rows.schema).read().collect()] == [("a", 2)]
+    table.replace(rows.limit(0))
+    emptied = PartedTable(spark, str(tmp_path), "k", rows.schema)
+    assert emptied.exists and emptied.parts == 3 and emptied.read().count() == 0
 
 
 def test_landing_keeps_the_first_attempt_and_rerun_adds_nothing(spark, odd_dir, tmp_path):

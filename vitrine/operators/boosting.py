@@ -8,9 +8,11 @@ validation with patience-based early stopping, then refits on all rows:
   gives its validation MSE after every round in one pass, and the per-round
   mean over folds is the CV curve.
 * The curve is scanned for the first round after which ``patience`` rounds
-  bring no new minimum. MLlib has no warm start, so when the current round
-  budget ends before that, the budget doubles (up to ``max_rounds``) and the
-  folds are retrained. Folds train concurrently as separate Spark jobs.
+  bring no new minimum. When the current round budget ends before that, it
+  doubles (up to ``max_rounds``) and each fold goes on from its trees: MLlib has
+  no warm start, so a further model is fitted to what the earlier ones leave
+  over, and predictions are sums over models. The first tree of each model takes
+  a full step. Folds train concurrently as separate Spark jobs.
 
 Categorical features are names without order, however many there are. Each
 level (NULL is one) is described by the mean label of its rows, drawn towards
@@ -35,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from vitrine.session import run_folder
+from vitrine.sources.store import list_children
 
 MISSING_VALUE = -1.0e12
 FEATURES = "features"
@@ -76,6 +79,8 @@ class CVResult:
     cv_mse: float
     curve_mean: list[float]
     curve_std: list[float]
+    #: Rounds of each model up to the best round.
+    stages: list[int]
     fold_curves: list[list[float]] = field(default_factory=list)
 
 
@@ -94,7 +99,7 @@ class BoostedRegressor:
         self.folds, self.max_rounds, self.patience = folds, max_rounds, patience
         self.first_budget, self.id_col, self.parallel_folds = first_budget, id_col, parallel_folds
         self.smoothing = smoothing
-        self.model: GBTRegressionModel | None = None
+        self.models: list[GBTRegressionModel] = []
         self.levels: DataFrame | None = None
         self.overall: list[tuple[int, float]] = []
         self.cv: CVResult | None = None
@@ -157,10 +162,18 @@ class BoostedRegressor:
         """(id, fold): a hash fold per row id; disjoint and covering."""
         return df.select(self.id_col, self._fold().alias("fold"))
 
-    def _fold_curves(self, data: DataFrame, rounds: int) -> list[list[float]]:
+    def _left_over(self, rows: DataFrame, models: list[GBTRegressionModel]) -> DataFrame:
+        """The rows with what the models leave of each label."""
+        for model in models:
+            rows = model.transform(rows).withColumn(self.label, F.col(self.label) - F.col("prediction")).drop("prediction")
+        return rows
+
+    def _longer_curves(self, data: DataFrame, rounds: int, models: list[list[GBTRegressionModel]]) -> list[list[float]]:
+        """Validation losses of each fold over further rounds, whose trees join the fold's models."""
         def run(k: int) -> list[float]:
-            rows = data.select(self._features(F.col("_fold"), left_out=k), self.label, "_fold")
+            rows = self._left_over(data.select(self._features(F.col("_fold"), left_out=k), self.label, "_fold"), models[k])
             model = self._gbt(rounds).fit(rows.where(F.col("_fold") != k))
+            models[k].append(model)
             return list(model.evaluateEachIteration(rows.where(F.col("_fold") == k), "squared"))
 
         if self.parallel_folds:
@@ -177,39 +190,48 @@ class BoostedRegressor:
         self._learn_levels(df)
         data = self._training_rows(df).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            budget = min(self.first_budget, self.max_rounds)
+            budgets, models, curves = [min(self.first_budget, self.max_rounds)], [[] for _ in range(self.folds)], [[] for _ in range(self.folds)]
             while True:
-                curves = self._fold_curves(data, budget)
+                further = self._longer_curves(data, budgets[-1], models)
+                curves = [before + after for before, after in zip(curves, further)]
                 n = min(len(c) for c in curves)
                 mean = [sum(c[i] for c in curves) / len(curves) for i in range(n)]
                 best, stopped = stopping_round(mean, self.patience)
-                if stopped or budget >= self.max_rounds:
+                if stopped or n >= self.max_rounds:
                     break
-                budget = min(budget * 2, self.max_rounds)
+                budgets.append(min(n, self.max_rounds - n))
         finally:
             data.unpersist()
         last = min(best + self.patience, n)
         std = [math.sqrt(sum((c[i] - mean[i]) ** 2 for c in curves) / len(curves)) for i in range(last)]
-        return CVResult(best, mean[best - 1], mean[:last], std, [c[:last] for c in curves])
+        starts = [sum(budgets[:k]) for k in range(len(budgets))]
+        stages = [min(rounds, best - start) for start, rounds in zip(starts, budgets) if start < best]
+        return CVResult(best, mean[best - 1], mean[:last], std, stages, [c[:last] for c in curves])
 
     # -------------------------------------------------------- fit/predict
     def fit(self, df: DataFrame) -> "BoostedRegressor":
         self.cv = self.cross_validate(df)
         rows = self._training_rows(df).select(self._features(F.col("_fold")), self.label)
-        self.model = self._gbt(self.cv.best_round).fit(rows)
+        self.models = []
+        for rounds in self.cv.stages:
+            self.models.append(self._gbt(rounds).fit(self._left_over(rows, self.models)))
         return self
 
     def predict(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-        if self.model is None:
+        if not self.models:
             raise ValueError("model is not fitted")
         rows = self._described(df).select(*(keep or []), self._features(F.lit(-1)))
-        return self.model.transform(rows).select(*(keep or []), F.col("prediction"))
+        parts = [f"_prediction_{k}" for k in range(len(self.models))]
+        for model, part in zip(self.models, parts):
+            rows = model.transform(rows).withColumnRenamed("prediction", part)
+        return rows.select(*(keep or []), sum((F.col(part) for part in parts), F.lit(0.0)).alias("prediction"))
 
     def save(self, path: str) -> None:
         """Save the refitted trees, the level table, the settings and the CV metadata."""
-        if self.model is None or self.cv is None:
+        if not self.models or self.cv is None:
             raise ValueError("model is not fitted")
-        self.model.write().save(f"{path}/model")
+        for k, model in enumerate(self.models):
+            model.write().save(f"{path}/models/{k}")
         self.levels.write.mode("errorifexists").parquet(f"{path}/levels")
         self.cv_frame().write.mode("errorifexists").json(f"{path}/cv")
         settings = {name: getattr(self, name) for name in SETTINGS}
@@ -222,7 +244,7 @@ class BoostedRegressor:
         overall = settings.pop("overall")
         loaded = cls(**settings)
         loaded.overall = [tuple(fold) for fold in overall]
-        loaded.model = GBTRegressionModel.load(f"{path}/model")
+        loaded.models = [GBTRegressionModel.load(f"{path}/models/{k}") for k in range(len(list_children(spark, f"{path}/models")))]
         loaded.levels = spark.read.parquet(f"{path}/levels")
         return loaded
 

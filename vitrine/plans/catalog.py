@@ -17,17 +17,19 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrine.functions.payload import ESCAPE_RULES, QUOTE_RULES
 from vitrine.functions.payload import escape_repair as repair_escapes
 from vitrine.functions.payload import quote_repair as repair_quotes
 from vitrine.operators import payloads as P
-from vitrine.operators.hits import PRODUCT_COLUMN_NAMES
+from vitrine.operators.hits import PRODUCT_COLUMN_NAMES, PRODUCT_COLUMNS
 from vitrine.operators.relational import dense_ordinal, first_by
 from vitrine.operators.schema import tag_categoricals
 from vitrine.session import run_folder, table_exists
 from vitrine.sources import store
 from vitrine.sources.landing import land, landing_report
+from vitrine.sources.parted import PartedTable
 from vitrine.sources.tables import RAW_LISTINGS, raw_listings
 
 LINEAGE = ["source_file", "hit_pos"]
@@ -126,20 +128,14 @@ def ingest_run(spark: SparkSession, raw: DataFrame, store_dir: str, cut: datetim
     base = store_dir.rstrip("/")
     manifest_path = f"{base}/manifest"
     manifest = store.read_or_empty(spark, manifest_path, MANIFEST_SCHEMA)
-    # Files already done and later landings go first, so a run shuffles only what it will parse;
-    # the earliest landing of a name is the same either way.
-    landed = raw.where(F.col("landed_at") <= F.lit(cut)).join(manifest.select("file_name"), "file_name", "left_anti")
-    pending = P.first_landings(landed)
-    # Pending rows are staged once per run, so that batches read the staged
-    # files instead of recomputing the pending set.
-    run_path = f"{base}/runs/{store.new_version_name()}"
-    pending.select(*RAW_COLUMNS).write.mode("errorifexists").parquet(run_path)
-    run = spark.read.schema(RAW_LISTINGS).parquet(run_path)
-    if run.isEmpty():
+    landed = raw.where(F.col("landed_at") <= F.lit(cut))
+    # Names alone decide what is pending, so a run moves and stages only the texts that it will parse.
+    numbered = dense_ordinal(landed.select("file_name").join(manifest.select("file_name"), "file_name", "left_anti"), "file_name")
+    if numbered.isEmpty():
         return 0
-    numbered = run.join(dense_ordinal(run.select("file_name"), "file_name"), "file_name")
-    batches_path = f"{run_path}-batches"
-    (numbered.withColumn("batch", ((F.col("ordinal") - 1) / batch_size).cast("bigint"))
+    batch = F.floor((F.col("ordinal") - 1) / batch_size)
+    batches_path = f"{base}/runs/{store.new_version_name()}"
+    (P.first_landings(landed.join(numbered.select("file_name", batch.alias("batch")), "file_name"))
      .select(*RAW_COLUMNS, "batch")
      .write.partitionBy("batch").mode("errorifexists").parquet(batches_path))
     staged_run = spark.read.schema(RAW_LISTINGS + ", batch bigint").parquet(batches_path)
@@ -160,67 +156,55 @@ def ingest_run(spark: SparkSession, raw: DataFrame, store_dir: str, cut: datetim
     return done
 
 
-PUBLISHED_BATCHES_SCHEMA = "batch string, version string"
+PUBLISHED_BATCHES_SCHEMA = "batch string"
 
 
-def publish_batches(spark: SparkSession, store_dir: str, tag: bool = True) -> DataFrame:
-    """Merge every staged batch not yet published into a new published version.
+def catalog_table(spark: SparkSession, store_dir: str, **columns: str) -> PartedTable:
+    """The catalog of a store that is kept in parts, with any further columns given by name and type."""
+    schema = product_schema()
+    for name, dtype in columns.items():
+        schema = schema.add(name, dtype)
+    return PartedTable(spark, f"{store_dir.rstrip('/')}/products", "objectID", schema)
 
-    The new version is the previous one plus the unpublished batches,
+
+def publish_batches(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Merge every staged batch not yet published into the published catalog.
+
+    Only the parts that hold a product of these batches are written anew,
     deduplicated per objectID; the names of the merged batches are then
     appended to a list. A stop before that append only merges the same batches
     again, which the dedup absorbs, so nothing staged is lost.
     """
     base = store_dir.rstrip("/")
-    products_base, done_path = f"{base}/products", f"{base}/published_batches"
+    table, done_path = catalog_table(spark, base), f"{base}/published_batches"
     staged = [n for n in store.list_children(spark, f"{base}/batches")
               if table_exists(spark, f"{base}/batches/{n}")]
     done = {r["batch"] for r in store.read_or_empty(spark, done_path, PUBLISHED_BATCHES_SCHEMA)
             .select("batch").collect()}
     todo = [n for n in staged if n not in done]
-    current = store.read_latest(spark, products_base)
-    if not todo and current is not None and not tag:
-        return current
-    parts = [spark.read.parquet(*[f"{base}/batches/{n}" for n in todo])] if todo else []
-    if current is not None:
-        parts.insert(0, current.select(*PRODUCT_COLUMN_NAMES, *LINEAGE))
-    if not parts:
-        parts = [spark.createDataFrame([], product_schema(spark))]
-    rows = parts[0]
-    for extra in parts[1:]:
-        rows = rows.unionByName(extra)
-    merged = first_per_product(rows)
-    if tag:
-        untagged = f"{base}/untagged/{store.new_version_name()}"
-        merged.write.mode("errorifexists").parquet(untagged)
-        merged = tag_categoricals(spark.read.parquet(untagged))
-    path = store.publish(merged, products_base)
     if todo:
-        version = path.rsplit("/", 1)[-1]
-        store.append(spark.createDataFrame([(n, version) for n in todo], PUBLISHED_BATCHES_SCHEMA),
-                     done_path)
-    return spark.read.parquet(path)
+        new = spark.read.schema(table.schema).parquet(*[f"{base}/batches/{n}" for n in todo])
+        table.update(new, lambda current: first_per_product(current.unionByName(new)))
+        store.append(spark.createDataFrame([(n,) for n in todo], PUBLISHED_BATCHES_SCHEMA), done_path)
+    return table.read()
 
 
-def product_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], RAW_LISTINGS)
-    return first_per_product(product_hits(P.parse_payloads(empty))).schema
+def product_schema() -> StructType:
+    """The columns of a catalog: product columns and the hit behind them."""
+    return StructType.fromDDL(", ".join(f"{name} {dtype}" for name, dtype in [*PRODUCT_COLUMNS, ("source_file", "string"), ("hit_pos", "int")]))
 
 
 def incremental_ingest(spark: SparkSession, raw: DataFrame, store_dir: str,
                        cuts: list[datetime] | None = None, batch_size: int = 1000) -> DataFrame:
     """Run the resumable ingest at each cut time, publishing after each run.
 
-    A run that processes nothing leaves the published version as it is; the
-    last run's version is tagged with the categorical columns.
+    A run that processes nothing leaves the published catalog as it is. Text
+    columns with few distinct values are tagged categorical in the result.
     """
-    cuts = default_cut_times(raw) if cuts is None else cuts
-    published = None
-    for i, cut in enumerate(cuts):
-        last = i == len(cuts) - 1
-        if ingest_run(spark, raw, store_dir, cut, batch_size) or published is None or last:
-            published = publish_batches(spark, store_dir, tag=last)
-    return published if published is not None else publish_batches(spark, store_dir)
+    for cut in default_cut_times(raw) if cuts is None else cuts:
+        if ingest_run(spark, raw, store_dir, cut, batch_size):
+            publish_batches(spark, store_dir)
+    return tag_categoricals(publish_batches(spark, store_dir))
 
 
 # --------------------------------------------------------------- upsert
@@ -229,23 +213,35 @@ def refresh_upsert(spark: SparkSession, raw: DataFrame, store_dir: str,
                    cut: datetime = DEFAULT_REFRESH_CUT) -> DataFrame:
     """Merge files first landed at or after ``cut`` into the catalog of the earlier files.
 
-    The earlier catalog is built only if the store has none. Only the late
-    files are parsed for the merge; a product takes the hit first by file and
-    position, so one without an earlier hit among them keeps its row. The merged
-    catalog is published as a new version. Returns, per objectID of
-    the merged catalog, its action ('new', 'replaced' or 'kept') and chosen hit.
+    The earlier catalog is built only if the store has none; after that, no payload
+    of the earlier files is read. A product takes the hit first by file and
+    position, so one without an earlier hit among the late files keeps its row.
+    Only the parts of the catalog that hold a product of the late files are
+    written anew. Returns, per objectID of the merged catalog, its action ('new',
+    'replaced' or 'kept') and chosen hit.
     """
     base = store_dir.rstrip("/")
-    firsts = P.first_landings(raw)
-    published = build_catalog(spark, firsts.where(F.col("landed_at") < F.lit(cut)), f"{base}/published")
-    late = stage_parsed(spark, firsts.where(F.col("landed_at") >= F.lit(cut)), f"{base}/late/{store.new_version_name()}")
-    rows = published.select(*PRODUCT_COLUMN_NAMES, *LINEAGE, F.lit(False).alias("late")).unionByName(
-        product_hits(late).withColumn("late", F.lit(True)))
-    merged = first_by(rows, ["objectID"], [F.col("source_file"), F.col("hit_pos"), F.col("late")],
-                      extra={"is_new": F.bool_and("late")})
-    action = F.when(F.col("is_new"), "new").when(F.col("late"), "replaced").otherwise("kept")
-    path = store.publish(merged.select(*PRODUCT_COLUMN_NAMES, *LINEAGE, action.alias("action")), f"{base}/published/products")
-    return spark.read.parquet(path).select("objectID", "action", "source_file", "hit_pos")
+    table = catalog_table(spark, f"{base}/published", action="string")
+    early = raw.where(F.col("landed_at") < F.lit(cut))
+    if not table.exists:
+        parsed = stage_parsed(spark, early, f"{base}/early/{store.new_version_name()}")
+        store.append(P.payload_rejects(parsed), f"{base}/rejects")
+        table.replace(first_per_product(product_hits(parsed)).withColumn("action", F.lit("new")))
+    unseen = raw.where(F.col("landed_at") >= F.lit(cut)).join(early.select("file_name"), "file_name", "left_anti")
+    parsed = stage_parsed(spark, unseen, f"{base}/late/{store.new_version_name()}")
+    store.append(P.payload_rejects(parsed), f"{base}/rejects")
+    late = product_hits(parsed)
+
+    def merge(current: DataFrame) -> DataFrame:
+        rows = current.drop("action").withColumn("late", F.lit(False)).unionByName(late.withColumn("late", F.lit(True)))
+        merged = first_by(rows, ["objectID"], [F.col("source_file"), F.col("hit_pos"), F.col("late")],
+                          extra={"is_new": F.bool_and("late")})
+        return merged.withColumn("action", F.when(F.col("is_new"), "new").when(F.col("late"), "replaced").otherwise("kept"))
+
+    parts = table.update(late, merge)
+    chosen = ["source_file", "hit_pos"]
+    untouched = table.read(set(range(table.parts)) - parts).select("objectID", F.lit("kept").alias("action"), *chosen)
+    return table.read(parts).select("objectID", "action", *chosen).unionByName(untouched)
 
 
 # ------------------------------------------------------------ registered jobs
@@ -340,9 +336,9 @@ def catalog_build(spark: SparkSession, tables_dir: str, store_dir: str | None =
     return products_of(build_catalog(spark, raw_listings(spark, tables_dir), store_dir, refresh))
 
 
-def seller_listing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct products and average price per seller of the loaded catalog."""
-    catalog = catalog_build(spark, tables_dir)
+def seller_listing_summary(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Distinct products and average price per seller of the loaded catalog, read from ``store_dir`` if one is published there."""
+    catalog = catalog_build(spark, tables_dir, store_dir)
     return catalog.where(F.col("objectID").isNotNull()).groupBy("seller_name").agg(
         F.count(F.lit(1)).alias("n_products"), F.avg("price").alias("avg_price"))
 

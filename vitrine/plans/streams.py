@@ -3,7 +3,8 @@
 A table may be a folder of Parquet files, which is then the stream's source, or a
 single file, which is streamed from the tables folder by its name. Newly landed
 files are picked up by the next run, and the checkpoint under the job's store
-folder makes a restarted run resume without loss or duplicates.
+folder makes a restarted run resume without loss or duplicates: give the same
+``store_dir`` again to go on. Without one, a job starts in a new folder.
 """
 
 from __future__ import annotations
@@ -20,24 +21,24 @@ def _source(spark: SparkSession, tables_dir: str, table: str) -> dict[str, str]:
     return {"source": path} if is_folder(spark, path) else {"source": tables_dir, "pattern": f"{table}.parquet"}
 
 
-def raw_listings_stream_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_listings_stream_catalog(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The product catalog maintained continuously from arriving raw listing files."""
-    return jobs.catalog_stream(spark, store_dir=run_folder(spark, "catalog-stream"), **_source(spark, tables_dir, "raw_listings"))
+    return jobs.catalog_stream(spark, store_dir=store_dir or run_folder(spark, "catalog-stream"), **_source(spark, tables_dir, "raw_listings"))
 
 
-def hits_stream_seller_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hits_stream_seller_counts(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Hits and distinct products per seller and UTC day from the hit stream."""
-    return jobs.seller_counts_stream(spark, store_dir=run_folder(spark, "seller-counts"), **_source(spark, tables_dir, "listing_hits"))
+    return jobs.seller_counts_stream(spark, store_dir=store_dir or run_folder(spark, "seller-counts"), **_source(spark, tables_dir, "listing_hits"))
 
 
-def hits_stream_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hits_stream_current_state(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each product's most recently captured hit, kept current from the hit stream."""
-    return jobs.current_state_stream(spark, store_dir=run_folder(spark, "current-state"), **_source(spark, tables_dir, "listing_hits"))
+    return jobs.current_state_stream(spark, store_dir=store_dir or run_folder(spark, "current-state"), **_source(spark, tables_dir, "listing_hits"))
 
 
-def pages_stream_fetch_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pages_stream_fetch_state(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The latest fetch outcome of every URL from the stream of fetched pages."""
-    return jobs.fetch_state_stream(spark, store_dir=run_folder(spark, "fetch-state"), **_source(spark, tables_dir, "crawl_pages"))
+    return jobs.fetch_state_stream(spark, store_dir=store_dir or run_folder(spark, "fetch-state"), **_source(spark, tables_dir, "crawl_pages"))
 
 
 # Reference SQL (DuckDB) for the final state of each stream: the batch result
