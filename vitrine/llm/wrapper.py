@@ -10,6 +10,7 @@ form, script or comment section is left out before, unless it holds the article.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -52,6 +53,8 @@ BROADCAST_HOSTS = 100_000
 SAME, LEAST_PAGES = 0.9, 5
 #: Pages are near copies if they share more than this part of their text.
 NEAR_COPY = 0.75
+#: Children of two nodes are compared each with each up to so many pairs; longer lists are first cut at equal children.
+TABLE = 256
 #: Elements nested deeper than this are taken as children of the last allowed one.
 DEPTH = 60
 
@@ -65,17 +68,29 @@ def marks_of(name: str) -> frozenset[str]:
 
 
 class Node:
-    __slots__ = ("tag", "children", "words", "skipped", "marked", "article", "links")
+    __slots__ = ("tag", "children", "words", "skipped", "marked", "article", "links", "_text", "_content")
 
     def __init__(self, tag: str, skipped: bool = False, article: bool = False) -> None:
         self.tag, self.skipped, self.marked, self.article = tag, skipped, False, article
         self.children: list[Node] = []
         self.words: list[str] = []
         self.links = 0
+        self._text: str | None = None
+        self._content: int | None = None
 
     @property
     def text(self) -> str:
-        return " ".join("".join(self.words).split())
+        """The words of a text leaf, for use once the page is read."""
+        if self._text is None:
+            self._text = " ".join("".join(self.words).split())
+        return self._text
+
+    @property
+    def content(self) -> int:
+        """A hash of the element with all below it."""
+        if self._content is None:
+            self._content = hash((self.tag, self.text, *(child.content for child in self.children)))
+        return self._content
 
 
 class _TreeBuilder(HTMLParser):
@@ -192,16 +207,59 @@ def text_blocks(node: Node) -> list[Node]:
 def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     """Simple tree matching: the most node pairs of equal tags that keep order and ancestry, and their text pairs.
 
-    Texts pair with any text; equal ones count double, so that they find each other.
+    Texts pair with any text; equal ones count double, so that they find each other. Between
+    long lists of children, equal children that stand once in both are paired first.
     """
     if a.tag != b.tag:
         return 0, []
     if a.tag == "#text":
         return 1 + (a.text == b.text), [(a, b)]
-    best = [(0, ())] * (len(b.children) + 1)
-    for x in a.children:
+    score, pairs = _align_lists(a.children, b.children)
+    return 1 + score, pairs
+
+
+def _align_lists(xs: list[Node], ys: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
+    shorter, head, tail = min(len(xs), len(ys)), 0, 0
+    while head < shorter and xs[head].content == ys[head].content:
+        head += 1
+    while tail < shorter - head and xs[-1 - tail].content == ys[-1 - tail].content:
+        tail += 1
+    inner_x, inner_y = xs[head:len(xs) - tail], ys[head:len(ys) - tail]
+    if len(inner_x) * len(inner_y) <= TABLE:
+        inner = [_align_table(inner_x, inner_y)]
+    else:
+        # Without equal children, the lists are cut in the middle.
+        cuts = _equal_children(inner_x, inner_y) or [(len(inner_x) // 2, len(inner_y) // 2)]
+        inner = [_align_lists(inner_x[i:k], inner_y[j:n]) for (i, j), (k, n) in zip([(0, 0), *cuts], [*cuts, (len(inner_x), len(inner_y))])]
+    ends = lambda nodes: [*nodes[:head], *nodes[len(nodes) - tail:]]
+    parts = [*map(align, ends(xs), ends(ys)), *inner]
+    return sum(score for score, _ in parts), [pair for _, pairs in parts for pair in pairs]
+
+
+def _equal_children(xs: list[Node], ys: list[Node]) -> list[tuple[int, int]]:
+    """Places, other than the beginning, of equal children that stand once in both lists: the longest chain in the same order."""
+    once = lambda nodes: {c for c, n in Counter(node.content for node in nodes).items() if n == 1}
+    shared, place = once(xs) & once(ys), {node.content: k for k, node in enumerate(ys)}
+    last: list[int] = []
+    chains: list[tuple] = []
+    for k, node in enumerate(xs):
+        if node.content in shared:
+            at = bisect_left(last, place[node.content])
+            chain = (k, place[node.content], chains[at - 1] if at else None)
+            last[at:at + 1], chains[at:at + 1] = [place[node.content]], [chain]
+    found, chain = [], chains[-1] if chains else None
+    while chain:
+        k, n, chain = chain
+        found.append((k, n))
+    return [pair for pair in reversed(found) if pair != (0, 0)]
+
+
+def _align_table(xs: list[Node], ys: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
+    """The best pairs of two short lists, each child compared with each."""
+    best = [(0, ())] * (len(ys) + 1)
+    for x in xs:
         row = [(0, ())]
-        for k, y in enumerate(b.children):
+        for k, y in enumerate(ys):
             option = max(best[k + 1], row[k], key=lambda o: o[0])
             if x.tag == y.tag:
                 score, pairs = align(x, y)
@@ -213,8 +271,8 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     pairs = []
     while chain:
         chain, last = chain
-        pairs = last + pairs
-    return 1 + score, pairs
+        pairs.append(last)
+    return score, [pair for found in reversed(pairs) for pair in found]
 
 
 def _is_menu(node: Node) -> bool:
@@ -230,14 +288,19 @@ def _drop_menus(node: Node) -> None:
 
 
 def _independent(blocks: list[list[Node]]) -> list[int]:
-    """Pages that are no near copies of earlier ones: leaving aside what stands on nearly all pages, little of their text is shared."""
+    """Pages that are no near copies of earlier ones: leaving aside what stands on nearly all pages, little of their text is shared.
+
+    Where that would leave next to nothing of a page, the pages are copies that differ in a line or two, and all of it counts.
+    """
     texts = [{t.text for t in page} for page in blocks]
     pages_with = Counter(text for page in texts for text in page)
+    size = lambda page: sum(map(len, page))
     own = [{text for text in page if pages_with[text] < SAME * len(blocks)} for page in texts]
-    sizes = [sum(map(len, page)) for page in own]
+    own = [rest if size(rest) > (1 - NEAR_COPY) * size(page) else page for rest, page in zip(own, texts)]
+    sizes = [size(page) for page in own]
     kept: list[int] = []
     for k, page in enumerate(own):
-        if not any(sum(map(len, page & own[j])) > NEAR_COPY * max(sizes[k], sizes[j]) for j in kept):
+        if not any(size(page & own[j]) > NEAR_COPY * max(sizes[k], sizes[j]) for j in kept):
             kept.append(k)
     return kept
 
@@ -279,8 +342,7 @@ def main_texts(pages: list[str | None]) -> list[str]:
     template = _template(list(distinct.values()), blocks)
     found = {(): ""}
     for content, texts in zip(distinct, blocks):
-        inside = [t for t in texts if t.article] or texts
-        found[content] = "\n".join(t.text for t in inside if id(t) not in template and t.text)
+        found[content] = "\n".join(t.text for t in texts if id(t) not in template and t.text)
     return [found[contents[html]] for html in pages]
 
 
@@ -288,8 +350,8 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "
     """``page_id``, ``url`` and ``text`` of every page.
 
     Character references are decoded, white space within a block becomes one space
-    and blocks are joined by line feeds. If a page has article or main elements,
-    only their text counts. Null and empty pages, and pages of nothing but template,
+    and blocks are joined by line feeds. Text beside article and main elements
+    counts like theirs. Null and empty pages, and pages of nothing but template,
     give an empty text. Pages without a readable host form a host of their own.
     """
     host = F.regexp_extract(F.coalesce(F.lower(url_col), F.lit("")), r"^[a-z][a-z0-9+.-]*://([^/?#]+)", 1)
