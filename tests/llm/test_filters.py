@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from itertools import combinations
 
 import pytest
@@ -24,6 +25,14 @@ def labelled(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def test_long_unbroken_texts_are_scored_at_once():
+    began = time.perf_counter()
+    for text in ("a" * 1_000_000, "gattaca" * 100_000 + "4", "ab1" * 300_000):
+        assert len(toxicity.text_features(text, frozenset(["idiot"]))) == 10
+    assert time.perf_counter() - began < 10
+    assert toxicity.DISGUISED.findall("an 1di0t, id1ot x1 1x a!!b st*pid") == ["di0t", "id1ot", "a!!b", "st*pid"]
+
+
 def test_toxicity_on_texts_not_learned_from(labelled):
     labels = labelled.where("doc_id % 3 > 0").select("doc_id", F.col("row").alias("toxic"))
     scored = toxicity.score_toxicity(labelled, labels).collect()

@@ -37,6 +37,24 @@ unless required by applicable law or agreed to in writing software distributed u
 this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version
 this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose see the gnu general public license for more details
 you should have received a copy of the gnu general public license along with this program if not see https www gnu org licenses
+""",
+    "lgpl": """
+this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version
+this library is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose see the gnu lesser general public license for more details
+you should have received a copy of the gnu lesser general public license along with this library if not see https www gnu org licenses
+""",
+    "agpl": """
+this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version
+this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose see the gnu affero general public license for more details
+you should have received a copy of the gnu affero general public license along with this program if not see https www gnu org licenses
+""",
+    "isc": """
+permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies
+the software is provided as is and the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness in no event shall the author be liable for any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other tortious action arising out of or in connection with the use or performance of this software
+""",
+    "unlicense": """
+this is free and unencumbered software released into the public domain
+anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled binary for any purpose commercial or non commercial and by any means
 """,
     "bsd": """
 redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
@@ -46,6 +64,11 @@ this software is provided by the copyright holders and contributors as is and an
 """,
     "mpl": "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file you can obtain one at https mozilla org mpl 2 0",
     "cc-by": "this work is licensed under the creative commons attribution 4 0 international license",
+    "cc-by-sa": "this work is licensed under the creative commons attribution sharealike 4 0 international license",
+    "cc-by-nc": "this work is licensed under the creative commons attribution noncommercial 4 0 international license",
+    "cc-by-nd": "this work is licensed under the creative commons attribution noderivatives 4 0 international license",
+    "cc-by-nc-sa": "this work is licensed under the creative commons attribution noncommercial sharealike 4 0 international license",
+    "cc-by-nc-nd": "this work is licensed under the creative commons attribution noncommercial noderivatives 4 0 international license",
     "cc0": "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
 }
 #: Words of a match worth chaining, words that may lie between two of them, and the share of a notice's paragraph that must be covered.
@@ -159,11 +182,25 @@ class LicenceAutomaton:
                     spans.append(chain)
                     fresh = length
                 chain.update(end=end, place=place, n_words=end - chain["first_word"], n_covered=chain["n_covered"] + fresh)
-        spans = [s for s in spans if s["n_covered"] >= COVERED * s["size"]]
+        spans = _best_covered([s for s in spans if s["n_covered"] >= COVERED * s["size"]])
         share = max((s["n_covered"] / s["size"] for s in spans), default=0.0)
         return [{k: s[k] for k in ("label", "first_word", "n_words", "n_covered")} for s in spans], share
 
 
+def _best_covered(spans: list[dict]) -> list[dict]:
+    """The spans without those whose words mostly stand in a span of another licence that is nearer to its notice.
+
+    Related notices differ in a word or two. The nearer one has fewer words left over, in the text and in the notice.
+    """
+    kept: list[dict] = []
+    left_over = lambda s: s["n_words"] + s["size"] - 2 * s["n_covered"]
+    for span in sorted(spans, key=lambda s: (left_over(s), -s["n_covered"])):
+        shared = lambda other: min(span["end"], other["end"]) - max(span["first_word"], other["first_word"])
+        if not any(other["label"] != span["label"] and left_over(other) < left_over(span) and shared(other) > span["n_words"] / 2 for other in kept):
+            kept.append(span)
+    return sorted(kept, key=lambda s: (s["first_word"], s["label"]))
+
+
 def scan_text(text: str | None, automaton: LicenceAutomaton) -> dict:
     words = (text or "").encode().translate(TO_WORDS).split()
     found, matches = automaton.read(words)
@@ -182,7 +219,8 @@ def licence_scan(text: Column, phrases: dict[str, str] = PHRASES, notices: dict[
     Words are runs of ASCII letters, digits and non-ASCII characters, A-Z in lower
     case. ``n_base`` counts the places of the phrases, ``first_word`` and ``last_word`` are the smallest and
     largest of their starts; ``labels`` adds the notices of which at least half of a
-    paragraph stands in the text, described by ``spans``. ``score`` is 1 for a named licence, else the
+    paragraph stands in the text, described by ``spans``; of related notices that differ in a word or two, the nearest
+    one counts. ``score`` is 1 for a named licence, else the
     largest covered share of such a paragraph. Null and empty texts have no words and no labels.
     """
     @F.pandas_udf(RESULT)

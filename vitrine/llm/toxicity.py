@@ -34,7 +34,8 @@ SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine e
 #: Digits and signs that stand for letters in disguised words.
 DISGUISES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"})
 EDGES = ".,;:!?\"'()[]{}<>|*_-–—…«»“”"
-DISGUISED = re.compile(r"[^\W\d_]+[\d@$!*]+[^\W\d_]+")
+#: A match begins with a run of letters, and each run is read once, so that long unbroken strings take no longer than others.
+DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++[\d@$!*]++[^\W\d_]+")
 #: Lengths of the word beginnings that the lexicon may hold besides whole words.
 STEMS = (4, 5, 6)
 #: Likelihood ratio that a stem must reach to count as evidence, and how near a pronoun counts as close.

@@ -26,6 +26,9 @@ RECORDS_PER_FILE = 5_000
 #: Fields of a record as it stands in a file; ``segment`` is null for whole records.
 RECORD = "record_id string, record_type string, uri string, refers_to string, origin string, segment int, total long, block binary"
 
+#: What a revisit record says of its payload: it is that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 
 def chunked(payload: bytes, size: int) -> bytes:
     """HTTP chunked framing."""
@@ -70,7 +73,7 @@ def page_records(record_id: str, uri: str | None, payload: bytes, refers_to: str
     """The records of one page: a revisit, a response, or a response and its continuations."""
     about = {"WARC_Target_URI": re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", uri or "") or None, "Content_Type": "application/http; msgtype=response"}
     if refers_to:
-        yield _record("revisit", record_id, HTTP_HEAD, WARC_Refers_To=f"<{refers_to}>", **about)
+        yield _record("revisit", record_id, HTTP_HEAD, WARC_Refers_To=f"<{refers_to}>", WARC_Profile=SAME_PAYLOAD, **about)
         return
     message = HTTP_HEAD + chunked(payload, chunk_bytes)
     parts = [message[k:k + segment_bytes] for k in range(0, len(message), segment_bytes)]
