@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["crawl_pages", "crawl_ledger", "raw_listings", "listing_hits", "training_rows"]
+TABLES = ["crawl_pages", "crawl_ledger", "raw_listings", "listing_hits", "training_rows", "training_captures"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -46,5 +46,7 @@ def assert_same(spark_df, tables_dir: str, sql: str) -> None:
     got = sorted((tuple(norm(x) for x in r) for r in spark_df.collect()), key=_key)
     want = sorted((tuple(norm(x) for x in r) for r in expected), key=_key)
     assert len(got) == len(want)
+    # Rounding may fall either way where sums were added in another order.
+    near = lambda a, b: a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-8)
     for g, w in zip(got, want):
-        assert g == w
+        assert len(g) == len(w) and all(map(near, g, w)), (g, w)

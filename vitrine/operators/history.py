@@ -23,7 +23,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.session import checkpoint_root
@@ -163,3 +163,24 @@ def change_intervals(df: DataFrame, key: str, order: list[str], value: str, star
         F.col(value),
         F.when(~F.isnan(prev), prev).alias("prev_value"),
     )
+
+
+def known_before(rows: DataFrame, key: str, at: str, columns: list[str], label: str) -> DataFrame:
+    """What was known of each row's values before its time ``at``: earlier rows with the same value and their mean label.
+
+    Adds ``COLUMN_count`` and ``COLUMN_label_average`` for each of ``columns`` to ``key`` (unique) and
+    ``at``; both are 0 for NULL and for values not seen earlier, and NaN labels are skipped. Rows are
+    first summed per value and time, so a value on a third of the rows is a short history.
+    """
+    known = F.col(label).isNotNull() & ~F.isnan(label)
+    values = rows.select(key, at, F.when(known, F.col(label).cast("double")).alias("label"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns])).alias("of")).select(key, at, "label", "of.*")
+    moments = values.where("value IS NOT NULL").groupBy("feature", "value", at).agg(
+        F.count(F.lit(1)).alias("n"), F.count("label").alias("n_labels"), F.sum("label").alias("labels"))
+    earlier = Window.partitionBy("feature", "value").orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0))
+    history = moments.select("feature", "value", at, so_far("n").alias("n"), F.coalesce(F.try_divide(so_far("labels"), so_far("n_labels")), F.lit(0.0)).alias("average"))
+    found = values.join(history, ["feature", "value", at], "left")
+    of = lambda c, figure, nothing: F.coalesce(F.max(F.when(F.col("feature") == c, F.col(figure))), F.lit(nothing))
+    return found.groupBy(key, at).agg(*[figure for c in columns for figure in (
+        of(c, "n", 0).cast("bigint").alias(f"{c}_count"), of(c, "average", 0.0).alias(f"{c}_label_average"))])

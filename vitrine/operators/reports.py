@@ -232,12 +232,12 @@ def brand_variants(hits: DataFrame) -> DataFrame:
             .where(F.col("n_variants") >= 2))
 
 
-def _seller_prices(hits: DataFrame) -> DataFrame:
-    """Distinct hits with a product, a seller and a finite price above 0."""
+def _seller_prices(hits: DataFrame, *others: str) -> DataFrame:
+    """Distinct hits with a product, a seller and a finite price above 0, and any ``others`` of their fields."""
     price = F.col("price")
     usable = price.isNotNull() & ~F.isnan(price) & (price > 0) & (price < float("inf"))
     rows = hits.where(F.col("objectID").isNotNull() & F.col("seller_name").isNotNull() & usable)
-    return distinct_hits(rows, ["objectID", "seller_name", "price", "captured_at"]).withColumn("seller", seller_of())
+    return distinct_hits(rows, ["objectID", "seller_name", "price", "captured_at", *others]).withColumn("seller", seller_of())
 
 
 def seller_price_competition(hits: DataFrame) -> DataFrame:
@@ -279,3 +279,28 @@ def seller_price_index(hits: DataFrame) -> DataFrame:
     so_far = F.sum(F.coalesce("log_link", F.lit(0.0))).over(Window.partitionBy("seller").orderBy("day"))
     return links.select("seller", "day", "n_products", "n_matched", F.exp("log_link").alias("link"),
                         (100 * F.exp(so_far)).alias("price_index"))
+
+
+#: How far back an earlier price counts for an announced discount.
+PRIOR_DAYS = 30
+
+
+def promotion_price_check(hits: DataFrame) -> DataFrame:
+    """Every promotion with the seller's own lowest price of the 30 days before it and the discount that this leaves.
+
+    A promotion is an unbroken run of a seller's offers of one product with a discount above 0.
+    """
+    offers = _seller_prices(hits, "discount").withColumn("at", F.unix_micros("captured_at"))
+    of_seller = Window.partitionBy("objectID", "seller")
+    in_order = of_seller.orderBy("captured_at", "file_name", "hit_pos")
+    promoted = F.coalesce(nan_to_null(F.col("discount")) > 0, F.lit(False))
+    before = of_seller.orderBy("at").rangeBetween(-PRIOR_DAYS * 86_400_000_000, -1)
+    marked = offers.select("*", promoted.alias("promoted"), F.min("price").over(before).alias("prior_price"))
+    # Offers without a discount in between number the runs.
+    runs = marked.withColumn("run", F.count_if(~F.col("promoted")).over(in_order)).where("promoted")
+    first = F.struct("captured_at", "file_name", "hit_pos", "discount", "price", "prior_price")
+    return runs.groupBy("objectID", "seller", "run").agg(
+        F.min(first).alias("first"), F.max("captured_at").alias("ended_at"), F.count(F.lit(1)).alias("n_offers"),
+    ).select(
+        "first.file_name", "first.hit_pos", "objectID", "seller", F.col("first.captured_at").alias("started_at"), "ended_at", "n_offers",
+        "first.discount", "first.price", "first.prior_price", (100 * (1 - F.col("first.price") / F.col("first.prior_price"))).alias("real_discount"))

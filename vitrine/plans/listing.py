@@ -126,6 +126,11 @@ def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.price_change_history(listing_hits(spark, tables_dir))
 
 
+def promotion_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Announced discounts beside the seller's own lowest price of the 30 days before."""
+    return R.promotion_price_check(listing_hits(spark, tables_dir))
+
+
 def daily_capture_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture volume per UTC day and the house seller's share."""
     return R.daily_capture_stats(listing_hits(spark, tables_dir))
@@ -465,3 +470,27 @@ chain AS (SELECT seller, n, 100.0::DOUBLE AS price_index FROM numbered WHERE n =
           FROM chain c JOIN numbered x ON x.seller = c.seller AND x.n = c.n + 1)
 SELECT seller, day, n_products, n_matched, link, price_index FROM numbered JOIN chain USING (seller, n)
 """
+
+PROMOTION_CHECK_SQL = f"""
+WITH {_DISTINCT_HITS},
+offers AS (SELECT file_name, hit_pos, objectID, {_strip_sql('seller_name')} AS seller, captured_at, price,
+                  CASE WHEN NOT isnan(discount) THEN discount END AS discount
+           FROM distinct_hits
+           WHERE objectID IS NOT NULL AND seller_name IS NOT NULL AND isfinite(price) AND price > 0),
+flagged AS (SELECT *, coalesce(discount > 0, false) AS promoted,
+                   coalesce(lag(discount > 0) OVER w, false) AS follows
+            FROM offers WINDOW w AS (PARTITION BY objectID, seller ORDER BY captured_at, file_name, hit_pos)),
+runs AS (SELECT *, sum(CASE WHEN promoted AND NOT follows THEN 1 ELSE 0 END) OVER
+                   (PARTITION BY objectID, seller ORDER BY captured_at, file_name, hit_pos) AS run
+         FROM flagged),
+starts AS (SELECT *, max(captured_at) OVER r AS ended_at, count(*) OVER r AS n_offers
+           FROM runs WHERE promoted WINDOW r AS (PARTITION BY objectID, seller, run)),
+firsts AS (SELECT * FROM starts WHERE NOT follows),
+priors AS (SELECT f.file_name, f.hit_pos, min(o.price) AS prior_price
+           FROM firsts f JOIN offers o ON o.objectID = f.objectID AND o.seller = f.seller
+            AND o.captured_at < f.captured_at AND o.captured_at >= f.captured_at - INTERVAL 720 HOUR
+           GROUP BY ALL)
+SELECT file_name, hit_pos, objectID, seller, captured_at AS started_at, ended_at, n_offers, discount, price, prior_price,
+       100 * (1 - price / prior_price) AS real_discount
+FROM firsts LEFT JOIN priors USING (file_name, hit_pos)
+"""

@@ -20,6 +20,7 @@ from vitrine.operators.encoders import (
     ColumnsRenamer,
     sanitize_labels,
 )
+from vitrine.operators.history import known_before
 from vitrine.operators.hits import facet_entries
 from vitrine.operators.relational import dense_ordinal
 from vitrine.operators.reports import catalog_from_hits
@@ -30,6 +31,8 @@ CATEGORICAL_FEATURES = ["seller_name", "brand_name", "categories_l0", "categorie
 NUMERIC_FEATURES = ["price", "discount", "rating", "rating_count", "n_thumbnails", "n_attributes",
                     "n_topsales", "has_free_delivery", "on_sale"]
 BOOST_PARAMS = {"learning_rate": 0.2, "max_depth": 4, "max_bin": 64, "min_data_in_leaf": 20, "seed": 7}
+#: Columns whose values have a history of their own.
+HISTORY_COLUMNS = ["seller_name", "brand_name", "categories_l1"]
 
 OUT_OF_TIME_CUT = datetime(2026, 3, 23, tzinfo=timezone.utc)
 
@@ -82,6 +85,13 @@ def feature_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
         "seller_name_rating_average")
 
 
+def training_features_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seller, brand and category history of each captured training row, as known before its capture."""
+    times = training_captures(spark, tables_dir).groupBy("row_id").agg(F.max("captured_at").alias("captured_at"))
+    rows = training_rows(spark, tables_dir).select("row_id", "label", *HISTORY_COLUMNS).join(times, "row_id")
+    return known_before(rows, "row_id", "captured_at", HISTORY_COLUMNS, "label")
+
+
 def sanitize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribute facet labels turned into safe, unique ASCII column names."""
     return sanitize_labels(facet_entries(listing_hits(spark, tables_dir)))
@@ -210,3 +220,14 @@ FROM training_rows t
 LEFT JOIN s ON t.seller_name = s.seller_name LEFT JOIN b ON t.brand_name = b.brand_name
 LEFT JOIN c ON t.categories_l0 = c.categories_l0 LEFT JOIN r ON t.seller_name = r.seller_name
 """
+
+_AS_OF_SQL = """(SELECT count(*) FROM timed e WHERE e.{0} = t.{0} AND e.captured_at < t.captured_at) AS {0}_count,
+       coalesce((SELECT avg(e.label) FROM timed e
+                 WHERE e.{0} = t.{0} AND e.captured_at < t.captured_at AND NOT isnan(e.label)), 0) AS {0}_label_average"""
+FEATURES_AS_OF_SQL = f"""
+WITH times AS (SELECT row_id, max(captured_at) AS captured_at FROM training_captures GROUP BY row_id),
+timed AS (SELECT * FROM training_rows JOIN times USING (row_id))
+SELECT row_id, captured_at,
+       {(","+chr(10)+"       ").join(_AS_OF_SQL.format(c) for c in HISTORY_COLUMNS)}
+FROM timed t
+"""
