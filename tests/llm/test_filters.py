@@ -78,7 +78,8 @@ def test_leaks_against_all_placements(spark):
         texts.append(", ".join(words))
     docs = spark.createDataFrame(rows_of(texts + odd_texts()), SCHEMA)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    leaks = docs.select("doc_id", F.explode(decontamination.benchmark_leaks(F.col("text"), benchmark)).alias("leak")).select("doc_id", "leak.*").collect()
+    named = docs.select("doc_id", decontamination.text_digest(F.col("text")).alias("digest"))
+    leaks = named.join(decontamination.benchmark_leaks(docs, benchmark), "digest").collect()
     found = {(r.doc_id, r.item_id): r.n_same for r in leaks}
     expected = {(d, i): n for d, t in enumerate(texts) for i, item in items[:6] if (n := plain_overlaps(t, item))}
     assert found == expected and all(5 * r.n_same >= 4 * r.n_words for r in leaks)
@@ -86,15 +87,32 @@ def test_leaks_against_all_placements(spark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {r.doc_id for r in docs.collect()} - {d for d, _ in found}
 
 
-def test_leaks_with_replaced_words_at_any_place():
+def test_leaks_with_replaced_words_at_any_place(spark):
+    items, texts = [], {}
     for size in (1, 4, 5, 7, 9, 10, 12, 13, 14, 15, 16, 20, 25):
-        item = [f"b{k}" for k in range(size)]
-        texts = [" ".join("changed" if k in places else w for k, w in enumerate(item))
-                 for n in range(min(size // 5, 3) + 1) for places in combinations(range(size), n)]
-        padded = [f"some words before {t} and after" for t in texts]
-        index = decontamination.PassageIndex([(1, " ".join(item))])
-        for text, leaks in zip(texts + padded, index.search(texts + padded)):
-            assert [r["n_same"] for r in leaks] == [size - text.count("changed")]
+        item = [f"b{size}x{k}" for k in range(size)]
+        items.append((size, " ".join(item)))
+        for n in range(min(size // 5, 3) + 1):
+            for places in combinations(range(size), n):
+                text = " ".join("changed" if k in places else w for k, w in enumerate(item))
+                texts[text] = texts[f"some words before {text} and after"] = (size, size - n)
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    leaks = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    found = docs.join(leaks, decontamination.text_digest(F.col("text")) == F.col("digest")).collect()
+    assert len(found) == len(texts) and {r.text: (r.item_id, r.n_same) for r in found} == texts
+
+
+def test_leaks_do_not_depend_on_the_filter(spark, monkeypatch):
+    """A full filter lets every seed pass, as for a benchmark far larger than it."""
+    rng = random.Random(5)
+    items = [(k, " ".join(f"b{rng.randrange(40)}" for _ in range(rng.choice([6, 15, 40])))) for k in range(200)] + [(500, "b1 b2 b3 b4 b5 b6")] * 2
+    texts = [" ".join(f"b{rng.randrange(40)}" for _ in range(30)) + " " + rng.choice(items)[1] for _ in range(100)]
+    docs = spark.createDataFrame([(t,) for t in texts + texts[:10]], "text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    usual = sorted(decontamination.benchmark_leaks(docs, benchmark).collect())
+    monkeypatch.setattr(decontamination, "FEWEST_BITS", 64)
+    monkeypatch.setattr(decontamination, "MOST_BITS", 64)
+    assert len(usual) >= 100 and sorted(decontamination.benchmark_leaks(docs, benchmark).collect()) == usual
 
 
 def test_benchmark_without_items(spark):

@@ -1,32 +1,76 @@
 """Finding benchmark passages in training texts with spaced seeds.
 
 A seed hashes the words at the marked places of a mask and ignores the others, so a
-passage is found even if some of its words were replaced. Seeds of the benchmark are
-joined to those of the training texts inside the tasks that read the texts; around
-each hit the two word sequences are compared place by place.
+passage is found even if some of its words were replaced. Spark joins the seeds of
+the training texts to those of the benchmark, and the two word sequences around each
+hit are compared place by place.
+
+Neither the benchmark nor the texts have to fit in the memory of one machine. What every task holds is a filter of
+at most 32 MB, which keeps most seeds that no benchmark item has out of the join. A
+larger benchmark makes it let more of them pass, which costs time but changes no result.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import read_table
+from vitrine.llm.common import packed, read_table, staged
 
 #: Places that count (1) and places that may differ (0). However the differences lie in an overlap of 13 or more words, one of these masks fits between them.
 MASKS = ("11111001", "1101000111", "110001010011", "101011000011")
 #: An overlap counts from so many words on, or from the whole item if that is shorter, and if it has so many equal words for each that differs (80%).
 LEAST_WORDS, EQUAL_PER_DIFFERENCE = 13, 4
-#: Benchmark characters indexed at a time; a larger benchmark is searched for in several parts, all of which each task holds.
-PART_CHARS = 2_000_000
+#: Bits of the filter: 16 for each seed and word of the benchmark, within these bounds.
+FEWEST_BITS, MOST_BITS = 1 << 16, 1 << 28
+#: Word hashes that a task remembers, and texts that it searches at a time.
+REMEMBERED_WORDS, TEXTS_AT_A_TIME = 1_000_000, 500
 
 WORDS = re.compile(r"[^\W_]+")
-LEAK = "array<struct<item_id:long,first_word:int,n_words:int,n_same:int>>"
+PASSAGE = "passage long, text string, codes array<long>, seeds array<long>, places array<int>"
+SUSPECT = "digest binary, codes array<long>, seeds array<long>, places array<int>"
+OVERLAP = "first int, n_words int, n_same int"
+
+
+class SeedFilter:
+    """A bit for each seed and word of the benchmark; others mostly find theirs unset."""
+
+    def __init__(self, keys: DataFrame, count: int) -> None:
+        self.bits = min(MOST_BITS, max(FEWEST_BITS, 1 << (16 * count).bit_length()))
+        slots = keys.select(F.col("key").bitwiseAND(F.lit(self.bits - 1)).alias("slot"))
+        cells = slots.groupBy(F.shiftright("slot", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 AS int)))").alias("bits")).toPandas()
+        self.cells = np.zeros(self.bits // 64, np.int64)
+        self.cells[cells["cell"].to_numpy(np.int64)] = cells["bits"]
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        slots = keys & (self.bits - 1)
+        return (self.cells[slots >> 6] >> (slots & 63)) & 1 == 1
+
+
+class WordCodes(dict):
+    """The hash of each word; 0 for a word that the filter stops."""
+
+    def __init__(self, known: SeedFilter | None = None) -> None:
+        self.known = known
+
+    def __missing__(self, word: str) -> int:
+        code = xxhash.xxh64_intdigest(word) >> 1 | 1
+        if self.known is not None and not self.known.passes(np.array([code]))[0]:
+            code = 0
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = code
+        return code
+
+    def of(self, text: str | None) -> list[int]:
+        return [self[w] for w in WORDS.findall((text or "").lower())]
 
 
 def _seeds(codes: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -34,11 +78,11 @@ def _seeds(codes: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.nda
     starts = np.arange(max(0, len(codes) - mask[-1]))
     for k in mask:
         starts = starts[codes[starts + k] != 0]
-    hashes = np.full(len(starts), len(mask), np.uint64)
+    hashes = np.full(len(starts), xxhash.xxh64_intdigest(str(mask)), np.uint64)
     for k in mask:
-        hashes = (hashes ^ codes[starts + k]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes = (hashes ^ codes[starts + k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
-    return starts, hashes
+    return starts, hashes.view(np.int64)
 
 
 def _short_masks(size: int) -> list[tuple[int, ...]]:
@@ -47,54 +91,48 @@ def _short_masks(size: int) -> list[tuple[int, ...]]:
     return [tuple(np.concatenate(pair).tolist()) for pair in combinations(parts, min(2, len(parts)))]
 
 
-class PassageIndex:
-    """Spaced seeds of some benchmark items."""
-
-    def __init__(self, items: list[tuple[int | None, str]]) -> None:
-        split = [(i, WORDS.findall(text.lower())) for i, text in items]
-        self.ids = [i for i, words in split if words]
-        texts = [words for _, words in split if words]
-        vocabulary = sorted({w for words in texts for w in words})
-        codes = np.random.default_rng(0).integers(1, 2**63, len(vocabulary)).astype(np.uint64)
-        self.code = dict(zip(vocabulary, codes.tolist()))
-        self.items = [np.array([self.code[w] for w in words], np.uint64) for words in texts]
-        spaced = [tuple(k for k, c in enumerate(m) if c == "1") for m in MASKS]
-        self.gap = max(map(len, MASKS))
-        found: dict[tuple[int, ...], list[tuple[int, int, int]]] = {}
-        for n, t in enumerate(self.items):
-            for mask in spaced if len(t) >= LEAST_WORDS else _short_masks(len(t)):
-                first = mask[0]
-                mask = tuple(k - first for k in mask)
-                places = t if len(t) >= LEAST_WORDS else t[first:first + mask[-1] + 1]
-                found.setdefault(mask, []).extend((h, n, first + s) for s, h in zip(*(x.tolist() for x in _seeds(places, mask))))
-        self.seeds = []
-        for mask, seeds in found.items():
-            table = np.array(sorted(seeds), np.uint64)
-            self.seeds.append((mask, table[:, 0], table[:, 1:].astype(np.int64)))
-
-    def search(self, texts: list[str | None]) -> list[list[dict]]:
-        """For each text, the items it overlaps with, each with its largest overlap."""
-        get, gap = self.code.get, [0] * self.gap
-        parts = [[get(w, 0) for w in WORDS.findall((t or "").lower())] for t in texts]
-        starts = np.cumsum([0] + [len(p) + self.gap for p in parts])
-        codes = np.array([c for p in parts for c in (*p, *gap)], np.uint64)
-        hits = set()
-        for mask, hashes, places in self.seeds:
-            at, wanted = _seeds(codes, mask)
-            low, high = np.searchsorted(hashes, wanted, "left"), np.searchsorted(hashes, wanted, "right")
-            at, low, count = at[high > low], low[high > low], (high - low)[high > low]
-            seed = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            hits.update(zip(places[seed, 0].tolist(), (np.repeat(at, count) - places[seed, 1]).tolist(), (np.searchsorted(starts, np.repeat(at, count), "right") - 1).tolist()))
-        leaks: list[dict[int, dict]] = [{} for _ in texts]
-        for item, shift, text in sorted(hits):
-            words = self.items[item]
-            low, high = max(0, starts[text] - shift), min(len(words), starts[text] + len(parts[text]) - shift)
-            equal = np.zeros(len(words), bool)
-            equal[low:high] = words[low:high] == codes[shift + low:shift + high]
-            first, size, same = _best_overlap(equal, min(LEAST_WORDS, len(words)))
-            if same > leaks[text].get(item, {"n_same": 0})["n_same"]:
-                leaks[text][item] = {"item_id": self.ids[item], "first_word": max(0, int(shift + first - starts[text])), "n_words": size, "n_same": same}
-        return [list(found.values()) for found in leaks]
+def _item_masks(size: int) -> list[tuple[int, tuple[int, ...]]]:
+    """For an item of ``size`` words, its masks from their first place on, and that place."""
+    masks = _short_masks(size) if size < LEAST_WORDS else [tuple(k for k, c in enumerate(m) if c == "1") for m in MASKS]
+    return [(mask[0], tuple(k - mask[0] for k in mask)) for mask in masks]
+
+
+def _indexed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The word hashes and seeds of benchmark texts; texts without words are left out."""
+    of_word = WordCodes()
+    for frame in frames:
+        rows = []
+        for passage, text in zip(frame["passage"], frame["text"]):
+            codes = np.array(of_word.of(text), np.int64)
+            if len(codes):
+                # A short item is compared as a whole, so each of its masks has one place.
+                parts = [(first, codes[first:] if len(codes) >= LEAST_WORDS else codes[first:first + mask[-1] + 1], mask) for first, mask in _item_masks(len(codes))]
+                found = [(first + at, hashes) for first, part, mask in parts for at, hashes in [_seeds(part, mask)]]
+                rows.append((passage, text, codes, np.concatenate([h for _, h in found]), np.concatenate([at for at, _ in found])))
+        yield pd.DataFrame(rows, columns=["passage", "text", "codes", "seeds", "places"])
+
+
+def _suspects(masks: list[tuple[int, ...]], known: SeedFilter):
+    """Search for texts with seeds that pass the filter."""
+    gap = [0] * max((mask[-1] + 1 for mask in masks), default=1)
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        of_word = WordCodes(known)
+        for frame in frames:
+            for k in range(0, len(frame), TEXTS_AT_A_TIME):
+                part = frame.iloc[k:k + TEXTS_AT_A_TIME]
+                texts = [of_word.of(t) for t in part["text"]]
+                starts = np.cumsum([0] + [len(t) + len(gap) for t in texts])
+                codes = np.array([c for t in texts for c in (*t, *gap)], np.int64)
+                found = [(at[passed], hashes[passed]) for mask in masks for at, hashes in [_seeds(codes, mask)] for passed in [known.passes(hashes)]]
+                at, hashes = (np.concatenate([np.zeros(0, np.int64), *(f[n] for f in found)]) for n in (0, 1))
+                order = np.argsort(at, kind="stable")
+                at, hashes = at[order], hashes[order]
+                ends = np.searchsorted(at, starts)
+                yield pd.DataFrame(
+                    [(part["digest"].iloc[n], codes[starts[n]:starts[n] + len(texts[n])], hashes[ends[n]:ends[n + 1]], at[ends[n]:ends[n + 1]] - starts[n])
+                     for n in np.flatnonzero(np.diff(ends))], columns=["digest", "codes", "seeds", "places"])
+    return search
 
 
 def _best_overlap(same: np.ndarray, least: int) -> tuple[int, int, int]:
@@ -112,42 +150,61 @@ def _best_overlap(same: np.ndarray, least: int) -> tuple[int, int, int]:
     return start, end - start, int(counts[end])
 
 
-def benchmark_leaks(text: Column, benchmark: DataFrame) -> Column:
-    """The benchmark items that a text overlaps with, as an array of structs; empty for clean texts.
+def _overlaps(item: pd.Series, window: pd.Series, shift: pd.Series) -> pd.DataFrame:
+    """The largest overlap of each item with the words of a text that stand beside it if the item starts at word ``shift``."""
+    found = []
+    for codes, words, start in zip(item, window, shift):
+        equal, before = np.zeros(len(codes), bool), max(0, -start)
+        equal[before:before + len(words)] = codes[before:before + len(words)] == words
+        found.append(_best_overlap(equal, min(LEAST_WORDS, len(codes))))
+    return pd.DataFrame(found, columns=["first", "n_words", "n_same"])
+
+
+def text_digest(text: Column) -> Column:
+    """The key by which :func:`benchmark_leaks` names a text."""
+    return F.unhex(F.md5(text))
+
+
+def benchmark_leaks(texts: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The benchmark items that each text overlaps with: ``digest``, ``item_id``, ``first_word``, ``n_words`` and ``n_same``.
 
     Words are runs of letters and digits, compared in lower case. An item counts if
     some stretch of at least 13 of its words, or all of a shorter item, stands in the text with at
-    least 80% of the words equal in place; words cut off by an end of the text count as different. Items without words match nothing;
-    repeated items are reported each. Null and empty texts are clean.
-
-    The benchmark is indexed on the driver and sent to every task, so it has to fit in the
-    memory of both: about 20 MB a million characters in a task, and 125 MB while a part is indexed.
+    least 80% of the words equal in place; words cut off by an end of the text count as different.
+    The overlap with most equal words is returned, the first of equals. Items without words match nothing;
+    repeated items are reported each, equal texts once, under their :func:`text_digest`.
+    Null and empty texts are clean.
     """
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = chars // PART_CHARS + 1
-    found = []
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        found.append(_search(PassageIndex([(r.item_id, r.text) for r in rows]))(text))
-    return F.concat(*found)
-
-
-def _search(index: PassageIndex):
-    @F.pandas_udf(LEAK)
-    def of_batch(texts: pd.Series) -> pd.Series:
-        step = 500
-        return pd.Series([leaks for k in range(0, len(texts), step) for leaks in index.search(texts.iloc[k:k + step].tolist())], dtype=object)
-    return of_batch
+    numbered = items.select("text").distinct().select(F.monotonically_increasing_id().alias("passage"), "text")
+    passages = staged(numbered.mapInPandas(_indexed, PASSAGE), "benchmark-passages")
+    sizes = passages.groupBy(F.least(F.size("codes"), F.lit(LEAST_WORDS)).alias("size")).agg(F.sum(F.size("codes") + F.size("seeds")).alias("keys")).collect()
+    masks = sorted({mask for r in sizes for _, mask in _item_masks(r["size"])})
+    known = SeedFilter(passages.select(F.explode(F.concat("codes", "seeds")).alias("key")), sum(r["keys"] for r in sizes))
+
+    named = texts.select(text_digest(F.col(text_col)).alias("digest"), F.col(text_col).alias("text")).where("text != ''")
+    suspects = staged(named.mapInPandas(_suspects(masks, known), SUSPECT).dropDuplicates(["digest"]), "benchmark-suspects")
+    seeds = passages.select("passage", F.explode(F.arrays_zip("seeds", "places")).alias("of_item")).select("passage", "of_item.*")
+    hits = suspects.select("digest", F.explode(F.arrays_zip("seeds", "places")).alias("of_text")).select("digest", "of_text.seeds", F.col("of_text.places").alias("at"))
+    placed = hits.join(seeds, "seeds").select("digest", "passage", (F.col("at") - F.col("places")).alias("shift")).distinct()
+    beside = (placed.join(suspects.select("digest", F.col("codes").alias("words")), "digest").join(passages.select("passage", "codes"), "passage")
+              .select("digest", "passage", "shift", "codes", F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.size("codes") + F.least("shift", F.lit(0))).alias("window")))
+    compared = beside.select("digest", "passage", "shift", F.pandas_udf(_overlaps, OVERLAP)("codes", "window", "shift").alias("found")).where("found.n_same > 0")
+    first_word = F.greatest(F.col("shift") + F.col("found.first"), F.lit(0))
+    largest = compared.groupBy("digest", "passage").agg(F.max(F.struct("found.n_same", (-first_word).alias("before"), "found.n_words")).alias("found"))
+    return (largest.join(passages.select("passage", "text"), "passage").join(items, "text")
+            .select("digest", "item_id", (-F.col("found.before")).alias("first_word"), "found.n_words", "found.n_same"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that overlap with no benchmark item."""
-    return docs.where(F.size(benchmark_leaks(F.col(text_col), benchmark)) == 0)
+    leaking = staged(benchmark_leaks(docs, benchmark, text_col).select("digest").distinct(), "leaking-texts")
+    return packed(docs, digest=text_digest(F.col(text_col))).join(leaking, "digest", "left_anti").select("row.*")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document: where, how long, and how much of it is equal."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    leaks = docs.select("doc_id", F.explode(benchmark_leaks(F.col("text"), read_table(spark, tables_dir, "benchmark"))).alias("leak"))
-    return leaks.select("doc_id", "leak.*", (F.col("leak.n_same") / F.col("leak.n_words")).alias("similarity"))
+    leaks = staged(benchmark_leaks(docs, read_table(spark, tables_dir, "benchmark")), "benchmark-leaks")
+    return (docs.select("doc_id", text_digest(F.col("text")).alias("digest")).join(leaks, "digest").drop("digest")
+            .withColumn("similarity", F.col("n_same") / F.col("n_words")))
