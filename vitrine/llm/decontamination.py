@@ -28,30 +28,30 @@ from vitrine.llm.common import packed, read_table, staged
 MASKS = ("11111001", "1101000111", "110001010011", "101011000011")
 #: An overlap counts from so many words on, or from the whole item if that is shorter, and if it has so many equal words for each that differs (80%).
 LEAST_WORDS, EQUAL_PER_DIFFERENCE = 13, 4
-#: Bits of the filter: 16 for each seed and word of the benchmark, within these bounds.
+#: Bits of the filter: 256 for each seed and word of the benchmark, within these bounds.
 FEWEST_BITS, MOST_BITS = 1 << 16, 1 << 28
 #: Word hashes that a task remembers, and texts that it searches at a time.
 REMEMBERED_WORDS, TEXTS_AT_A_TIME = 1_000_000, 500
 
 WORDS = re.compile(r"[^\W_]+")
 PASSAGE = "passage long, text string, codes array<long>, seeds array<long>, places array<int>"
-SUSPECT = "digest binary, codes array<long>, seeds array<long>, places array<int>"
+SUSPECT = "digest binary, start int, codes array<long>, seeds array<long>, places array<int>"
 OVERLAP = "first int, n_words int, n_same int"
 
 
 class SeedFilter:
-    """A bit for each seed and word of the benchmark; others mostly find theirs unset."""
+    """Two bits for each seed and word of the benchmark; others mostly find one of theirs unset."""
 
     def __init__(self, keys: DataFrame, count: int) -> None:
-        self.bits = min(MOST_BITS, max(FEWEST_BITS, 1 << (16 * count).bit_length()))
-        slots = keys.select(F.col("key").bitwiseAND(F.lit(self.bits - 1)).alias("slot"))
+        self.bits = min(MOST_BITS, max(FEWEST_BITS, 1 << (256 * count).bit_length()))
+        slots = keys.select(F.explode(F.array("key", F.shiftright("key", 32))).alias("slot")).select(F.col("slot").bitwiseAND(F.lit(self.bits - 1)).alias("slot"))
         cells = slots.groupBy(F.shiftright("slot", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 AS int)))").alias("bits")).toPandas()
         self.cells = np.zeros(self.bits // 64, np.int64)
         self.cells[cells["cell"].to_numpy(np.int64)] = cells["bits"]
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        slots = keys & (self.bits - 1)
-        return (self.cells[slots >> 6] >> (slots & 63)) & 1 == 1
+        low, high = keys & (self.bits - 1), keys >> 32 & (self.bits - 1)
+        return (self.cells[low >> 6] >> (low & 63)) & (self.cells[high >> 6] >> (high & 63)) & 1 == 1
 
 
 class WordCodes(dict):
@@ -112,8 +112,8 @@ def _indexed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["passage", "text", "codes", "seeds", "places"])
 
 
-def _suspects(masks: list[tuple[int, ...]], known: SeedFilter):
-    """Search for texts with seeds that pass the filter."""
+def _suspects(masks: list[tuple[int, ...]], known: SeedFilter, longest: int):
+    """Search for seeds that pass the filter; each goes with the words that an item of up to ``longest`` words can reach from it."""
     gap = [0] * max((mask[-1] + 1 for mask in masks), default=1)
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,10 +128,15 @@ def _suspects(masks: list[tuple[int, ...]], known: SeedFilter):
                 at, hashes = (np.concatenate([np.zeros(0, np.int64), *(f[n] for f in found)]) for n in (0, 1))
                 order = np.argsort(at, kind="stable")
                 at, hashes = at[order], hashes[order]
-                ends = np.searchsorted(at, starts)
+                text = np.searchsorted(starts, at, "right") - 1
+                first = np.maximum(at - longest, starts[text])
+                last = np.minimum(at + longest, starts[text + 1] - len(gap))
+                # Stretches that touch are one.
+                begins = np.flatnonzero(np.concatenate([[True], first[1:] > last[:-1]])) if len(at) else at
+                ends = np.append(begins[1:], len(at))
                 yield pd.DataFrame(
-                    [(part["digest"].iloc[n], codes[starts[n]:starts[n] + len(texts[n])], hashes[ends[n]:ends[n + 1]], at[ends[n]:ends[n + 1]] - starts[n])
-                     for n in np.flatnonzero(np.diff(ends))], columns=["digest", "codes", "seeds", "places"])
+                    [(part["digest"].iloc[text[b]], first[b] - starts[text[b]], codes[first[b]:last[e - 1]], hashes[b:e], at[b:e] - first[b])
+                     for b, e in zip(begins, ends) if e > b], columns=["digest", "start", "codes", "seeds", "places"])
     return search
 
 
@@ -178,19 +183,20 @@ def benchmark_leaks(texts: DataFrame, benchmark: DataFrame, text_col: str = "tex
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
     numbered = items.select("text").distinct().select(F.monotonically_increasing_id().alias("passage"), "text")
     passages = staged(numbered.mapInPandas(_indexed, PASSAGE), "benchmark-passages")
-    sizes = passages.groupBy(F.least(F.size("codes"), F.lit(LEAST_WORDS)).alias("size")).agg(F.sum(F.size("codes") + F.size("seeds")).alias("keys")).collect()
+    sizes = passages.groupBy(F.least(F.size("codes"), F.lit(LEAST_WORDS)).alias("size")).agg(
+        F.sum(F.size("codes") + F.size("seeds")).alias("keys"), F.max(F.size("codes")).alias("longest")).collect()
     masks = sorted({mask for r in sizes for _, mask in _item_masks(r["size"])})
     known = SeedFilter(passages.select(F.explode(F.concat("codes", "seeds")).alias("key")), sum(r["keys"] for r in sizes))
 
     named = texts.select(text_digest(F.col(text_col)).alias("digest"), F.col(text_col).alias("text")).where("text != ''")
-    suspects = staged(named.mapInPandas(_suspects(masks, known), SUSPECT).dropDuplicates(["digest"]), "benchmark-suspects")
+    suspects = staged(named.mapInPandas(_suspects(masks, known, max((r["longest"] for r in sizes), default=0)), SUSPECT).dropDuplicates(["digest", "start"]), "benchmark-suspects")
     seeds = passages.select("passage", F.explode(F.arrays_zip("seeds", "places")).alias("of_item")).select("passage", "of_item.*")
-    hits = suspects.select("digest", F.explode(F.arrays_zip("seeds", "places")).alias("of_text")).select("digest", "of_text.seeds", F.col("of_text.places").alias("at"))
-    placed = hits.join(seeds, "seeds").select("digest", "passage", (F.col("at") - F.col("places")).alias("shift")).distinct()
-    beside = (placed.join(suspects.select("digest", F.col("codes").alias("words")), "digest").join(passages.select("passage", "codes"), "passage")
-              .select("digest", "passage", "shift", "codes", F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.size("codes") + F.least("shift", F.lit(0))).alias("window")))
-    compared = beside.select("digest", "passage", "shift", F.pandas_udf(_overlaps, OVERLAP)("codes", "window", "shift").alias("found")).where("found.n_same > 0")
-    first_word = F.greatest(F.col("shift") + F.col("found.first"), F.lit(0))
+    hits = suspects.select("digest", "start", F.explode(F.arrays_zip("seeds", "places")).alias("of_text")).select("digest", "start", "of_text.seeds", F.col("of_text.places").alias("at"))
+    placed = hits.join(seeds, "seeds").select("digest", "start", "passage", (F.col("at") - F.col("places")).alias("shift")).distinct()
+    beside = (placed.join(suspects.select("digest", "start", F.col("codes").alias("words")), ["digest", "start"]).join(passages.select("passage", "codes"), "passage")
+              .select("digest", "start", "passage", "shift", "codes", F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.size("codes") + F.least("shift", F.lit(0))).alias("window")))
+    compared = beside.select("digest", "start", "passage", "shift", F.pandas_udf(_overlaps, OVERLAP)("codes", "window", "shift").alias("found")).where("found.n_same > 0")
+    first_word = F.col("start") + F.greatest(F.col("shift") + F.col("found.first"), F.lit(0))
     largest = compared.groupBy("digest", "passage").agg(F.max(F.struct("found.n_same", (-first_word).alias("before"), "found.n_words")).alias("found"))
     return (largest.join(passages.select("passage", "text"), "passage").join(items, "text")
             .select("digest", "item_id", (-F.col("found.before")).alias("first_word"), "found.n_words", "found.n_same"))
