@@ -55,22 +55,18 @@ class SeedFilter:
 
 
 class WordCodes(dict):
-    """The hash of each word; 0 for a word that the filter stops."""
-
-    def __init__(self, known: SeedFilter | None = None) -> None:
-        self.known = known
+    """The hash of each word, never 0."""
 
     def __missing__(self, word: str) -> int:
         code = xxhash.xxh64_intdigest(word) >> 1 | 1
-        if self.known is not None and not self.known.passes(np.array([code]))[0]:
-            code = 0
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         self[word] = code
         return code
 
-    def of(self, text: str | None) -> list[int]:
-        return [self[w] for w in WORDS.findall((text or "").lower())]
+    def of(self, text: str | None) -> np.ndarray:
+        words = WORDS.findall((text or "").lower())
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
 def _seeds(codes: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +99,7 @@ def _indexed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
         for passage, text in zip(frame["passage"], frame["text"]):
-            codes = np.array(of_word.of(text), np.int64)
+            codes = of_word.of(text)
             if len(codes):
                 # A short item is compared as a whole, so each of its masks has one place.
                 parts = [(first, codes[first:] if len(codes) >= LEAST_WORDS else codes[first:first + mask[-1] + 1], mask) for first, mask in _item_masks(len(codes))]
@@ -114,16 +110,17 @@ def _indexed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _suspects(masks: list[tuple[int, ...]], known: SeedFilter, longest: int):
     """Search for seeds that pass the filter; each goes with the words that an item of up to ``longest`` words can reach from it."""
-    gap = [0] * max((mask[-1] + 1 for mask in masks), default=1)
+    gap = np.zeros(max((mask[-1] + 1 for mask in masks), default=1), np.int64)
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        of_word = WordCodes(known)
+        of_word = WordCodes()
         for frame in frames:
             for k in range(0, len(frame), TEXTS_AT_A_TIME):
                 part = frame.iloc[k:k + TEXTS_AT_A_TIME]
                 texts = [of_word.of(t) for t in part["text"]]
                 starts = np.cumsum([0] + [len(t) + len(gap) for t in texts])
-                codes = np.array([c for t in texts for c in (*t, *gap)], np.int64)
+                codes = np.concatenate([words for t in texts for words in (t, gap)])
+                codes[~known.passes(codes)] = 0
                 found = [(at[passed], hashes[passed]) for mask in masks for at, hashes in [_seeds(codes, mask)] for passed in [known.passes(hashes)]]
                 at, hashes = (np.concatenate([np.zeros(0, np.int64), *(f[n] for f in found)]) for n in (0, 1))
                 order = np.argsort(at, kind="stable")
