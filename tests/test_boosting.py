@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators.boosting import BoostedRegressor
+from vitrine.operators.trees import Boosting
 from vitrine.plans import training
 
 
@@ -74,6 +75,26 @@ def test_a_larger_budget_goes_on_from_the_fitted_trees(spark, tmp_path, monkeypa
     assert len(staged.models) > 1
 
 
+def test_all_ensembles_grow_in_the_same_passes(spark, monkeypatch):
+    rows = spark.range(3000).select(F.col("id").alias("row_id"), (F.col("id") % 11).alias("x"), F.pmod(F.xxhash64("id"), F.lit(7)).alias("y"))
+    rows = rows.withColumn("label", (F.col("x") * F.col("y")).cast("double"))
+    passes = []
+    plain = Boosting._sums
+    monkeypatch.setattr(Boosting, "_sums", lambda self, *of: passes.append(len(self.columns)) or plain(self, *of))
+    reg = BoostedRegressor([], ["x", "y"], params={"max_depth": 3}, max_rounds=10).fit(rows)
+    # One pass per level and round, and one for the last losses: five folds and the whole table share them.
+    assert passes == [6] * (10 * 3 + 1)
+    assert len(reg.cv.curve_mean) == 10 and reg.cv.curve_mean[-1] < reg.cv.curve_mean[0]
+
+
+def test_a_tree_cuts_where_the_error_falls_most(spark):
+    rows = spark.range(400).select(F.col("id").alias("row_id"), F.when(F.col("id") % 4 > 0, F.col("id") % 4).alias("x"))
+    rows = rows.withColumn("label", F.when(F.col("x").isNull(), 9.0).when(F.col("x") > 2, 5.0).otherwise(1.0))
+    reg = BoostedRegressor([], ["x"], params={"max_depth": 2}, max_rounds=1).fit(rows)
+    wrong = reg.predict(rows, keep=["label"]).where(F.abs(F.col("prediction") - F.col("label")) > 1e-9)
+    assert wrong.count() == 0 and reg.cv.cv_mse < 1e-9
+
+
 def test_later_rows_do_not_influence_the_model(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(training, "_regressor", lambda: BoostedRegressor(
         training.CATEGORICAL_FEATURES, training.NUMERIC_FEATURES, first_budget=6, max_rounds=6))

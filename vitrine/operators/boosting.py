@@ -1,59 +1,45 @@
-"""Cross-validated gradient-boosted regression on ``pyspark.ml``.
+"""Cross-validated gradient-boosted regression on Spark.
 
 ``BoostedRegressor.fit`` picks the number of boosting rounds by k-fold cross
-validation with patience-based early stopping, then refits on all rows:
+validation with patience-based early stopping; the model learns from all rows:
 
 * Rows get a fold from a hash of their id (disjoint, not stratified).
-* Each fold's model is an MLlib ``GBTRegressor``; ``evaluateEachIteration``
-  gives its validation MSE after every round in one pass, and the per-round
-  mean over folds is the CV curve.
-* The curve is scanned for the first round after which ``patience`` rounds
-  bring no new minimum. When the current round budget ends before that, it
-  doubles (up to ``max_rounds``) and each fold goes on from its trees: MLlib has
-  no warm start, so a further model is fitted to what the earlier ones leave
-  over, and predictions are sums over models. The first tree of each model takes
-  a full step. Folds train concurrently as separate Spark jobs.
+* Each fold has an ensemble that learns from the other folds. All of them grow
+  in the same passes over the rows (see ``vitrine.operators.trees``), which also
+  give every round's validation MSE; its mean over folds is the CV curve.
+* The model for all rows is one more ensemble in those passes, cut to the best round.
+* Growth ends at the first round after which ``patience`` rounds brought no new
+  minimum, or at ``max_rounds``. Trees are kept in runs: the first of
+  ``first_budget`` rounds, each further one as long as all before it.
 
 Categorical features are names without order, however many there are. Each
 level (NULL is one) is described by the mean label of its rows, drawn towards
 the overall mean while it has few, and by its share of rows. A row never sees
 its own fold's labels, so the description does not give its label away. Levels
 stay in a table that is joined to the rows; unseen ones get the overall mean.
-Missing numbers (NULL or NaN) get a value below every real one plus a missing
-flag, since MLlib trees reject NaN.
+Missing numbers (NULL or NaN) have a bin of their own below all others.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from vitrine.session import run_folder
+from vitrine.operators.trees import Boosting, Tree, TreeRun, binned, blocks, predicted
 from vitrine.sources.store import list_children
 
-MISSING_VALUE = -1.0e12
-FEATURES = "features"
-
-# Hyper-parameters understood by the wrapper and their MLlib names.
-PARAM_NAMES = {
-    "learning_rate": "stepSize",
-    "max_depth": "maxDepth",
-    "max_bin": "maxBins",
-    "bagging_fraction": "subsamplingRate",
-    "min_data_in_leaf": "minInstancesPerNode",
-    "feature_fraction": "featureSubsetStrategy",
-    "seed": "seed",
-}
+# Hyper-parameters of the trees.
+PARAM_NAMES = ["learning_rate", "max_depth", "max_bin", "bagging_fraction", "min_data_in_leaf", "feature_fraction", "seed"]
+TREE_COLUMNS = "round int, features array<array<int>>, cuts array<array<int>>, values array<double>"
 # What a saved regressor needs besides its trees and levels.
-SETTINGS = ["categorical", "numeric", "label", "params", "folds", "max_rounds", "patience", "id_col", "smoothing", "overall"]
+SETTINGS = ["categorical", "numeric", "label", "params", "folds", "max_rounds", "patience", "id_col", "smoothing", "overall", "edges"]
 DEFAULT_PARAMS = {"learning_rate": 0.1, "max_depth": 5, "max_bin": 64, "seed": 7}
 
 
@@ -90,16 +76,19 @@ class BoostedRegressor:
     def __init__(self, categorical: list[str], numeric: list[str], label: str = "label",
                  params: dict | None = None, folds: int = 5, max_rounds: int = 5000,
                  patience: int = 50, first_budget: int = 64, id_col: str = "row_id",
-                 parallel_folds: bool = True, smoothing: float = 10.0):
+                 smoothing: float = 10.0):
         unknown = set(params or {}) - set(PARAM_NAMES)
         if unknown:
             raise ValueError(f"unknown boosting parameters: {sorted(unknown)}")
         self.categorical, self.numeric, self.label = list(categorical), list(numeric), label
         self.params = {**DEFAULT_PARAMS, **(params or {})}
         self.folds, self.max_rounds, self.patience = folds, max_rounds, patience
-        self.first_budget, self.id_col, self.parallel_folds = first_budget, id_col, parallel_folds
+        self.first_budget, self.id_col = first_budget, id_col
         self.smoothing = smoothing
-        self.models: list[GBTRegressionModel] = []
+        if not 3 <= self.params["max_bin"] <= 256:
+            raise ValueError("max_bin must lie between 3 and 256")
+        self.models: list[TreeRun] = []
+        self.edges: list[list[float]] = []
         self.levels: DataFrame | None = None
         self.overall: list[tuple[int, float]] = []
         self.cv: CVResult | None = None
@@ -136,8 +125,12 @@ class BoostedRegressor:
             df = df.join(found, self._level(c) == F.col(f"_level_{c}"), "left").drop(f"_level_{c}")
         return df
 
-    def _features(self, own: Column, left_out: int | None = None) -> Column:
-        """Feature vector that uses no label of the row's own fold, nor of the fold ``left_out``."""
+    def _numbers(self) -> list[Column]:
+        """The numeric features, NaN when missing."""
+        return [F.coalesce(F.col(c).cast("double"), F.lit(math.nan)) for c in self.numeric]
+
+    def _descriptions(self, own: Column, left_out: int | None = None) -> list[Column]:
+        """Categorical features that use no label of the row's own fold, nor of the fold ``left_out``."""
         folds = [k for k in range(self.folds) if k != left_out]
         seen = lambda values: sum((F.when(own != k, values(k)).otherwise(0.0) for k in folds), F.lit(0.0))
         n_all, label_all = seen(lambda k: F.lit(float(self.overall[k][0]))), seen(lambda k: F.lit(self.overall[k][1]))
@@ -147,61 +140,59 @@ class BoostedRegressor:
             n = F.coalesce(seen(lambda k: F.col(f"_rows_{c}")[k]), F.lit(0.0))
             labels = F.coalesce(seen(lambda k: F.col(f"_labels_{c}")[k]), F.lit(0.0))
             values += [(labels + self.smoothing * mean) / (n + self.smoothing), F.coalesce(F.try_divide(n, n_all), F.lit(0.0))]
-        for c in self.numeric:
-            x = F.col(c).cast("double")
-            missing = x.isNull() | F.isnan(x)
-            values += [F.when(missing, MISSING_VALUE).otherwise(x), missing.cast("double")]
-        return array_to_vector(F.array(*values)).alias(FEATURES)
-
-    def _gbt(self, rounds: int) -> GBTRegressor:
-        kwargs = {PARAM_NAMES[k]: v for k, v in self.params.items()}
-        return GBTRegressor(featuresCol=FEATURES, labelCol=self.label, maxIter=rounds, lossType="squared", **kwargs)
+        return values
+
+    def _gbt(self, rounds: int) -> TreeRun:
+        return TreeRun(rounds, **self.params)
+
+    def _boosting(self, df: DataFrame, left_out: list[int | None]) -> tuple[Boosting, list[list[float]]]:
+        """Ensembles without trees on the rows of ``df``, one per fold to leave out, and the bin edges of all features."""
+        numbers, described = self._numbers(), [self._descriptions(F.col("_fold"), k) for k in left_out]
+        features = [c.alias(f"_{i}") for i, c in enumerate(numbers + sum(described, []))]
+        label = F.col(self.label)
+        checked = F.when(label.isNull() | F.isnan(label), F.raise_error(F.lit("labels must not be missing"))).otherwise(label)
+        rows = self._training_rows(df).select(*features, checked.alias("_label"), "_fold")
+        parts = self.params["max_bin"] - 1
+        cuts = rows.approxQuantile([f"_{i}" for i in range(len(features))], [i / parts for i in range(1, parts)], 0.1 / parts)
+        edges = [sorted(set(found)) for found in cuts]
+        width = len(described[0])
+        columns = [[*range(len(numbers)), *range(len(numbers) + k * width, len(numbers) + (k + 1) * width)] for k in range(len(left_out))]
+        return Boosting(blocks(rows, edges, len(left_out)), columns, left_out), edges
 
     # ------------------------------------------------------------ folds
     def fold_assignment(self, df: DataFrame) -> DataFrame:
         """(id, fold): a hash fold per row id; disjoint and covering."""
         return df.select(self.id_col, self._fold().alias("fold"))
 
-    def _left_over(self, rows: DataFrame, models: list[GBTRegressionModel]) -> DataFrame:
-        """The rows with what the models leave of each label."""
-        for model in models:
-            rows = model.transform(rows).withColumn(self.label, F.col(self.label) - F.col("prediction")).drop("prediction")
-        return rows
-
-    def _longer_curves(self, data: DataFrame, rounds: int, models: list[list[GBTRegressionModel]]) -> list[list[float]]:
-        """Validation losses of each fold over further rounds, whose trees join the fold's models."""
-        def run(k: int) -> list[float]:
-            rows = self._left_over(data.select(self._features(F.col("_fold"), left_out=k), self.label, "_fold"), models[k])
-            model = self._gbt(rounds).fit(rows.where(F.col("_fold") != k))
-            models[k].append(model)
-            return list(model.evaluateEachIteration(rows.where(F.col("_fold") == k), "squared"))
-
-        if self.parallel_folds:
-            with ThreadPoolExecutor(max_workers=self.folds) as pool:
-                return list(pool.map(run, range(self.folds)))
-        return [run(k) for k in range(self.folds)]
-
     def _training_rows(self, df: DataFrame) -> DataFrame:
         rows = df.select(*self.categorical, *self.numeric, F.col(self.label).cast("double").alias(self.label), self._fold().alias("_fold"))
         return self._described(rows)
 
     def cross_validate(self, df: DataFrame) -> CVResult:
+        return self._cross_validate(df, [])
+
+    def _cross_validate(self, df: DataFrame, further: list[None]) -> CVResult:
+        """Cross-validate; with ``further`` [None], also grow ``whole``, the trees that learn from all rows."""
         self._spark = df.sparkSession
         self._learn_levels(df)
-        data = self._training_rows(df).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            budgets, models, curves = [min(self.first_budget, self.max_rounds)], [[] for _ in range(self.folds)], [[] for _ in range(self.folds)]
-            while True:
-                further = self._longer_curves(data, budgets[-1], models)
-                curves = [before + after for before, after in zip(curves, further)]
-                n = min(len(c) for c in curves)
-                mean = [sum(c[i] for c in curves) / len(curves) for i in range(n)]
+        boosting, edges = self._boosting(df, [*range(self.folds), *further])
+        columns, self.whole = boosting.columns[-1], []
+        if further:
+            self.edges = [edges[c] for c in columns]
+        budgets, curves, stopped = [], [], False
+        while not stopped and len(curves) < self.max_rounds:
+            budgets.append(min(len(curves) or self.first_budget, self.max_rounds - len(curves)))
+            runs = [self._gbt(budgets[-1]) for _ in range(self.folds)]
+            for _ in range(budgets[-1]):
+                trees = boosting.grow(runs[0])
+                self.whole += [Tree([np.searchsorted(columns, f) for f in t.features], t.cuts, t.values) for t in trees[self.folds:]]
+                curves.append(boosting.losses(runs[0])[:self.folds])
+                mean = [sum(losses) / self.folds for losses in curves]
                 best, stopped = stopping_round(mean, self.patience)
-                if stopped or n >= self.max_rounds:
+                if stopped:
                     break
-                budgets.append(min(n, self.max_rounds - n))
-        finally:
-            data.unpersist()
+        boosting.close()
+        n, curves = len(curves), [list(curve) for curve in zip(*curves)]
         last = min(best + self.patience, n)
         std = [math.sqrt(sum((c[i] - mean[i]) ** 2 for c in curves) / len(curves)) for i in range(last)]
         starts = [sum(budgets[:k]) for k in range(len(budgets))]
@@ -210,28 +201,35 @@ class BoostedRegressor:
 
     # -------------------------------------------------------- fit/predict
     def fit(self, df: DataFrame) -> "BoostedRegressor":
-        self.cv = self.cross_validate(df)
-        rows = self._training_rows(df).select(self._features(F.col("_fold")), self.label)
-        self.models = []
+        self.cv = self._cross_validate(df, [None])
+        self.models, start = [], 0
         for rounds in self.cv.stages:
-            self.models.append(self._gbt(rounds).fit(self._left_over(rows, self.models)))
+            run = self._gbt(rounds)
+            run.trees = self.whole[start:start + rounds]
+            self.models.append(run)
+            start += rounds
         return self
 
     def predict(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         if not self.models:
             raise ValueError("model is not fitted")
-        rows = self._described(df).select(*(keep or []), self._features(F.lit(-1)))
-        parts = [f"_prediction_{k}" for k in range(len(self.models))]
-        for model, part in zip(self.models, parts):
-            rows = model.transform(rows).withColumnRenamed("prediction", part)
-        return rows.select(*(keep or []), sum((F.col(part) for part in parts), F.lit(0.0)).alias("prediction"))
+        trees, edges = [tree for run in self.models for tree in run.trees], self.edges
+
+        @F.pandas_udf("double")
+        def prediction(*features: pd.Series) -> pd.Series:
+            return pd.Series(predicted(np.stack([binned(x.to_numpy(), e) for x, e in zip(features, edges)]), trees))
+
+        features = [*self._numbers(), *self._descriptions(F.lit(-1))]
+        return self._described(df).select(*(keep or []), prediction(*features).alias("prediction"))
 
     def save(self, path: str) -> None:
         """Save the refitted trees, the level table, the settings and the CV metadata."""
         if not self.models or self.cv is None:
             raise ValueError("model is not fitted")
-        for k, model in enumerate(self.models):
-            model.write().save(f"{path}/models/{k}")
+        for k, run in enumerate(self.models):
+            trees = [(i, [f.tolist() for f in tree.features], [c.tolist() for c in tree.cuts], tree.values.tolist())
+                     for i, tree in enumerate(run.trees)]
+            self._spark.createDataFrame(trees, TREE_COLUMNS).coalesce(1).write.parquet(f"{path}/models/{k}")
         self.levels.write.mode("errorifexists").parquet(f"{path}/levels")
         self.cv_frame().write.mode("errorifexists").json(f"{path}/cv")
         settings = {name: getattr(self, name) for name in SETTINGS}
@@ -241,10 +239,16 @@ class BoostedRegressor:
     def load(cls, spark: SparkSession, path: str) -> "BoostedRegressor":
         """A saved regressor, ready to predict."""
         settings = json.loads(spark.read.text(f"{path}/settings").first()[0])
-        overall = settings.pop("overall")
+        overall, edges = settings.pop("overall"), settings.pop("edges")
         loaded = cls(**settings)
         loaded.overall = [tuple(fold) for fold in overall]
-        loaded.models = [GBTRegressionModel.load(f"{path}/models/{k}") for k in range(len(list_children(spark, f"{path}/models")))]
+        loaded.edges = edges
+        for k in range(len(list_children(spark, f"{path}/models"))):
+            rows = spark.read.schema(TREE_COLUMNS).parquet(f"{path}/models/{k}").orderBy("round").collect()
+            trees = [Tree([np.array(f) for f in row.features], [np.array(c) for c in row.cuts], np.array(row["values"])) for row in rows]
+            run = loaded._gbt(len(trees))
+            run.trees = trees
+            loaded.models.append(run)
         loaded.levels = spark.read.parquet(f"{path}/levels")
         return loaded
 
