@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import math
+from contextlib import closing
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -169,43 +170,43 @@ class BoostedRegressor:
         return self._described(rows)
 
     def cross_validate(self, df: DataFrame) -> CVResult:
-        return self._cross_validate(df, [])
+        return self._cross_validate(df)[0]
 
-    def _cross_validate(self, df: DataFrame, further: list[None]) -> CVResult:
-        """Cross-validate; with ``further`` [None], also grow ``whole``, the trees that learn from all rows."""
+    def _cross_validate(self, df: DataFrame, refit: bool = False) -> tuple[CVResult, list[Tree]]:
+        """Cross-validate; with ``refit``, also grow the trees that learn from all rows."""
         self._spark = df.sparkSession
         self._learn_levels(df)
-        boosting, edges = self._boosting(df, [*range(self.folds), *further])
-        columns, self.whole = boosting.columns[-1], []
-        if further:
+        boosting, edges = self._boosting(df, [*range(self.folds), *([None] if refit else [])])
+        columns, whole = boosting.columns[-1], []
+        if refit:
             self.edges = [edges[c] for c in columns]
         budgets, curves, stopped = [], [], False
-        while not stopped and len(curves) < self.max_rounds:
-            budgets.append(min(len(curves) or self.first_budget, self.max_rounds - len(curves)))
-            runs = [self._gbt(budgets[-1]) for _ in range(self.folds)]
-            for _ in range(budgets[-1]):
-                trees = boosting.grow(runs[0])
-                self.whole += [Tree([np.searchsorted(columns, f) for f in t.features], t.cuts, t.values) for t in trees[self.folds:]]
-                curves.append(boosting.losses(runs[0])[:self.folds])
-                mean = [sum(losses) / self.folds for losses in curves]
-                best, stopped = stopping_round(mean, self.patience)
-                if stopped:
-                    break
-        boosting.close()
+        with closing(boosting):
+            while not stopped and len(curves) < self.max_rounds:
+                budgets.append(min(len(curves) or self.first_budget, self.max_rounds - len(curves)))
+                runs = [self._gbt(budgets[-1]) for _ in range(self.folds)]
+                for _ in range(budgets[-1]):
+                    trees = boosting.grow(runs[0])
+                    whole += [Tree([np.searchsorted(columns, f) for f in t.features], t.cuts, t.values) for t in trees[self.folds:]]
+                    curves.append(boosting.losses(runs[0])[:self.folds])
+                    mean = [sum(losses) / self.folds for losses in curves]
+                    best, stopped = stopping_round(mean, self.patience)
+                    if stopped:
+                        break
         n, curves = len(curves), [list(curve) for curve in zip(*curves)]
         last = min(best + self.patience, n)
         std = [math.sqrt(sum((c[i] - mean[i]) ** 2 for c in curves) / len(curves)) for i in range(last)]
         starts = [sum(budgets[:k]) for k in range(len(budgets))]
         stages = [min(rounds, best - start) for start, rounds in zip(starts, budgets) if start < best]
-        return CVResult(best, mean[best - 1], mean[:last], std, stages, [c[:last] for c in curves])
+        return CVResult(best, mean[best - 1], mean[:last], std, stages, [c[:last] for c in curves]), whole
 
     # -------------------------------------------------------- fit/predict
     def fit(self, df: DataFrame) -> "BoostedRegressor":
-        self.cv = self._cross_validate(df, [None])
+        self.cv, whole = self._cross_validate(df, refit=True)
         self.models, start = [], 0
         for rounds in self.cv.stages:
             run = self._gbt(rounds)
-            run.trees = self.whole[start:start + rounds]
+            run.trees = whole[start:start + rounds]
             self.models.append(run)
             start += rounds
         return self
