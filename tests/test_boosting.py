@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators import boosting
 from vitrine.operators.boosting import BoostedRegressor
-from vitrine.operators.trees import Boosting
+from vitrine.operators.trees import Boosting, JointSums, Tree, leaves
 from vitrine.plans import training
 
 
@@ -114,3 +116,40 @@ def test_demand_ranks_have_no_gaps_and_break_ties_by_id(spark):
                                    "objectID string, categories_l0 string, prediction double")
     rows = {(r["categories_l0"], r["rank"]): (r["objectID"], r["prediction"]) for r in training.demand_ranks(scored).collect()}
     assert rows == {("x", 1): ("c", 2.0), ("x", 2): ("a", 1.0), ("x", 3): ("b", 1.0), (None, 1): ("d", 0.5), (None, 2): ("e", -1.0)}
+
+
+def test_rows_stay_narrow_however_many_models_learn(spark, small_dir, monkeypatch):
+    widths = []
+    plain = boosting.blocks
+    monkeypatch.setattr(boosting, "blocks", lambda rows, *of: widths.append(len(rows.columns)) or plain(rows, *of))
+    reg = BoostedRegressor(training.CATEGORICAL_FEATURES, training.NUMERIC_FEATURES, max_rounds=2).fit(training.training_rows(spark, small_dir))
+    # The features, the label and the fold; what each model knows of a category is worked out from them.
+    assert widths == [len(training.CATEGORICAL_FEATURES) + len(training.NUMERIC_FEATURES) + 2]
+    assert len(reg.edges) == 2 * len(training.CATEGORICAL_FEATURES) + len(training.NUMERIC_FEATURES)
+
+
+def test_joint_sums_equal_sums_by_feature():
+    rng = np.random.default_rng(3)
+    sizes, n = [5, 64, 3, 40, 2, 17], 4000
+    bins = np.stack([rng.integers(0, size, n) for size in sizes]).astype(np.uint8)
+    rest, slot, use = rng.normal(size=n), rng.integers(0, 2, n), np.flatnonzero(rng.random(n) < 0.7)
+    columns = [1, 0, 3, 5, 2]
+    sums = JointSums(columns, sizes, 2, 1000)
+    assert len(sums.groups) < len(columns)
+    sums.add(bins, use, slot[use], rest[use])
+    found = sums.by_feature(64)
+    for f, c in enumerate(columns):
+        at = slot[use] * 64 + bins[c][use]
+        assert np.array_equal(found[0, f].ravel(), np.bincount(at, minlength=128))
+        assert np.allclose(found[1, f].ravel(), np.bincount(at, rest[use], minlength=128))
+
+
+def test_rows_reach_the_same_leaves_in_shallow_and_deep_trees():
+    rng = np.random.default_rng(5)
+    bins = rng.integers(0, 9, (4, 500)).astype(np.uint8)
+    tree = Tree([rng.integers(0, 4, 2 ** d) for d in range(7)], [rng.integers(0, 9, 2 ** d) for d in range(7)])
+    for row, leaf in zip(bins.T, leaves(bins, tree)):
+        node = 0
+        for feature, cut in zip(tree.features, tree.cuts):
+            node = 2 * node + int(row[feature[node]] > cut[node])
+        assert node == leaf

@@ -24,16 +24,17 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from contextlib import closing
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.session import run_folder
-from vitrine.operators.trees import Boosting, Tree, TreeRun, binned, blocks, predicted
+from vitrine.operators.trees import Boosting, Tree, TreeRun, bin_edges, binned, blocks, predicted
 from vitrine.sources.store import list_children
 
 # Hyper-parameters of the trees.
@@ -122,7 +123,7 @@ class BoostedRegressor:
         """Rows with the level statistics of their categorical features."""
         for c in self.categorical:
             found = self.levels.where(F.col("feature") == c).select(
-                F.col("level").alias(f"_level_{c}"), F.col("rows").alias(f"_rows_{c}"), F.col("labels").alias(f"_labels_{c}"))
+                F.col("level").alias(f"_level_{c}"), F.concat(F.col("rows").cast("array<double>"), "labels").alias(f"_seen_{c}"))
             df = df.join(found, self._level(c) == F.col(f"_level_{c}"), "left").drop(f"_level_{c}")
         return df
 
@@ -130,35 +131,57 @@ class BoostedRegressor:
         """The numeric features, NaN when missing."""
         return [F.coalesce(F.col(c).cast("double"), F.lit(math.nan)) for c in self.numeric]
 
-    def _descriptions(self, own: Column, left_out: int | None = None) -> list[Column]:
-        """Categorical features that use no label of the row's own fold, nor of the fold ``left_out``."""
-        folds = [k for k in range(self.folds) if k != left_out]
-        seen = lambda values: sum((F.when(own != k, values(k)).otherwise(0.0) for k in folds), F.lit(0.0))
-        n_all, label_all = seen(lambda k: F.lit(float(self.overall[k][0]))), seen(lambda k: F.lit(self.overall[k][1]))
-        mean = F.coalesce(F.try_divide(label_all, n_all), F.lit(0.0))
-        values = []
-        for c in self.categorical:
-            n = F.coalesce(seen(lambda k: F.col(f"_rows_{c}")[k]), F.lit(0.0))
-            labels = F.coalesce(seen(lambda k: F.col(f"_labels_{c}")[k]), F.lit(0.0))
-            values += [(labels + self.smoothing * mean) / (n + self.smoothing), F.coalesce(F.try_divide(n, n_all), F.lit(0.0))]
-        return values
+    def _seen(self) -> list[Column]:
+        """Rows by fold, then label sums by fold, of each categorical feature's level.
+
+        They stay one array a feature: with a column for each number, the code that
+        Spark generates is too long for the JVM to compile.
+        """
+        none = F.array_repeat(F.lit(0.0), 2 * self.folds)
+        return [F.coalesce(F.col(f"_seen_{c}"), none) for c in self.categorical]
+
+    def _features(self, left_out: list[int | None]) -> Callable[[list[pa.Array], np.ndarray], np.ndarray]:
+        """Function of the columns of ``_numbers`` and ``_seen`` and each row's own fold that gives the features.
+
+        These are the numbers and, for every fold left out, descriptions of the categories
+        that use no label of that fold nor of the row's own.
+        """
+        n_numbers, n_categories, folds, smoothing = len(self.numeric), len(self.categorical), self.folds, self.smoothing
+        overall = np.array(self.overall or [(0, 0.0)] * folds, float).T
+
+        def features(columns: list[pa.Array], own: np.ndarray) -> np.ndarray:
+            arrays = [c.flatten().to_numpy(zero_copy_only=False).reshape(len(own), 2 * folds).T for c in columns[n_numbers:]]
+            seen = np.array(arrays).reshape(n_categories, 2, folds, len(own))
+            values = [c.to_numpy(zero_copy_only=False) for c in columns[:n_numbers]]
+            others = own != np.arange(folds)[:, None]
+            for k in left_out:
+                use = (others if k is None else others & (np.arange(folds) != k)[:, None]).astype(float)
+                n_all, label_all = overall @ use
+                mean = label_all / np.maximum(n_all, 1)
+                for n, labels in np.einsum("cwfr,fr->cwr", seen, use):
+                    values += [(labels + smoothing * mean) / (n + smoothing), n / np.maximum(n_all, 1)]
+            return np.array(values)
+
+        return features
 
     def _gbt(self, rounds: int) -> TreeRun:
         return TreeRun(rounds, **self.params)
 
     def _boosting(self, df: DataFrame, left_out: list[int | None]) -> tuple[Boosting, list[list[float]]]:
         """Ensembles without trees on the rows of ``df``, one per fold to leave out, and the bin edges of all features."""
-        numbers, described = self._numbers(), [self._descriptions(F.col("_fold"), k) for k in left_out]
-        features = [c.alias(f"_{i}") for i, c in enumerate(numbers + sum(described, []))]
         label = F.col(self.label)
         checked = F.when(label.isNull() | F.isnan(label), F.raise_error(F.lit("labels must not be missing"))).otherwise(label)
-        rows = self._training_rows(df).select(*features, checked.alias("_label"), "_fold")
-        parts = self.params["max_bin"] - 1
-        cuts = rows.approxQuantile([f"_{i}" for i in range(len(features))], [i / parts for i in range(1, parts)], 0.1 / parts)
-        edges = [sorted(set(found)) for found in cuts]
-        width = len(described[0])
-        columns = [[*range(len(numbers)), *range(len(numbers) + k * width, len(numbers) + (k + 1) * width)] for k in range(len(left_out))]
-        return Boosting(blocks(rows, edges, len(left_out)), columns, left_out), edges
+        inputs = [c.alias(f"_{i}") for i, c in enumerate(self._numbers() + self._seen())]
+        rows = self._training_rows(df).select(*inputs, checked.alias("_label"), "_fold")
+        features = self._features(left_out)
+
+        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+            return features(batch.columns[:-2], batch.columns[-1].to_numpy(zero_copy_only=False))
+
+        n_numbers, width = len(self.numeric), 2 * len(self.categorical)
+        edges = bin_edges(rows, of_batch, n_numbers + width * len(left_out), self.params["max_bin"] - 1)
+        columns = [[*range(n_numbers), *range(n_numbers + k * width, n_numbers + (k + 1) * width)] for k in range(len(left_out))]
+        return Boosting(blocks(rows, of_batch, edges, len(left_out)), columns, left_out, [len(e) + 2 for e in edges]), edges
 
     # ------------------------------------------------------------ folds
     def fold_assignment(self, df: DataFrame) -> DataFrame:
@@ -167,7 +190,8 @@ class BoostedRegressor:
 
     def _training_rows(self, df: DataFrame) -> DataFrame:
         rows = df.select(*self.categorical, *self.numeric, F.col(self.label).cast("double").alias(self.label), self._fold().alias("_fold"))
-        return self._described(rows)
+        # Spread before the joins: the rows are still narrow, and every task gets an equal share of the work.
+        return self._described(rows.repartition(df.sparkSession.sparkContext.defaultParallelism))
 
     def cross_validate(self, df: DataFrame) -> CVResult:
         return self._cross_validate(df)[0]
@@ -214,14 +238,14 @@ class BoostedRegressor:
     def predict(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         if not self.models:
             raise ValueError("model is not fitted")
-        trees, edges = [tree for run in self.models for tree in run.trees], self.edges
+        trees, edges, features = [tree for run in self.models for tree in run.trees], self.edges, self._features([None])
 
-        @F.pandas_udf("double")
-        def prediction(*features: pd.Series) -> pd.Series:
-            return pd.Series(predicted(np.stack([binned(x.to_numpy(), e) for x, e in zip(features, edges)]), trees))
+        @F.arrow_udf("double")
+        def prediction(*columns: pa.Array) -> pa.Array:
+            values = features(list(columns), np.full(len(columns[0]), -1))
+            return pa.array(predicted(np.stack([binned(x, e) for x, e in zip(values, edges)]), trees))
 
-        features = [*self._numbers(), *self._descriptions(F.lit(-1))]
-        return self._described(df).select(*(keep or []), prediction(*features).alias("prediction"))
+        return self._described(df).select(*(keep or []), prediction(*self._numbers(), *self._seen()).alias("prediction"))
 
     def save(self, path: str) -> None:
         """Save the refitted trees, the level table, the settings and the CV metadata."""

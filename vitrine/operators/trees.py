@@ -10,16 +10,21 @@ Ensembles that leave out different folds grow in the same passes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.storagelevel import StorageLevel
 
 BLOCK_ROWS = 1 << 15
+# Joint bins of features that are summed together: few enough to stay in a processor's cache.
+JOINT_BINS = 1 << 12
+# Points that describe the values of a feature in a block of rows, or in a task.
+POINTS = 1 << 11
 
 
 @dataclass
@@ -63,11 +68,112 @@ def binned(values: np.ndarray, edges: list[float]) -> np.ndarray:
 def leaves(bins: np.ndarray, tree: Tree) -> np.ndarray:
     """Node of the deepest level of ``tree`` that each row reaches."""
     node, rows = np.zeros(bins.shape[1], np.intp), np.arange(bins.shape[1])
+    inside = [np.ones(bins.shape[1], bool)]
     for feature, cut in zip(tree.features, tree.cuts):
-        node = 2 * node + (bins[feature[node], rows] > cut[node])
+        if len(feature) > 16:
+            right = bins[feature[node], rows] > cut[node]
+        else:
+            # Few nodes: comparing whole columns is faster than looking up each row's feature.
+            above = [here & (bins[f] > c) for here, f, c in zip(inside, feature, cut)]
+            inside = [side for here, right in zip(inside, above) for side in (here ^ right, right)]
+            right = np.logical_or.reduce(above)
+        node = 2 * node + right
     return node
 
 
+def joined_features(columns: list[int], sizes: list[int], most: int) -> list[list[int]]:
+    """Columns in groups that have at most ``most`` joint bins each; a column with more is alone."""
+    groups: list[tuple[int, list[int]]] = []
+    for c in sorted(columns, key=lambda c: -sizes[c]):
+        at = next((i for i, (size, _) in enumerate(groups) if size * sizes[c] <= most), len(groups))
+        size, group = groups.pop(at) if at < len(groups) else (1, [])
+        groups.insert(at, (size * sizes[c], [*group, c]))
+    return [group for _, group in groups]
+
+
+class JointSums:
+    """Rows and left-over labels of one ensemble by slot and joint bin of each group of its features."""
+
+    def __init__(self, columns: list[int], sizes: list[int], slots: int, most: int):
+        self.columns, self.slots = columns, slots
+        self.groups = joined_features(columns, sizes, most)
+        self.shapes = [[sizes[c] for c in group] for group in self.groups]
+        self.sums = [np.zeros((2, slots * math.prod(shape))) for shape in self.shapes]
+
+    def add(self, bins: np.ndarray, use: np.ndarray, slot: np.ndarray, rest: np.ndarray) -> None:
+        for group, shape, sums in zip(self.groups, self.shapes, self.sums):
+            joint = bins[group[0]].astype(np.uint16)
+            for c, size in zip(group[1:], shape[1:]):
+                joint *= np.uint16(size)
+                joint += bins[c]
+            at = joint[use] + slot * math.prod(shape)
+            sums[0] += np.bincount(at, minlength=sums.shape[1])
+            sums[1] += np.bincount(at, rest, minlength=sums.shape[1])
+
+    def by_feature(self, bins_each: int) -> np.ndarray:
+        """The sums by (rows or labels), feature, slot and bin."""
+        found = np.zeros((2, len(self.columns), self.slots, bins_each))
+        for group, shape, sums in zip(self.groups, self.shapes, self.sums):
+            sums = sums.reshape(2, self.slots, *shape)
+            for i, c in enumerate(group):
+                others = tuple(2 + j for j in range(len(group)) if j != i)
+                found[:, self.columns.index(c), :, :shape[i]] = sums.sum(axis=others)
+        return found
+
+
+def _points(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``POINTS`` of the values in order, each standing for an equal share of the weight."""
+    order = np.argsort(values)
+    values, weights = values[order], weights[order]
+    if len(values) <= POINTS:
+        return values, weights
+    share = weights.sum() / POINTS
+    at = np.searchsorted(weights.cumsum(), (np.arange(POINTS) + 0.5) * share)
+    return values[np.minimum(at, len(values) - 1)], np.full(POINTS, share)
+
+
+def bin_edges(rows: DataFrame, features: Callable[[pa.RecordBatch], np.ndarray], n_features: int, parts: int) -> list[list[float]]:
+    """Values that cut each feature into ``parts`` of about equally many rows, missing ones left out.
+
+    Blocks of rows and then tasks are reduced to evenly spaced points, so a cut is
+    off by less than a thousandth of the rows.
+    """
+    def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[list] = [[] for _ in range(n_features)]
+        for block in in_blocks(features(batch) for batch in batches):
+            for of, values in zip(found, block):
+                values = values[~np.isnan(values)]
+                of.append(_points(values, np.ones(len(values))))
+        for i, of in enumerate(found):
+            if of:
+                values, weights = _points(*map(np.concatenate, zip(*of)))
+                yield pa.RecordBatch.from_pydict({"feature": pa.array([i], pa.int32()), "points": [values], "weights": [weights]}, points)
+
+    def cuts(of: pd.DataFrame) -> pd.DataFrame:
+        values, weights = np.concatenate(of["points"].tolist()), np.concatenate(of["weights"].tolist())
+        order = np.argsort(values)
+        ranks = weights[order].cumsum()
+        at = np.searchsorted(ranks, ranks[-1] * np.arange(1, parts) / parts * (1 - 1e-12)) if len(ranks) else []
+        return pd.DataFrame({"feature": of["feature"].iloc[:1], "edges": [np.unique(values[order][at]) if len(ranks) else []]})
+
+    points = pa.schema([("feature", pa.int32()), ("points", pa.list_(pa.float64())), ("weights", pa.list_(pa.float64()))])
+    summaries = rows.mapInArrow(summary, "feature int, points array<double>, weights array<double>")
+    edges = {r.feature: r.edges for r in summaries.groupBy("feature").applyInPandas(cuts, "feature int, edges array<double>").collect()}
+    return [edges.get(i, []) for i in range(n_features)]
+
+
+def in_blocks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Arrays joined along their last axis until they hold ``BLOCK_ROWS`` rows."""
+    waiting: list[np.ndarray] = []
+    for part in parts:
+        waiting.append(part)
+        if sum(p.shape[-1] for p in waiting) >= BLOCK_ROWS:
+            yield np.concatenate(waiting, axis=-1)
+            waiting = []
+    if waiting:
+        yield np.concatenate(waiting, axis=-1)
+
+
 def predicted(bins: np.ndarray, trees: Iterable[Tree]) -> np.ndarray:
     """Sum of the trees' values for every row."""
     total = np.zeros(bins.shape[1])
@@ -78,22 +184,14 @@ def predicted(bins: np.ndarray, trees: Iterable[Tree]) -> np.ndarray:
     return total
 
 
-def blocks(rows: DataFrame, edges: list[list[float]], ensembles: int) -> RDD:
-    """Blocks (number, bins, fold, labels left over by each ensemble) of rows of features, then label and fold."""
+def blocks(rows: DataFrame, features: Callable[[pa.RecordBatch], np.ndarray], edges: list[list[float]], ensembles: int) -> RDD:
+    """Blocks (number, bins, fold, labels left over by each ensemble) of rows whose last columns are label and fold."""
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
-        for batch in batches:
-            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            waiting.append((np.stack([binned(x, e) for x, e in zip(columns, edges)]), columns[-2], columns[-1].astype(np.int8)))
-            if sum(len(labels) for _, labels, _ in waiting) >= BLOCK_ROWS:
-                yield joined(waiting)
-                waiting = []
-        if waiting:
-            yield joined(waiting)
-
-    def joined(parts: list) -> pa.RecordBatch:
-        whole = [np.concatenate(arrays, axis=-1).tobytes() for arrays in zip(*parts)]
-        return pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in whole], names=["bins", "labels", "fold"])
+        read = (np.vstack([features(batch), *[c.to_numpy(zero_copy_only=False) for c in batch.columns[-2:]]]) for batch in batches)
+        for block in in_blocks(read):
+            bins = np.stack([binned(x, e) for x, e in zip(block, edges)])
+            whole = [bins.tobytes(), block[-2].tobytes(), block[-1].astype(np.int8).tobytes()]
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in whole], names=["bins", "labels", "fold"])
 
     def unpacked(of: tuple) -> tuple:
         row, number = of
@@ -101,19 +199,19 @@ def blocks(rows: DataFrame, edges: list[list[float]], ensembles: int) -> RDD:
         return (number, np.frombuffer(bytes(row.bins), np.uint8).reshape(len(edges), -1), np.frombuffer(bytes(row.fold), np.int8),
                 np.tile(labels, (ensembles, 1)))
 
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    packs = rows.repartition(tasks).mapInArrow(packed, "bins binary, labels binary, fold binary")
+    packs = rows.mapInArrow(packed, "bins binary, labels binary, fold binary")
     return packs.rdd.zipWithUniqueId().map(unpacked)
 
 
 class Boosting:
     """Ensembles that grow round by round on the same blocks.
 
-    ``columns`` lists each ensemble's features, ``left_out`` the fold it does not learn from (None: learns from all).
+    ``columns`` lists each ensemble's features, ``left_out`` the fold it does not learn from (None: learns from all),
+    ``sizes`` the number of bins of every feature.
     """
 
-    def __init__(self, rows: RDD, columns: list[list[int]], left_out: list[int | None]):
-        self.columns, self.left_out, self.rounds = columns, left_out, 0
+    def __init__(self, rows: RDD, columns: list[list[int]], left_out: list[int | None], sizes: list[int]):
+        self.columns, self.left_out, self.sizes, self.rounds = columns, left_out, sizes, 0
         self.rows: RDD | None = None
         self._keep(rows)
 
@@ -136,10 +234,10 @@ class Boosting:
 
     def _sums(self, run: TreeRun, trees: list[Tree], wanted: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Rows and left-over labels by ensemble, wanted node, feature and bin; and rows and squares of the left-out folds."""
-        columns, left_out, loss, bins_each, rounds = self.columns, self.left_out, self._loss, run.max_bin, self.rounds
+        columns, left_out, sizes, loss, bins_each, rounds = self.columns, self.left_out, self.sizes, self._loss, run.max_bin, self.rounds
         slots = max(1, len(wanted[0]) // 2)
 
-        def block_sums(block: tuple, sums: np.ndarray) -> None:
+        def block_sums(block: tuple, sums: list[JointSums]) -> None:
             number, bins, fold, left = block
             bagged = True
             if run.bagging_fraction < 1:
@@ -147,22 +245,21 @@ class Boosting:
             for k, tree in enumerate(trees):
                 node = leaves(bins, tree)
                 use = np.flatnonzero(wanted[k][node] & bagged & (True if left_out[k] is None else fold != left_out[k]))
-                first, rest = (node[use] >> 1) * bins_each, left[k][use]
-                for f, column in enumerate(columns[k]):
-                    at = first + bins[column][use]
-                    sums[k, 0, f] += np.bincount(at, minlength=slots * bins_each)
-                    sums[k, 1, f] += np.bincount(at, rest, minlength=slots * bins_each)
+                sums[k].add(bins, use, node[use] >> 1, left[k][use])
 
         def task(of: Iterator[tuple]) -> Iterator[tuple]:
-            sums, losses = np.zeros((len(trees), 2, len(columns[0]), slots * bins_each)), np.zeros((len(trees), 2))
+            sums, losses = [], np.zeros((len(trees), 2))
             for block in of:
+                # In a small block, sums by joint bins would be longer than the rows.
+                sums = sums or [JointSums(c, sizes, slots, min(JOINT_BINS, len(block[2]))) for c in columns]
                 block_sums(block, sums)
                 if not trees[0].features:
                     losses += loss(block)
-            yield sums, losses
+            if sums:
+                yield np.stack([s.by_feature(bins_each) for s in sums]), losses
 
         sums, losses = self.rows.mapPartitions(task).reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
-        return sums.reshape(*sums.shape[:3], slots, bins_each).transpose(0, 3, 1, 2, 4), losses
+        return sums.transpose(0, 3, 1, 2, 4), losses
 
     def losses(self, run: TreeRun) -> list[float]:
         """Mean squared error of each ensemble on the fold it leaves out."""
