@@ -10,8 +10,9 @@ import pytest
 
 import catalog_reference as ref
 import crawl_reference
+from vitrine.operators import payloads as P
 from vitrine.plans import catalog, crawl
-from vitrine.sources.tables import RAW_LISTINGS
+from vitrine.sources.tables import RAW_LISTINGS, raw_listings
 
 CUT = datetime(2026, 3, 16, tzinfo=timezone.utc)
 EARLY, LATE = datetime(2026, 3, 2, tzinfo=timezone.utc), datetime(2026, 3, 20, tzinfo=timezone.utc)
@@ -121,3 +122,10 @@ def test_storefront_coverage_counts_each_leaf_once(spark, odd_dir):
     rows = crawl.category_depth_coverage(spark, odd_dir).collect()
     assert {(r["host"], kind): r[kind] for r in rows for kind in ("n_natural_end", "n_error_stop", "n_other_stop") if r[kind]} == want
     assert all(r["natural_end_share"] == r["n_natural_end"] / r["n_leaves"] for r in rows)
+
+
+def test_long_texts_do_not_reach_python_in_arrow_batches(spark, small_dir):
+    files = P.first_landings(raw_listings(spark, small_dir))
+    for rows in (P.field_types(files, catalog.DEFAULT_REFRESH_CUT), P.flatten_records(files), P.parse_payloads(files)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" in plan and "Arrow" not in plan and "InPandas" not in plan

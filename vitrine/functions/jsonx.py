@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -99,9 +98,7 @@ def _canonical(text: str | None) -> str | None:
         return None
 
 
-@F.pandas_udf(StringType())
-def canonical_json(texts: pd.Series) -> pd.Series:
-    return texts.map(_canonical)
+canonical_json = F.udf(_canonical, StringType(), useArrow=False)
 
 
 def parse_again(text: Column, parsed: Column) -> Column:

@@ -13,10 +13,8 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -126,9 +124,7 @@ def _error_context(text: str | None, width: int = 40) -> str | None:
     return text[max(0, pos - width): pos + width]
 
 
-@F.pandas_udf(StringType())
-def error_context(texts: pd.Series) -> pd.Series:
-    return texts.map(_error_context)
+error_context = F.udf(_error_context, StringType(), useArrow=False)
 
 
 def payload_rejects(parsed: DataFrame) -> DataFrame:
@@ -303,17 +299,14 @@ def flatten_records(files: DataFrame) -> DataFrame:
     text as written, numbers included. Empty objects give no row. If a literal
     dotted name and a nested path agree, the later one in the text counts.
     Spark's JSON functions rewrite numbers and lose member order, so the
-    payload texts are walked in Arrow batches.
+    payload texts are walked in Python, few at a time because they are long.
     """
-    def walked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for name, text in zip(frame["file_name"], frame["payload"]):
-                rows = [(name, pos, column, value) for pos, hit in enumerate(_first_hits(jsontext.parse(text)))
-                        if isinstance(hit, jsontext.Members) for column, value in jsontext.leaves(hit).items()]
-                yield pd.DataFrame(rows, columns=["file_name", "hit_pos", "column", "value"])
+    @F.udf(returnType="array<struct<hit_pos: int, column: string, value: string>>", useArrow=False)
+    def walked(text: str | None) -> list[tuple]:
+        return [(pos, column, value) for pos, hit in enumerate(_first_hits(jsontext.parse(text)))
+                if isinstance(hit, jsontext.Members) for column, value in jsontext.leaves(hit).items()]
 
-    texts = files.select("file_name", repaired_payload("raw", "legacy").alias("payload"))
-    return texts.mapInPandas(walked, "file_name string, hit_pos int, column string, value string")
+    return files.select("file_name", F.explode(walked(repaired_payload("raw", "legacy"))).alias("leaf")).select("file_name", "leaf.*")
 
 
 def _json_type(value: str) -> str | None:
@@ -325,21 +318,19 @@ def field_types(files: DataFrame, cut: datetime) -> DataFrame:
     """Hits per landing period, leaf field and JSON type; a null field counts the period's hits.
 
     ``files`` holds one landing per name; ``late`` marks those landed at or
-    after ``cut``. Each batch of payloads is counted before the shuffle.
+    after ``cut``. Each payload is counted before the shuffle.
     """
-    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            counts: Counter = Counter()
-            for late, text in zip(frame["late"], frame["payload"]):
-                hits = _first_hits(jsontext.parse(text))
-                counts[late, None, None] += len(hits)
-                for hit in hits:
-                    if isinstance(hit, jsontext.Members):
-                        counts.update((late, field, _json_type(value)) for field, value in jsontext.leaves(hit).items())
-            yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["late", "field", "type", "n"])
-
-    texts = files.select((F.col("landed_at") >= F.lit(cut)).alias("late"), repaired_payload("raw", "legacy").alias("payload"))
-    parts = texts.mapInPandas(counted, "late boolean, field string, type string, n bigint")
+    @F.udf(returnType="array<struct<field: string, type: string, n: bigint>>", useArrow=False)
+    def counted(text: str | None) -> list[tuple]:
+        hits = _first_hits(jsontext.parse(text))
+        counts = Counter({(None, None): len(hits)})
+        for hit in hits:
+            if isinstance(hit, jsontext.Members):
+                counts.update((field, _json_type(value)) for field, value in jsontext.leaves(hit).items())
+        return [(*key, n) for key, n in counts.items()]
+
+    late = (F.col("landed_at") >= F.lit(cut)).alias("late")
+    parts = files.select(late, F.explode(counted(repaired_payload("raw", "legacy"))).alias("count")).select("late", "count.*")
     return parts.where("field IS NULL OR type IS NOT NULL").groupBy("late", "field", "type").agg(F.sum("n").alias("n"))
 
 
