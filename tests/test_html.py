@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from vitrine.functions.html import parse_page
+from vitrine.operators.crawl import listing_payloads
+from vitrine.sources.tables import crawl_pages
 
 # A made-up home page: a script holds tag-like text, list items are left
 # open, an attribute is unquoted and one href carries padding and an entity.
@@ -62,3 +64,8 @@ def test_a_start_tag_closes_an_open_link():
     # Markup made up for the test: the first link is never closed.
     page = parse_page("<div><ul><li><ul><li><a href='/x'>X<a href='/y'>Y</ul></li></ul></div>")
     assert page["group_links"] == ["/x", "/y"]
+
+
+def test_pages_do_not_reach_python_in_arrow_batches(spark, small_dir):
+    plan = listing_payloads(crawl_pages(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "Arrow" not in plan
