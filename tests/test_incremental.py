@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -47,6 +48,17 @@ def test_ingest_with_any_cuts_and_batches_equals_full_load(spark, odd_dir, tmp_p
     assert manifest.select("file_name").distinct().count() == raw.select("file_name").distinct().count()
 
 
+def test_batches_of_a_run_are_staged_at_once(spark, odd_dir, tmp_path, monkeypatch):
+    raw = table(spark, odd_dir, "raw_listings", RAW_LISTINGS)
+    names = raw.select("file_name").distinct().count()
+    together, plain = threading.Barrier(2), C.stage_parsed
+    # Each of two batches waits until the other is being staged too.
+    monkeypatch.setattr(C, "stage_parsed", lambda *of: together.wait(60) is not None and plain(*of))
+    assert C.ingest_run(spark, raw, str(tmp_path), C.default_cut_times(raw)[-1], batch_size=(names + 1) // 2) == 2
+    manifest = spark.read.parquet(f"{tmp_path}/manifest")
+    assert manifest.count() == names and manifest.select("batch_id").distinct().count() == 2
+
+
 def test_default_daily_ingest_equals_full_load(spark, odd_dir, tmp_path, full_catalog):
     raw = table(spark, odd_dir, "raw_listings", RAW_LISTINGS)
     out = C.incremental_ingest(spark, raw, str(tmp_path / "daily"))

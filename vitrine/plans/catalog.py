@@ -13,7 +13,9 @@ into a published catalog.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ from vitrine.sources.tables import RAW_LISTINGS, raw_listings
 
 LINEAGE = ["source_file", "hit_pos"]
 MANIFEST_SCHEMA = "file_name string, batch_id string, processed_at timestamp"
+BATCHES_AT_ONCE = 4
 RAW_COLUMNS = ["file_name", "raw", "legacy", "landed_at"]
 DEFAULT_REFRESH_CUT = datetime(2026, 3, 16, tzinfo=timezone.utc)
 
@@ -120,9 +123,10 @@ def ingest_run(spark: SparkSession, raw: DataFrame, store_dir: str, cut: datetim
     """Process files landed at or before ``cut`` and not yet in the manifest.
 
     Pending names are numbered in binary order and cut into batches of
-    ``batch_size``. Each batch's rows are staged before its names are
-    appended to the manifest, so a stop between the two only replays the
-    batch, and the replayed rows are absorbed by the per-product dedup.
+    ``batch_size``. A batch is too small to fill a cluster, so a few are staged
+    at once. Each batch's rows are staged before its names are
+    appended to the manifest, so a stop between the two only replays these
+    batches, and the replayed rows are absorbed by the per-product dedup.
     Returns the number of batches processed.
     """
     base = store_dir.rstrip("/")
@@ -141,19 +145,23 @@ def ingest_run(spark: SparkSession, raw: DataFrame, store_dir: str, cut: datetim
     staged_run = spark.read.schema(RAW_LISTINGS + ", batch bigint").parquet(batches_path)
     batch_ids = sorted(int(n.split("=", 1)[1]) for n in store.list_children(spark, batches_path)
                        if n.startswith("batch="))
-    done = 0
-    for b in batch_ids:
-        if max_batches is not None and done >= max_batches:
-            break
+    batch_ids = batch_ids[:max_batches]
+
+    def stage(b: int) -> tuple[str, DataFrame]:
         batch_id = store.new_version_name()
         files = staged_run.where(F.col("batch") == b).select(*RAW_COLUMNS)
         parsed = stage_parsed(spark, files, f"{base}/staged/{batch_id}")
-        store.append(P.payload_rejects(parsed), f"{base}/rejects")
         store.append(first_per_product(product_hits(parsed)), f"{base}/batches/{batch_id}")
-        store.append(parsed.select("file_name", F.lit(batch_id).alias("batch_id"),
-                                   F.current_timestamp().alias("processed_at")), manifest_path)
-        done += 1
-    return done
+        return batch_id, parsed
+
+    with ThreadPoolExecutor(BATCHES_AT_ONCE) as pool:
+        for start in range(0, len(batch_ids), BATCHES_AT_ONCE):
+            staged = list(pool.map(stage, batch_ids[start:start + BATCHES_AT_ONCE]))
+            store.append(reduce(DataFrame.unionByName, [P.payload_rejects(parsed) for _, parsed in staged]), f"{base}/rejects")
+            store.append(reduce(DataFrame.unionByName, [
+                parsed.select("file_name", F.lit(batch_id).alias("batch_id"), F.current_timestamp().alias("processed_at"))
+                for batch_id, parsed in staged]), manifest_path)
+    return len(batch_ids)
 
 
 PUBLISHED_BATCHES_SCHEMA = "batch string"
