@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.operators import boosting
+from vitrine.operators import boosting, trees
 from vitrine.operators.boosting import BoostedRegressor
 from vitrine.operators.trees import Boosting, JointSums, Tree, leaves
 from vitrine.plans import training
@@ -89,6 +89,20 @@ def test_all_ensembles_grow_in_the_same_passes(spark, monkeypatch):
     assert len(reg.cv.curve_mean) == 10 and reg.cv.curve_mean[-1] < reg.cv.curve_mean[0]
 
 
+def test_blocks_are_written_anew_every_few_rounds_only(spark, monkeypatch):
+    rows = spark.range(3000).select(F.col("id").alias("row_id"), (F.col("id") % 11).alias("x"), F.pmod(F.xxhash64("id"), F.lit(7)).alias("y"))
+    rows = rows.withColumn("label", (F.col("x") * F.col("y")).cast("double"))
+    kept = []
+    plain = Boosting._keep
+    monkeypatch.setattr(Boosting, "_keep", lambda self, blocks: kept.append(self.rounds) or plain(self, blocks))
+    curve = lambda: BoostedRegressor([], ["x", "y"], params={"max_depth": 3}, max_rounds=7).fit(rows).cv.curve_mean
+    seldom = curve()
+    assert kept == [0, 3, 6]
+    # What is left of the labels is the same as when every round writes it.
+    monkeypatch.setattr(trees, "KEPT_ROUNDS", 1)
+    assert np.allclose(seldom, curve(), rtol=1e-12)
+
+
 def test_a_tree_cuts_where_the_error_falls_most(spark):
     rows = spark.range(400).select(F.col("id").alias("row_id"), F.when(F.col("id") % 4 > 0, F.col("id") % 4).alias("x"))
     rows = rows.withColumn("label", F.when(F.col("x").isNull(), 9.0).when(F.col("x") > 2, 5.0).otherwise(1.0))

@@ -25,6 +25,8 @@ BLOCK_ROWS = 1 << 15
 JOINT_BINS = 1 << 12
 # Points that describe the values of a feature in a block of rows, or in a task.
 POINTS = 1 << 11
+# Rounds after which blocks are written anew. Until then each pass takes their trees off the labels itself, which costs less.
+KEPT_ROUNDS = 3
 
 
 @dataclass
@@ -67,17 +69,25 @@ def binned(values: np.ndarray, edges: list[float]) -> np.ndarray:
 
 def leaves(bins: np.ndarray, tree: Tree) -> np.ndarray:
     """Node of the deepest level of ``tree`` that each row reaches."""
-    node, rows = np.zeros(bins.shape[1], np.intp), np.arange(bins.shape[1])
-    inside = [np.ones(bins.shape[1], bool)]
+    n_rows = bins.shape[1]
+    # One byte a row while it can hold the node: the work is bound by the bytes it moves.
+    node = np.zeros(n_rows, np.uint8 if len(tree.features) <= 8 else np.intp)
+    inside = [np.ones(n_rows, bool)]
     for feature, cut in zip(tree.features, tree.cuts):
         if len(feature) > 16:
-            right = bins[feature[node], rows] > cut[node]
+            right = bins[feature[node], np.arange(n_rows)] > cut[node]
         else:
             # Few nodes: comparing whole columns is faster than looking up each row's feature.
-            above = [here & (bins[f] > c) for here, f, c in zip(inside, feature, cut)]
-            inside = [side for here, right in zip(inside, above) for side in (here ^ right, right)]
-            right = np.logical_or.reduce(above)
-        node = 2 * node + right
+            right, sides = np.zeros(n_rows, bool), []
+            # Plain integers as cuts: NumPy's own would widen the column to eight bytes a row.
+            for here, f, c in zip(inside, feature.tolist(), cut.tolist()):
+                above = bins[f] > c
+                above &= here
+                right |= above
+                sides += [here ^ above, above]
+            inside = sides
+        node <<= 1
+        node |= right
     return node
 
 
@@ -106,7 +116,7 @@ class JointSums:
             for c, size in zip(group[1:], shape[1:]):
                 joint *= np.uint16(size)
                 joint += bins[c]
-            at = joint[use] + slot * math.prod(shape)
+            at = joint[use] + slot * np.intp(math.prod(shape))
             sums[0] += np.bincount(at, minlength=sums.shape[1])
             sums[1] += np.bincount(at, rest, minlength=sums.shape[1])
 
@@ -203,6 +213,14 @@ def blocks(rows: DataFrame, features: Callable[[pa.RecordBatch], np.ndarray], ed
     return packs.rdd.zipWithUniqueId().map(unpacked)
 
 
+def taken_off(block: tuple, rounds: list[list[Tree]]) -> tuple:
+    """The block with the values of some rounds' trees taken off what each ensemble leaves of the labels."""
+    number, bins, fold, left = block
+    for trees in rounds:
+        left = np.stack([rest - tree.values[leaves(bins, tree)] for rest, tree in zip(left, trees)])
+    return number, bins, fold, left
+
+
 class Boosting:
     """Ensembles that grow round by round on the same blocks.
 
@@ -213,30 +231,31 @@ class Boosting:
     def __init__(self, rows: RDD, columns: list[list[int]], left_out: list[int | None], sizes: list[int]):
         self.columns, self.left_out, self.sizes, self.rounds = columns, left_out, sizes, 0
         self.rows: RDD | None = None
+        self._before: RDD | None = None
+        self._root: tuple[np.ndarray, np.ndarray] | None = None
+        # Trees of the latest rounds, which the kept blocks do not know yet.
+        self._pending: list[list[Tree]] = []
         self._keep(rows)
 
     def _keep(self, rows: RDD) -> None:
         """Hold new blocks in place of the old ones, without the history that led to them."""
         before, self.rows = self.rows, rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self.rows.localCheckpoint()
-        left_out = self.left_out
-
-        def loss(block: tuple) -> np.ndarray:
-            _, _, fold, left = block
-            held = [fold == (-1 if k is None else k) for k in left_out]
-            return np.array([[np.count_nonzero(h), np.square(x[h]).sum()] for h, x in zip(held, left)])
-
-        self._root, self._loss = None, loss
-        self._before = before
+        self._before, self._pending = before, []
 
     def close(self) -> None:
         self.rows.unpersist()
 
     def _sums(self, run: TreeRun, trees: list[Tree], wanted: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Rows and left-over labels by ensemble, wanted node, feature and bin; and rows and squares of the left-out folds."""
-        columns, left_out, sizes, loss, bins_each, rounds = self.columns, self.left_out, self.sizes, self._loss, run.max_bin, self.rounds
+        columns, left_out, sizes, pending, bins_each, rounds = self.columns, self.left_out, self.sizes, self._pending, run.max_bin, self.rounds
         slots = max(1, len(wanted[0]) // 2)
 
+        def loss(block: tuple) -> np.ndarray:
+            _, _, fold, left = block
+            held = [fold == (-1 if k is None else k) for k in left_out]
+            return np.array([[np.count_nonzero(h), np.square(x[h]).sum()] for h, x in zip(held, left)])
+
         def block_sums(block: tuple, sums: list[JointSums]) -> None:
             number, bins, fold, left = block
             bagged = True
@@ -250,6 +269,7 @@ class Boosting:
         def task(of: Iterator[tuple]) -> Iterator[tuple]:
             sums, losses = [], np.zeros((len(trees), 2))
             for block in of:
+                block = taken_off(block, pending)
                 # In a small block, sums by joint bins would be longer than the rows.
                 sums = sums or [JointSums(c, sizes, slots, min(JOINT_BINS, len(block[2]))) for c in columns]
                 block_sums(block, sums)
@@ -268,6 +288,7 @@ class Boosting:
             self._root = self._sums(run, stumps, [np.ones(1, bool)] * len(stumps))
             if self._before is not None:
                 self._before.unpersist()
+                self._before = None
         return [float(squares / max(n, 1)) for n, squares in self._root[1]]
 
     def grow(self, run: TreeRun) -> list[Tree]:
@@ -295,8 +316,10 @@ class Boosting:
         for tree, side in zip(trees, sides):
             tree.values = step * (side[:, 1] / np.maximum(side[:, 0], 1)).ravel()
         self.rounds += 1
-        self._keep(self.rows.map(lambda block: (*block[:3], np.stack(
-            [left - tree.values[leaves(block[1], tree)] for left, tree in zip(block[3], trees)]))))
+        self._root = None
+        self._pending = pending = [*self._pending, trees]
+        if len(pending) == KEPT_ROUNDS:
+            self._keep(self.rows.map(lambda block: taken_off(block, pending)))
         return trees
 
 
